@@ -288,3 +288,21 @@ def numeric_charges(df: DataFrame) -> DataFrame:
     """Charges with NaN as NULL."""
     return df.withColumns({"MonthlyCharges": nan_to_null("MonthlyCharges"),
                            "TotalCharges": nan_to_null("TotalCharges")})
+
+
+def churn_rate_by_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """After cleaning, the churn rate per tenure band in each split.
+
+    Newest extract per customer, exact duplicates dropped, numeric gaps filled
+    with means, tenure banded, customers split 70/15/15 by churn class, then
+    one aggregation by split and band.
+    """
+    cust = cleaning.drop_duplicate_rows(customers(spark, base_dir))
+    cust = cleaning.impute_mean(cust, ["tenure", "MonthlyCharges", "TotalCharges"])
+    banded = _labelled_class(cust).withColumn(
+        "tenure_band", features.bin_right_closed("tenure", features.TENURE_EDGES, features.TENURE_LABELS,
+                                                 include_lowest=False))
+    parts = splitting.split_stratified(banded, KEY, "churn_class")
+    return parts.groupBy("split", "tenure_band").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.avg(F.when(F.col("churn_class") == "yes", 1.0).otherwise(0.0)).alias("churn_rate"))
