@@ -21,16 +21,18 @@ PII_PATTERNS = [
 def prompt_completion_pairs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each user turn followed by an assistant turn becomes (prompt, ' ' + completion).
 
-    The next turn comes from ``lead`` over a window per conversation: a
-    conversation is a bounded unit.  Pairs are also written as JSON lines.
+    The next turn is the smallest greater turn number of the conversation,
+    found with a range window per conversation (a bounded unit), then joined
+    back.  Pairs are also written as JSON lines.
     """
     turns = read_table(spark, base_dir, "conversations").distinct()
-    w = Window.partitionBy("conv_id").orderBy("turn")
-    nxt = turns.withColumn("_next_role", F.lead("role").over(w)).withColumn("_next_text", F.lead("text").over(w))
-    pairs = (nxt.where((F.col("role") == "user") & (F.col("_next_role") == "assistant")
-                       & F.col("text").isNotNull() & F.col("_next_text").isNotNull())
-             .select("conv_id", "turn", F.col("text").alias("prompt"),
-                     F.concat(F.lit(" "), F.col("_next_text")).alias("completion")))
+    later = Window.partitionBy("conv_id").orderBy("turn").rangeBetween(1, Window.unboundedFollowing)
+    users = (turns.withColumn("_next_turn", F.min("turn").over(later))
+             .where((F.col("role") == "user") & F.col("text").isNotNull()))
+    replies = turns.where((F.col("role") == "assistant") & F.col("text").isNotNull()).select(
+        "conv_id", F.col("turn").alias("_next_turn"), F.col("text").alias("_reply"))
+    pairs = users.join(replies, ["conv_id", "_next_turn"]).select(
+        "conv_id", "turn", F.col("text").alias("prompt"), F.concat(F.lit(" "), F.col("_reply")).alias("completion"))
     pairs.select("prompt", "completion").write.mode("errorifexists").json(
         out_dir or run_dir(spark, "prompt_completion_pairs"))
     return pairs
