@@ -28,7 +28,7 @@ def prompt_completion_pairs(spark: SparkSession, base_dir: str, out_dir: str | N
     turns = read_table(spark, base_dir, "conversations").distinct()
     later = Window.partitionBy("conv_id").orderBy("turn").rangeBetween(1, Window.unboundedFollowing)
     users = (turns.withColumn("_next_turn", F.min("turn").over(later))
-             .where((F.col("role") == "user") & F.col("text").isNotNull()))
+             .where((F.col("role") == "user") & F.col("text").isNotNull() & F.col("turn").isNotNull()))
     replies = turns.where((F.col("role") == "assistant") & F.col("text").isNotNull()).select(
         "conv_id", F.col("turn").alias("_next_turn"), F.col("text").alias("_reply"))
     pairs = users.join(replies, ["conv_id", "_next_turn"]).select(
