@@ -146,13 +146,26 @@ def one_hot_long(df: DataFrame, id_col: str, levels: dict, drop_first: bool = Tr
 def one_hot_wide(df: DataFrame, levels: dict, drop_first: bool = True) -> DataFrame:
     """Replace each encoded column by 0/1 columns ``<col>_<level>`` (one projection)."""
     keep = [F.col(c) for c in df.columns if c not in levels]
+    taken = {c.lower() for c in df.columns if c not in levels}
     cells = []
     for c, lv in levels.items():
         for level in (lv[1:] if drop_first else lv):
-            cells.append(F.coalesce((F.col(c) == F.lit(level)).cast("int"), F.lit(0)).alias(f"{c}_{level}"))
+            name = indicator_name(c, level, taken)
+            cells.append(F.coalesce((F.col(c) == F.lit(level)).cast("int"), F.lit(0)).alias(name))
     return df.select(*keep, *cells)
 
 
+def indicator_name(column: str, level: str, taken: set) -> str:
+    """``<column>_<level>``, with a numeric suffix when names would clash ignoring case."""
+    name = f"{column}_{level}"
+    base, i = name, 1
+    while name.lower() in taken:
+        i += 1
+        name = f"{base}_{i}"
+    taken.add(name.lower())
+    return name
+
+
 def fit_standard(df: DataFrame, columns: Sequence[str]) -> dict:
     """Mean and population standard deviation per column over non-NULL values."""
     row = df.agg(*[F.struct(F.avg(nan_to_null(c)).alias("mean"),

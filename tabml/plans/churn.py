@@ -306,3 +306,35 @@ def churn_rate_by_band(spark: SparkSession, base_dir: str) -> DataFrame:
     return parts.groupBy("split", "tenure_band").agg(
         F.count(F.lit(1)).alias("customers"),
         F.avg(F.when(F.col("churn_class") == "yes", 1.0).otherwise(0.0)).alias("churn_rate"))
+
+
+PREP_NUMERIC = ["SeniorCitizen", "tenure", "MonthlyCharges", "TotalCharges"]
+PREP_CATEGORICAL = ["gender", "Contract", "InternetService", "PaymentMethod", "MultipleLines", "OnlineSecurity",
+                    "TechSupport", "Partner", "Dependents", "PhoneService", "PaperlessBilling"]
+
+
+def churn_feature_prep(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Impute, deduplicate, derive, one-hot encode, split and scale; write label-first channels.
+
+    The scaler is fitted on the training split only and applied to all splits.
+    Returns the prepared rows with their split.
+    """
+    from tabml.sources.files import write_channels
+    df = cleaning.drop_duplicate_rows(records(spark, base_dir))
+    df = cleaning.latest_per_key(df, [KEY], ["extracted_at"])
+    df = cleaning.impute_mean(df, PREP_NUMERIC)
+    df = cleaning.impute_mode(df, PREP_CATEGORICAL)
+    derived = features.churn_derived_features(df).drop("tenure_band")
+    df = df.join(derived, KEY).withColumn(
+        "tenure_band", features.bin_right_closed("tenure", features.TENURE_EDGES, features.TENURE_LABELS))
+    df = _labelled_class(df).where(F.col("churn_class").isin("yes", "no")).withColumn(
+        "label", F.when(F.col("churn_class") == "yes", 1).otherwise(0))
+    df = splitting.split_stratified(df, KEY, "churn_class")
+    levels = features.fit_levels(df.where(F.col("split") == "train"), PREP_CATEGORICAL + ["tenure_band"], 100)
+    encoded = features.one_hot_wide(df.drop("Churn", "churn_class", "extracted_at"), levels)
+    numeric = PREP_NUMERIC + ["charges_per_month", "log_total_charges"]
+    stats = features.fit_standard(encoded.where(F.col("split") == "train"), numeric)
+    scaled = encoded.withColumns({c: features.standard_scaled(c, *stats[c]) for c in numeric})
+    feature_cols = [c for c in scaled.columns if c not in (KEY, "label", "split")]
+    write_channels(scaled, out_dir or run_dir(spark, "churn_feature_prep"), "label", feature_cols)
+    return scaled.select(KEY, "split", "label", *feature_cols)

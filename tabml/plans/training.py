@@ -330,3 +330,50 @@ def score_custom_model(spark: SparkSession, base_dir: str) -> DataFrame:
     scorer = predict_batch_udf(make_predict_fn, return_type=DoubleType(), batch_size=4096,
                                input_tensor_shapes=[[len(CHURN_FIELDS)]])
     return feats.select("request_id", "endpoint", scorer(F.col("x")).alias("churn_probability"))
+
+
+SMOTE_FEATURES = ["tenure", "MonthlyCharges", "TotalCharges"]
+SMOTE_K = 5
+
+
+def smote(spark: SparkSession, base_dir: str, k: int = SMOTE_K) -> DataFrame:
+    """Synthetic minority rows interpolated towards one of the k nearest minority neighbours.
+
+    Neighbours come from the exact grid kNN join in standardised space.  The
+    minority class gets M - m synthetic rows in total, spread evenly over its
+    rows; the neighbour and the interpolation factor of each synthetic row are
+    hashes of (customer, copy), so the result is reproducible.
+    """
+    from tabml.functions.columns import hash_unit
+    from tabml.operators import neighbors
+    cust = churn.customers(spark, base_dir).withColumn("churn_class", F.lower(F.trim("Churn")))
+    cust = cust.where(F.col("churn_class").isin("yes", "no"))
+    cust = cust.withColumns({c: F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")) for c in SMOTE_FEATURES})
+    means = features.fit_standard(cust, SMOTE_FEATURES)
+    cust = cust.withColumns({c: F.coalesce(F.col(c), F.lit(means[c][0])) for c in SMOTE_FEATURES})
+    sizes = {r["churn_class"]: r["n"] for r in cust.groupBy("churn_class").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if len(sizes) < 2:
+        return spark.createDataFrame([], "customerID string, copy int, neighbour string, tenure double, "
+                                         "MonthlyCharges double, TotalCharges double, churn_class string")
+    (minority, m), (_, big) = sorted(sizes.items(), key=lambda kv: (kv[1], kv[0]))
+    need = big - m
+    base, extra = divmod(need, m)
+    minor = cust.where(F.col("churn_class") == minority).select("customerID", *SMOTE_FEATURES)
+    z = minor.select("customerID", *[features.standard_scaled(c, *means[c]).alias(c) for c in SMOTE_FEATURES])
+    nn = neighbors.knn(z, z.withColumnRenamed("customerID", "nb_id"), "customerID", "nb_id",
+                       SMOTE_FEATURES, k, exclude_self=True)
+    ranked = splitting._hash_rank(minor, "customerID", "smote-extra")
+    copies = F.lit(base) + F.when(F.col("_rank") <= extra, 1).otherwise(0)
+    per_row = ranked.withColumn("_copies", copies).where(F.col("_copies") > 0)
+    expanded = per_row.select("customerID", *SMOTE_FEATURES,
+                              F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
+    n_nb = nn.groupBy("customerID").agg(F.count(F.lit(1)).alias("_k"))
+    pick = expanded.join(n_nb, "customerID").withColumn(
+        "rank", (F.floor(hash_unit("smote-neighbour", "customerID", "copy") * F.col("_k")) + 1).cast("int"))
+    chosen = pick.join(nn.select("customerID", "rank", "nb_id"), ["customerID", "rank"])
+    nb_vals = minor.select(F.col("customerID").alias("nb_id"), *[F.col(c).alias(f"nb_{c}") for c in SMOTE_FEATURES])
+    u = hash_unit("smote-gap", "customerID", "copy")
+    out = chosen.join(nb_vals, "nb_id").select(
+        "customerID", F.col("copy").cast("int"), F.col("nb_id").alias("neighbour"),
+        *[(F.col(c) + u * (F.col(f"nb_{c}") - F.col(c))).alias(c) for c in SMOTE_FEATURES])
+    return out.withColumn("churn_class", F.lit(minority))
