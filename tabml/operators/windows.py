@@ -114,6 +114,14 @@ def alarm_breaches(requests: DataFrame, samples: DataFrame, start: str, end: str
     grid = period_grid(endpoints, start, end, seconds)
     full = (grid.join(req, ["endpoint", "period_start"], "left")
             .join(met, ["endpoint", "period_start"], "left"))
+    return breach_flags(full)
+
+
+def breach_flags(full: DataFrame) -> DataFrame:
+    """Long ``(alarm, endpoint, period_start, breach)`` from per-period inputs on the grid.
+
+    Input columns: calls, p99, e5xx, cpu, mem (NULL where the period had no data).
+    """
     calls = F.coalesce(F.col("calls"), F.lit(0))
     flags = F.array(
         F.struct(F.lit("high_latency").alias("alarm"), F.coalesce(F.col("p99") > LATENCY_P99_MS, F.lit(False)).alias("breach")),

@@ -153,3 +153,64 @@ def incremental_etl(spark: SparkSession, source: str, schema: StructType, out_di
                               "processed_timestamp long").write.mode("overwrite").parquet(f"{counts_dir}/batch={batch_id}")
 
     _run(raw.writeStream.foreachBatch(write), checkpoint)
+
+
+# -- alarms -------------------------------------------------------------------------
+
+ALARM_PERIOD = 300
+
+
+def stream_alarm_inputs(spark: SparkSession, requests_source: str, requests_schema: StructType,
+                        metrics_source: str, metrics_schema: StructType, sink: str, checkpoint: str,
+                        max_files: int | None = None) -> None:
+    """Per-endpoint, per-period inputs of the alarms, kept up to date as traffic and samples arrive.
+
+    Two update-mode aggregations (requests: calls, p99 latency, 5XX count;
+    samples: mean CPU and memory) write their changed rows per micro-batch.
+    State is dropped once the watermark passes a period plus the lateness.
+    """
+    period = f"{ALARM_PERIOD} seconds"
+    reqs = _distinct_requests(_source(spark, requests_source, requests_schema, max_files))
+    req_agg = (reqs.groupBy("endpoint", F.window("ts", period).alias("w")).agg(
+        F.count(F.lit(1)).alias("calls"), F.percentile(F.col("model_latency_ms"), 0.99).alias("p99"),
+        F.count_if(F.col("status_code").between(500, 599)).alias("e5xx"))
+        .select("endpoint", F.col("w.start").alias("period_start"), "calls", "p99", "e5xx"))
+    samples = (_source(spark, metrics_source, metrics_schema, max_files)
+               .withWatermark("ts", LATENESS).dropDuplicatesWithinWatermark(["instance_id", "ts"]))
+    met_agg = (samples.groupBy("endpoint", F.window("ts", period).alias("w")).agg(
+        F.avg("cpu_util").alias("cpu"), F.avg("mem_util").alias("mem"))
+        .select("endpoint", F.col("w.start").alias("period_start"), "cpu", "mem"))
+    _run(req_agg.writeStream.outputMode("update").foreachBatch(_append_batches(f"{sink}/requests")),
+         f"{checkpoint}/requests")
+    _run(met_agg.writeStream.outputMode("update").foreachBatch(_append_batches(f"{sink}/samples")),
+         f"{checkpoint}/samples")
+
+
+def emit_alarm_transitions(spark: SparkSession, inputs: str, transitions: str, start: str, horizon: str) -> int:
+    """Append the alarm state changes of periods up to ``horizon`` not emitted before.
+
+    States are computed over the period grid from ``start``, so silent periods
+    count (zero traffic).  Periods already in the transitions table are never
+    written again, so a rerun after a restart repeats nothing.  Returns the
+    number of rows appended.
+    """
+    from tabml.operators import windows
+    from pathlib import Path
+    req = newest_per_key(spark.read.parquet(f"{inputs}/requests").drop("batch"), ["endpoint", "period_start"])
+    met = newest_per_key(spark.read.parquet(f"{inputs}/samples").drop("batch"), ["endpoint", "period_start"])
+    endpoints = req.select("endpoint").union(met.select("endpoint")).distinct()
+    grid = windows.period_grid(endpoints, start, horizon, ALARM_PERIOD)
+    full = (grid.join(req, ["endpoint", "period_start"], "left").join(met, ["endpoint", "period_start"], "left"))
+    breaches = windows.breach_flags(full)
+    changes = windows.state_changes(windows.alarm_states(breaches))
+    done_path = Path(transitions.replace("file:", ""))
+    if done_path.exists() and any(done_path.glob("**/*.parquet")):
+        last = spark.read.parquet(transitions).agg(F.max("period_start").alias("m")).first()["m"]
+        if last is not None:
+            changes = changes.where(F.col("period_start") > F.lit(last))
+    new = changes.cache()
+    n = new.count()
+    if n:
+        new.write.mode("append").parquet(transitions)
+    new.unpersist()
+    return n
