@@ -74,7 +74,12 @@ def roc_points(df: DataFrame, score: str = "score", label: str = "y", by: Sequen
     desc = running_sums(groups.withColumn("_neg_score", -F.col(score)), [F.col("_neg_score")],
                         1023 - _unit_score_bucket(score), ["pos", "neg"], partition_cols=by)
     totals = groups.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    pts = desc.join(F.broadcast(totals), list(by)) if by else desc.join(F.broadcast(totals), on=F.lit(True))
+    if by:
+        # One totals row per group; groups are few (endpoints, models).
+        pts = desc.join(F.broadcast(totals), list(by))
+    else:
+        t = totals.first()
+        pts = desc.withColumn("P", F.lit(t["P"] if t else 0)).withColumn("N", F.lit(t["N"] if t else 0))
     out = pts.select(*by, F.col(score).alias("threshold"),
                      F.try_divide(F.col("neg_cum").cast("double"), F.col("N")).alias("fpr"),
                      F.try_divide(F.col("pos_cum").cast("double"), F.col("P")).alias("tpr"))

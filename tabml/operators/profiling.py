@@ -16,9 +16,8 @@ def overview(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     schema_rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
     cols = spark.createDataFrame(schema_rows, "position int, column_name string, data_type string")
-    n = df.agg(F.count(F.lit(1)).alias("table_rows"))
-    # Both sides are tiny: one row per column and a single count row.
-    return (cols.join(F.broadcast(n), on=F.lit(True), how="left_outer")
+    n_rows = df.count()
+    return (cols.withColumn("table_rows", F.lit(n_rows).cast("long"))
             .withColumn("table_columns", F.lit(len(schema_rows)).cast("int")))
 
 

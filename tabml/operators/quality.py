@@ -84,16 +84,14 @@ def null_profile(df: DataFrame, limit_percent: float = 20.0) -> DataFrame:
 
 def duplicate_profile(df: DataFrame, key_cols: Sequence[str], key_name: str) -> DataFrame:
     """Surplus copies (group size minus one, summed) by whole row and by a key."""
-    rows = df.agg(F.count(F.lit(1)).alias("rows"))
-    whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")) \
-        .agg(F.sum(F.col("n") - 1).alias("surplus")).withColumn("subset", F.lit("all_columns"))
-    keyed = df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("n")) \
-        .agg(F.sum(F.col("n") - 1).alias("surplus")).withColumn("subset", F.lit(key_name))
-    both = whole.unionByName(keyed)
-    return (both.join(F.broadcast(rows), on=F.lit(True), how="left_outer")
-            .select("subset", F.coalesce("surplus", F.lit(0)).cast("long").alias("surplus"),
-                    F.coalesce(F.try_divide(F.lit(100.0) * F.col("surplus"), F.col("rows")), F.lit(0.0))
-                    .alias("percent")))
+    def surplus(cols, name):
+        return (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+                .agg(F.sum(F.col("n") - 1).alias("surplus"), F.sum("n").alias("rows"))
+                .withColumn("subset", F.lit(name)))
+    both = surplus(df.columns, "all_columns").unionByName(surplus(key_cols, key_name))
+    return both.select("subset", F.coalesce("surplus", F.lit(0)).cast("long").alias("surplus"),
+                       F.coalesce(F.try_divide(F.lit(100.0) * F.col("surplus"), F.col("rows")), F.lit(0.0))
+                       .alias("percent"))
 
 
 def range_offenders(df: DataFrame, ranges: dict) -> DataFrame:
@@ -181,20 +179,26 @@ def quality_report(df: DataFrame, rules: RuleSet) -> DataFrame:
     """
     schema_issues = int(check_schema(df, rules.schema).where("issue").count()) if rules.schema else 0
     present = [c for c in rules.schema if c in df.columns]
-    nulls = null_profile(df.select(*present), rules.null_limit_percent).where(
-        (F.col("column_name") != "*") & F.col("issue")).agg(F.count(F.lit(1)).alias("null_issues"))
-    ranges = range_offenders(df, {c: b for c, b in rules.ranges.items() if c in df.columns}) \
-        .agg(F.count_distinct("column_name").alias("range_issues"))
-    cats = category_offenders(df, {c: v for c, v in rules.categories.items() if c in df.columns}) \
-        .agg(F.count_distinct("column_name").alias("category_issues"))
-    outl = iqr_outliers(df, [c for c in rules.outlier_columns if c in df.columns]) \
-        .agg(F.count_if("issue").alias("outlier_issues"))
-    dups = df.agg(F.count(F.lit(1)).alias("n")).join(
-        df.distinct().agg(F.count(F.lit(1)).alias("d")), on=F.lit(True), how="left_outer") \
-        .select((F.col("n") - F.col("d")).alias("duplicate_rows"))
-    one = nulls
-    for part in (ranges, cats, outl, dups):
-        one = one.join(part, on=F.lit(True), how="left_outer")
+    def metric(name, value):
+        return F.struct(F.lit(name).alias("metric"), value.cast("long").alias("value"))
+    parts = [
+        null_profile(df.select(*present), rules.null_limit_percent).where(
+            (F.col("column_name") != "*") & F.col("issue")).agg(metric("null_issues", F.count(F.lit(1))).alias("m")),
+        range_offenders(df, {c: b for c, b in rules.ranges.items() if c in df.columns}).agg(
+            metric("range_issues", F.count_distinct("column_name")).alias("m")),
+        category_offenders(df, {c: v for c, v in rules.categories.items() if c in df.columns}).agg(
+            metric("category_issues", F.count_distinct("column_name")).alias("m")),
+        iqr_outliers(df, [c for c in rules.outlier_columns if c in df.columns]).agg(
+            metric("outlier_issues", F.count_if("issue")).alias("m")),
+        df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).agg(
+            metric("duplicate_rows", F.coalesce(F.sum(F.col("n") - 1), F.lit(0))).alias("m")),
+    ]
+    long_parts = parts[0]
+    for p in parts[1:]:
+        long_parts = long_parts.unionByName(p)
+    # Five one-row results side by side: a single aggregation over five rows.
+    one = long_parts.agg(*[F.max(F.when(F.col("m.metric") == n, F.col("m.value"))).alias(n) for n in
+                           ("null_issues", "range_issues", "category_issues", "outlier_issues", "duplicate_rows")])
     issues = (F.lit(schema_issues) + F.col("null_issues") + F.col("range_issues")
               + F.col("category_issues") + F.col("outlier_issues"))
     score = F.greatest(F.lit(0), F.lit(100) - F.lit(10) * issues)

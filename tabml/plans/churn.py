@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabml.functions.columns import churn_class, is_female, nan_to_null
@@ -237,9 +237,9 @@ def split_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = parts.groupBy("split").agg(F.count(F.lit(1)).alias("rows"),
                                         F.avg(F.when(F.col("churn_class") == "yes", 1.0).otherwise(0.0))
                                         .alias("positive_rate"))
-    total = counts.agg(F.sum("rows").alias("_n"))
-    return (counts.join(F.broadcast(total), on=F.lit(True), how="left_outer")
-            .select("split", "rows", (F.col("rows") / F.col("_n")).alias("share"), "positive_rate"))
+    # A window over the three split rows.
+    total = F.sum("rows").over(Window.partitionBy())
+    return counts.select("split", "rows", (F.col("rows") / total).alias("share"), "positive_rate")
 
 
 def stratified_kfold(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:

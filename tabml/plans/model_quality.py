@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabml.functions.columns import is_female, parse_decimal, utc_day
@@ -133,9 +133,12 @@ def drift_bias(spark: SparkSession, base_dir: str) -> DataFrame:
 def drift_model_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = traffic.scored_churn(spark, base_dir)
     correct = F.when(_predicted() == (F.col("y") == 1), 1.0).otherwise(0.0)
+    in_base = traffic.baseline_flag()
     daily = scored.groupBy(utc_day("ts").alias("day")).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"), F.avg(correct).alias("accuracy"))
-    base = scored.where(traffic.baseline_flag()).agg(F.avg(correct).alias("_base"))
-    return (daily.join(F.broadcast(base), on=F.lit(True), how="left_outer")
-            .select("day", "n", "mean_score", "accuracy", (1 - F.col("accuracy")).alias("error_rate"),
-                    (F.col("accuracy") - F.col("_base")).alias("delta_accuracy")))
+        F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"), F.avg(correct).alias("accuracy"),
+        F.sum(F.when(in_base, correct)).alias("_base_ok"), F.count_if(in_base).alias("_base_n"))
+    # The baseline accuracy comes from the per-day sums: a window over one row per day.
+    every_day = Window.partitionBy()
+    base = F.sum("_base_ok").over(every_day) / F.sum("_base_n").over(every_day)
+    return daily.select("day", "n", "mean_score", "accuracy", (1 - F.col("accuracy")).alias("error_rate"),
+                        (F.col("accuracy") - base).alias("delta_accuracy"))

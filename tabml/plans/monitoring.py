@@ -101,10 +101,12 @@ def compare_canary(spark: SparkSession, base_dir: str) -> DataFrame:
     util = (samples(spark, base_dir).where(F.col("endpoint") == "churn-rt-prod")
             .groupBy("variant").agg(F.avg("cpu_util").alias("cpu_mean"), F.avg("mem_util").alias("mem_mean")))
     both = per.join(util, "variant", "left")
-    g = both.where(F.col("variant") == "green").alias("g")
-    b = both.where(F.col("variant") == "blue").select(
-        F.col("p99").alias("blue_p99"), F.col("throughput").alias("blue_throughput"))
-    out = g.join(b, on=F.lit(True), how="left_outer")
+
+    def of(variant, column):
+        return F.max(F.when(F.col("variant") == variant, F.col(column)))
+    # One row per variant in, one row out: the two variants side by side.
+    out = both.agg(*[of("green", c).alias(c) for c in ("p99", "rate_5xx", "cpu_mean", "mem_mean", "throughput")],
+                   of("blue", "p99").alias("blue_p99"), of("blue", "throughput").alias("blue_throughput"))
     passed = ((F.col("p99") < 150) & (F.col("p99") < 1.5 * F.col("blue_p99")) & (F.col("rate_5xx") < 0.01)
               & (F.col("cpu_mean") < 80) & (F.col("mem_mean") < 85)
               & (F.col("throughput") > 0.9 * F.col("blue_throughput")))
