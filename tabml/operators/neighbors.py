@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabml.session import ensure_checkpoint_dir
+
 
 def knn(queries: DataFrame, points: DataFrame, query_id: str, point_id: str, dims: Sequence[str], k: int,
         cell: float | None = None, exclude_self: bool = False, max_rounds: int = 40) -> DataFrame:
@@ -26,6 +28,7 @@ def knn(queries: DataFrame, points: DataFrame, query_id: str, point_id: str, dim
     take no part.  With ``exclude_self`` a point never neighbours the query
     with the same id.
     """
+    ensure_checkpoint_dir(queries.sparkSession)
     dims = list(dims)
     q_all = queries.select(F.col(query_id).alias("_qid"), *[F.col(d).cast("double").alias(f"_q_{d}") for d in dims]) \
         .dropna()
@@ -63,10 +66,12 @@ def knn(queries: DataFrame, points: DataFrame, query_id: str, point_id: str, dim
             break
         ok = (ranked.groupBy("_qid").agg(F.count(F.lit(1)).alias("_n"), F.max("_dist").alias("_dk"))
               .where((F.col("_n") == k) & (F.col("_dk") <= h)).select("_qid"))
-        # Resolved ids are reused twice below; caching them avoids recomputing the round.
-        ok = ok.cache()
+        # The resolved ids and the queries left over are written to the shared
+        # checkpoint folder: later rounds start from them without the lineage
+        # of earlier rounds, and an executor loss does not redo finished rounds.
+        ok = ok.checkpoint(eager=True)
         found.append(ranked.join(ok, "_qid", "left_semi"))
-        pending = pending.join(ok, "_qid", "left_anti").cache()
+        pending = pending.join(ok, "_qid", "left_anti").checkpoint(eager=True)
         if pending.isEmpty():
             break
         h *= 2
