@@ -31,13 +31,14 @@ def feature_latest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feature_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
-    ids = (traffic.requests(spark, base_dir).where(F.col("customer_id").isNotNull())
-           .select("customer_id").distinct())
+    # Distinct callers: repeated deliveries need no separate removal here.
+    ids = (read_table(spark, base_dir, "endpoint_requests").select("customer_id")
+           .where(F.col("customer_id").isNotNull()).distinct())
     return fs.lookup_pairs(ids, "customer_id", feature_latest(spark, base_dir), "record_id", LOOKUP_FEATURES)
 
 
 def point_in_time_join(spark: SparkSession, base_dir: str) -> DataFrame:
-    spine = (traffic.requests(spark, base_dir).where(F.col("customer_id").isNotNull())
+    spine = (traffic.requests(spark, base_dir, ["customer_id", "ts"]).where(F.col("customer_id").isNotNull())
              .select("request_id", "customer_id", "ts"))
     return fs.as_of_join(spine, history(spark, base_dir), "customer_id", "ts", "record_id",
                          "event_time", "write_time", FEATURES, tombstone="is_deleted")

@@ -59,7 +59,7 @@ def log_loss(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    req = (traffic.requests(spark, base_dir)
+    req = (traffic.requests(spark, base_dir, ["endpoint", "status_code", "response"])
            .where((F.col("endpoint") == traffic.HOUSE_ENDPOINT) & (F.col("status_code") == 200)
                   & F.col("response").isNotNull() & is_one_line("response"))
            .select("request_id", parse_decimal("response").alias("prediction"))
@@ -70,14 +70,14 @@ def regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def attach_ground_truth(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct request with its final label by id (left join; labels of unknown ids drop)."""
-    req = traffic.requests(spark, base_dir).select("request_id", "endpoint", "ts", "response")
+    req = traffic.requests(spark, base_dir, ["endpoint", "ts", "response"])
     return req.join(traffic.final_labels(spark, base_dir), "request_id", "left").select(
         "request_id", "endpoint", "ts", "response", "actual", "label_ts")
 
 
 def apply_threshold(spark: SparkSession, base_dir: str, threshold: float = traffic.THRESHOLD) -> DataFrame:
     """Yes/No classes of churn-rt-prod scores with an inclusive and a strict cut."""
-    req = (traffic.requests(spark, base_dir)
+    req = (traffic.requests(spark, base_dir, ["endpoint", "status_code", "response"])
            .where((F.col("endpoint") == "churn-rt-prod") & (F.col("status_code") == 200)
                   & F.col("response").isNotNull() & is_one_line("response"))
            .select("request_id", parse_decimal("response").alias("score"))

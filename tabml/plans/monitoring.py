@@ -33,22 +33,22 @@ def dedupe_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def window_invocations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return windows.invocations(traffic.requests(spark, base_dir), 60)
+    return windows.invocations(traffic.requests(spark, base_dir, ["endpoint", "ts"]), 60)
 
 
 def window_errors(spark: SparkSession, base_dir: str) -> DataFrame:
-    return windows.errors(traffic.requests(spark, base_dir), 60)
+    return windows.errors(traffic.requests(spark, base_dir, ["endpoint", "ts", "status_code"]), 60)
 
 
 def window_latency(spark: SparkSession, base_dir: str) -> DataFrame:
-    req = traffic.requests(spark, base_dir).select("endpoint", "ts", "model_latency_ms")
+    req = traffic.requests(spark, base_dir, ["endpoint", "ts", "model_latency_ms"])
     parts = [windows.latency(req, s).withColumn("period_s", F.lit(s)) for s in (60, 300)]
     return parts[0].unionByName(parts[1]).select(
         "endpoint", "period_s", "window_start", "p50", "mean", "p99", "max", "p99_seconds")
 
 
 def latency_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    return windows.latency_approx(traffic.requests(spark, base_dir), 3600)
+    return windows.latency_approx(traffic.requests(spark, base_dir, ["endpoint", "ts", "model_latency_ms"]), 3600)
 
 
 def window_utilization(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,14 +57,14 @@ def window_utilization(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def log_latency_bins(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count and mean latency per 5-minute bin, newest first."""
-    req = traffic.requests(spark, base_dir).where(F.col("model_latency_ms").isNotNull())
+    req = traffic.requests(spark, base_dir, ["ts", "model_latency_ms"]).where(F.col("model_latency_ms").isNotNull())
     return (req.groupBy(window_start("ts", 300).alias("bin_start"))
             .agg(F.count(F.lit(1)).alias("count"), F.avg("model_latency_ms").alias("mean_latency"))
             .orderBy(F.col("bin_start").desc()))
 
 
 def log_error_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    req = traffic.requests(spark, base_dir)
+    req = traffic.requests(spark, base_dir, ["status_code"])
     return (req.select(windows.status_class("status_code").alias("error_type"))
             .where(F.col("error_type").isNotNull())
             .groupBy("error_type").agg(F.count(F.lit(1)).alias("count"))
@@ -72,7 +72,8 @@ def log_error_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def alarm_state_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    breaches = windows.alarm_breaches(traffic.requests(spark, base_dir), samples(spark, base_dir),
+    req = traffic.requests(spark, base_dir, ["endpoint", "ts", "model_latency_ms", "status_code"])
+    breaches = windows.alarm_breaches(req, samples(spark, base_dir),
                                       GRID_START, GRID_END, 300)
     return windows.alarm_states(breaches)
 
@@ -89,7 +90,8 @@ def alarm_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def compare_canary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Green against blue on churn-rt-prod: latency, 5XX rate, utilisation and throughput."""
-    req = traffic.requests(spark, base_dir).where(F.col("endpoint") == "churn-rt-prod")
+    req = (traffic.requests(spark, base_dir, ["endpoint", "variant", "model_latency_ms", "status_code"])
+           .where(F.col("endpoint") == "churn-rt-prod"))
     weight = F.when(F.col("variant") == "blue", VARIANT_WEIGHTS["blue"]).when(
         F.col("variant") == "green", VARIANT_WEIGHTS["green"])
     per = req.groupBy("variant").agg(
@@ -121,8 +123,7 @@ def cold_warm_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     (instance, hour) with a carry-in per hour, so a busy instance is split
     across many tasks.
     """
-    req = (traffic.requests(spark, base_dir)
-           .select("request_id", "endpoint", "instance_id", "ts", "model_latency_ms")
+    req = (traffic.requests(spark, base_dir, ["endpoint", "instance_id", "ts", "model_latency_ms"])
            .withColumn("_hour", window_start("ts", 3600)))
     prev = sequence.carry_last(req, ["instance_id"], ["ts", "request_id"], "_hour", ["ts"],
                                include_current=False, suffix="_prev")
@@ -136,7 +137,7 @@ def cold_warm_latency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rank_instances(spark: SparkSession, base_dir: str, top: int = 5, max_p99_seconds: float = 1.0) -> DataFrame:
-    req = traffic.requests(spark, base_dir)
+    req = traffic.requests(spark, base_dir, ["instance_type", "instance_id", "model_latency_ms"])
     per = req.groupBy("instance_type").agg(
         F.count(F.lit(1)).alias("calls"),
         (F.percentile(F.col("model_latency_ms"), 0.99) / 1000.0).alias("p99_seconds"),
@@ -156,7 +157,7 @@ def rank_instances(spark: SparkSession, base_dir: str, top: int = 5, max_p99_sec
 
 
 def load_vs_capacity(spark: SparkSession, base_dir: str) -> DataFrame:
-    req = traffic.requests(spark, base_dir)
+    req = traffic.requests(spark, base_dir, ["endpoint", "instance_id", "ts"])
     k = req.groupBy("endpoint").agg(F.count_distinct("instance_id").alias("k"))
     calls = req.groupBy("endpoint", window_start("ts", 60).alias("window_start")).agg(
         F.count(F.lit(1)).alias("calls"))
@@ -187,7 +188,7 @@ def capture_sample(spark: SparkSession, base_dir: str, percent: float = 100.0, c
     The selection value is a hash of the request id, so a smaller percentage
     keeps a subset of what a larger one keeps.
     """
-    req = traffic.requests(spark, base_dir)
+    req = traffic.requests(spark, base_dir, ["ts", "endpoint", "variant", "payload", "response"])
     keep_in = capture in ("input", "both")
     keep_out = capture in ("output", "both")
     kept = req.where(hash_unit(CAPTURE_SEED, "request_id") < percent / 100.0).select(
@@ -205,7 +206,7 @@ def capture_sample(spark: SparkSession, base_dir: str, percent: float = 100.0, c
 def route_variants(spark: SparkSession, base_dir: str, weights: dict | None = None) -> DataFrame:
     """A variant per churn-rt-prod request by hash against cumulative weights."""
     weights = weights or VARIANT_WEIGHTS
-    req = traffic.requests(spark, base_dir).where(F.col("endpoint") == "churn-rt-prod")
+    req = traffic.requests(spark, base_dir, ["endpoint"]).where(F.col("endpoint") == "churn-rt-prod")
     u = hash_unit(ROUTE_SEED, "request_id")
     total = float(sum(weights.values()))
     expr, cum = None, 0.0

@@ -20,9 +20,17 @@ BASELINE_END = "2026-03-09 00:00:00"
 THRESHOLD = 0.5
 
 
-def requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per request id, all columns unchanged (copies are identical)."""
-    return read_table(spark, base_dir, "endpoint_requests").dropDuplicates(["request_id"])
+def requests(spark: SparkSession, base_dir: str, columns=None) -> DataFrame:
+    """One row per request id (repeated deliveries are identical copies).
+
+    With ``columns`` only those columns (and the id) are kept before the
+    distinct: the dedupe becomes a hash aggregation on plain keys, and filters
+    a caller adds on any of the columns are pushed below it into the scan, so
+    only the rows and columns a job needs are shuffled.
+    """
+    table = read_table(spark, base_dir, "endpoint_requests")
+    cols = ["request_id"] + [c for c in (columns or table.columns) if c != "request_id"]
+    return table.select(*cols).distinct()
 
 
 def final_labels(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -38,7 +46,7 @@ def scored_churn(spark: SparkSession, base_dir: str) -> DataFrame:
     Status 200 with a one-line response; score from the response; y the final
     0/1 label.  Unlabelled requests are left out.
     """
-    req = (requests(spark, base_dir)
+    req = (requests(spark, base_dir, ["endpoint", "status_code", "response", "ts", "customer_id"])
            .where(F.col("endpoint").isin(*CHURN_ENDPOINTS) & (F.col("status_code") == 200)
                   & F.col("response").isNotNull() & is_one_line("response"))
            .select("request_id", "endpoint", "ts", "customer_id",
@@ -53,7 +61,7 @@ def churn_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Adds ``period`` = baseline (before the cut-over day) or current.
     """
-    req = (requests(spark, base_dir)
+    req = (requests(spark, base_dir, ["endpoint", "status_code", "payload", "ts"])
            .where((F.col("endpoint") == "churn-rt-prod") & (F.col("status_code") == 200)
                   & is_one_line("payload"))
            .withColumn("_x", csv_numbers("payload", len(CHURN_FIELDS)))

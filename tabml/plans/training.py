@@ -270,7 +270,7 @@ def train_evaluate_gate(spark: SparkSession, base_dir: str, threshold: float = R
 # -- batch scoring with a trained model ---------------------------------------------------------
 
 def _labelled_house_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    req = (traffic.requests(spark, base_dir)
+    req = (traffic.requests(spark, base_dir, ["endpoint", "payload"])
            .where((F.col("endpoint") == traffic.HOUSE_ENDPOINT) & is_one_line("payload"))
            .withColumn("_x", csv_numbers("payload", len(HOUSE_FIELDS))).where(F.col("_x").isNotNull()))
     labels = traffic.final_labels(spark, base_dir).select("request_id", F.col("actual").alias("label"))
@@ -283,7 +283,7 @@ def batch_score_payloads(spark: SparkSession, base_dir: str, out_dir: str | None
     from tabml.operators.scoring import payload_lines
     assembler = VectorAssembler(inputCols=HOUSE_FIELDS, outputCol="features")
     model = LinearRegression(labelCol="label").fit(assembler.transform(_labelled_house_lines(spark, base_dir)))
-    req = traffic.requests(spark, base_dir).where(F.col("endpoint") == traffic.HOUSE_ENDPOINT)
+    req = traffic.requests(spark, base_dir, ["endpoint", "payload"]).where(F.col("endpoint") == traffic.HOUSE_ENDPOINT)
     lines = payload_lines(req.select("request_id", "payload"))
     parsed = lines.withColumn("_x", csv_numbers("line", len(HOUSE_FIELDS)))
     ok = parsed.where(F.col("_x").isNotNull()).select(
@@ -304,7 +304,7 @@ def score_custom_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.functions import predict_batch_udf
-    inputs = (traffic.requests(spark, base_dir)
+    inputs = (traffic.requests(spark, base_dir, ["endpoint", "payload"])
               .where(F.col("endpoint").isin(*traffic.CHURN_ENDPOINTS) & is_one_line("payload")))
     from tabml.functions.payloads import json_features
     x = F.coalesce(csv_numbers("payload", len(CHURN_FIELDS)), json_features("payload", len(CHURN_FIELDS)))
