@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabml.functions.columns import hash_unit, window_start
 from tabml.operators import sequence, windows
+from tabml.operators.quantiles import exact_quantiles
 from tabml.plans import traffic
 from tabml.session import run_dir
 from tabml.sources.tables import read_table
@@ -25,7 +26,8 @@ ROUTE_SEED = "route-1"
 
 def samples(spark: SparkSession, base_dir: str) -> DataFrame:
     """Instance samples with repeated samples once (copies share instance and minute)."""
-    return read_table(spark, base_dir, "instance_metrics").dropDuplicates(["instance_id", "ts"])
+    # Copies are identical rows, so a distinct over the sampled columns removes them with a hash aggregation.
+    return read_table(spark, base_dir, "instance_metrics").distinct()
 
 
 def dedupe_requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,9 +97,9 @@ def compare_canary(spark: SparkSession, base_dir: str) -> DataFrame:
     weight = F.when(F.col("variant") == "blue", VARIANT_WEIGHTS["blue"]).when(
         F.col("variant") == "green", VARIANT_WEIGHTS["green"])
     per = req.groupBy("variant").agg(
-        F.count(F.lit(1)).alias("calls"),
-        F.percentile(F.col("model_latency_ms"), 0.99).alias("p99"),
-        F.count_if(F.col("status_code").between(500, 599)).alias("e5xx"))
+        F.count(F.lit(1)).alias("calls"), F.count_if(F.col("status_code").between(500, 599)).alias("e5xx"))
+    p99 = exact_quantiles(req.select("variant", "model_latency_ms"), "variant", "model_latency_ms", [0.99])
+    per = per.join(p99.select("variant", F.col("quantile").alias("p99")), "variant", "left")
     per = per.select("variant", "p99", (F.col("e5xx") / F.col("calls")).alias("rate_5xx"),
                      (F.col("calls") / weight).alias("throughput"))
     util = (samples(spark, base_dir).where(F.col("endpoint") == "churn-rt-prod")
@@ -139,9 +141,11 @@ def cold_warm_latency(spark: SparkSession, base_dir: str) -> DataFrame:
 def rank_instances(spark: SparkSession, base_dir: str, top: int = 5, max_p99_seconds: float = 1.0) -> DataFrame:
     req = traffic.requests(spark, base_dir, ["instance_type", "instance_id", "model_latency_ms"])
     per = req.groupBy("instance_type").agg(
-        F.count(F.lit(1)).alias("calls"),
-        (F.percentile(F.col("model_latency_ms"), 0.99) / 1000.0).alias("p99_seconds"),
-        (F.count_distinct("instance_id") * HOURS_IN_RANGE).alias("instance_hours"))
+        F.count(F.lit(1)).alias("calls"), (F.count_distinct("instance_id") * HOURS_IN_RANGE).alias("instance_hours"))
+    # Latency quantiles over distinct values weighted by counts (see operators.quantiles).
+    p99 = exact_quantiles(req.select("instance_type", "model_latency_ms"), "instance_type", "model_latency_ms", [0.99])
+    per = per.join(p99.select("instance_type", (F.col("quantile") / 1000.0).alias("p99_seconds")),
+                   "instance_type", "left")
     prices = read_table(spark, base_dir, "instance_prices").select("instance_type", "price_per_hour")
     # The price list is a fixed, small table.
     ranked = (per.join(F.broadcast(prices), "instance_type")
@@ -182,7 +186,7 @@ def fill_forward_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def capture_sample(spark: SparkSession, base_dir: str, percent: float = 100.0, capture: str = "both",
-                   out_dir: str | None = None) -> DataFrame:
+                   out_dir: str | None = None, files_per_hour: int = 2) -> DataFrame:
     """A reproducible percentage of requests with input, output or both, written as JSON lines.
 
     The selection value is a hash of the request id, so a smaller percentage
@@ -196,9 +200,12 @@ def capture_sample(spark: SparkSession, base_dir: str, percent: float = 100.0, c
         (F.col("payload") if keep_in else F.lit(None).cast("string")).alias("captured_input"),
         (F.col("response") if keep_out else F.lit(None).cast("string")).alias("captured_output"))
     path = out_dir or run_dir(spark, "capture_sample")
-    # Clustering by the output folders first gives one file per endpoint and hour.
+    # Clustering by the output folders gives few files per endpoint and hour; a
+    # hash of the request id splits each hour over ``files_per_hour`` tasks so
+    # a busy endpoint's hour is not one task.
     hourly = kept.withColumn("hour", F.date_format(window_start("ts", 3600), "yyyy-MM-dd-HH"))
-    (hourly.repartition("endpoint", "hour")
+    salt = F.pmod(F.xxhash64("request_id"), F.lit(files_per_hour))
+    (hourly.repartition("endpoint", "hour", salt)
      .write.mode("errorifexists").partitionBy("endpoint", "hour").json(path))
     return kept
 

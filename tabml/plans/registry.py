@@ -77,7 +77,7 @@ def model_versions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def extract_log_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Numeric metrics pulled from log lines by pattern; non-numbers give no row."""
-    logs = read_table(spark, base_dir, "training_log").dropDuplicates(["run_id", "seq"])
+    logs = read_table(spark, base_dir, "training_log").select("run_id", "seq", "line").distinct()
     cells = F.array(*[
         F.struct(F.lit(name).alias("metric"),
                  F.regexp_extract(F.col("line"), _pattern(label), 1).alias("raw")) for name, label in LOG_METRICS])
