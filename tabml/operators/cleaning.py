@@ -125,3 +125,13 @@ def columns_over_null_share(df: DataFrame, limit: float = 0.2) -> DataFrame:
                              (F.count_if(miss) / total).alias("null_share")))
     return (df.agg(F.array(*aggs).alias("a")).select(F.explode("a").alias("s"))
             .select("s.*").where(F.col("null_share") > limit))
+
+
+def rename_columns(df: DataFrame, mapping: dict) -> DataFrame:
+    """Rename by mapping; names absent from the table are ignored."""
+    return df.withColumnsRenamed({old: new for old, new in mapping.items() if old in df.columns})
+
+
+def select_by_type(df: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Only the columns whose simple type name is one of ``kinds`` (e.g. int, double, string)."""
+    return df.select(*[f.name for f in df.schema.fields if f.dataType.simpleString() in kinds])

@@ -53,15 +53,16 @@ def blocks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def typed_sales(raw: DataFrame) -> DataFrame:
     """Rename and type: plain decimals parse, anything else is NULL; ints truncate toward zero."""
+    renamed = cleaning.rename_columns(raw, {src: dst for src, (dst, _) in RENAMES.items()})
     cols = []
-    for src, (dst, kind) in RENAMES.items():
+    for dst, kind in RENAMES.values():
         if kind == "string":
-            cols.append(F.trim(F.col(src)).alias(dst))
+            cols.append(F.trim(F.col(dst)).alias(dst))
         elif kind == "int":
-            cols.append(truncate_int(parse_decimal(src)).alias(dst))
+            cols.append(truncate_int(parse_decimal(dst)).alias(dst))
         else:
-            cols.append(parse_decimal(src).alias(dst))
-    return raw.select(*cols)
+            cols.append(parse_decimal(dst).alias(dst))
+    return renamed.select(*cols)
 
 
 def valid_sales(typed: DataFrame) -> F.Column:
