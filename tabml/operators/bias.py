@@ -3,8 +3,9 @@
 ``d`` is the facet group (for example female customers), ``a`` all other rows.
 All metrics are column expressions over a one-row table of four counts, so
 the data is scanned once by a distributed aggregation.  Formulas follow Das et
-al., "Fairness Measures for Machine Learning in Finance" (2021); where the
-printed glossary of the original job differs, both forms are returned.
+al., "Fairness Measures for Machine Learning in Finance" (2021).  CI, DPL and
+JS also come in a second, "glossary" form (positives ratio, opposite sign,
+mean of both KL directions), as some reports print them.
 """
 
 from __future__ import annotations

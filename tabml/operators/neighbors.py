@@ -66,12 +66,12 @@ def knn(queries: DataFrame, points: DataFrame, query_id: str, point_id: str, dim
             break
         ok = (ranked.groupBy("_qid").agg(F.count(F.lit(1)).alias("_n"), F.max("_dist").alias("_dk"))
               .where((F.col("_n") == k) & (F.col("_dk") <= h)).select("_qid"))
-        # The resolved ids and the queries left over are written to the shared
-        # checkpoint folder: later rounds start from them without the lineage
-        # of earlier rounds, and an executor loss does not redo finished rounds.
-        ok = ok.checkpoint(eager=True)
-        found.append(ranked.join(ok, "_qid", "left_semi"))
-        pending = pending.join(ok, "_qid", "left_anti").checkpoint(eager=True)
+        # The queries left over are written to the shared checkpoint folder: the
+        # next round starts from them without the lineage of earlier rounds, and
+        # an executor loss does not redo finished rounds.
+        remaining = pending.join(ok, "_qid", "left_anti").checkpoint(eager=True)
+        found.append(ranked.join(remaining, "_qid", "left_anti"))
+        pending = remaining
         if pending.isEmpty():
             break
         h *= 2
