@@ -52,11 +52,21 @@ def _labelled_class(df: DataFrame) -> DataFrame:
 
 # -- cleaning ---------------------------------------------------------------
 
-def drop_duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct rows of the extract; the removed count is logged."""
-    src = records(spark, base_dir)
-    out = cleaning.drop_duplicate_rows(src)
-    return out
+def drop_duplicate_rows(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct rows of the extract, written once; rows read and removed are counted during that write.
+
+    The returned rows are read back from the written table, so later steps start
+    from it instead of recomputing the deduplication.
+    """
+    from pyspark.sql import Observation
+    read_obs, kept_obs = Observation("rows_read"), Observation("rows_kept")
+    src = records(spark, base_dir).observe(read_obs, F.count(F.lit(1)).alias("n"))
+    out = cleaning.drop_duplicate_rows(src).observe(kept_obs, F.count(F.lit(1)).alias("n"))
+    path = out_dir or run_dir(spark, "drop_duplicate_rows")
+    out.write.mode("errorifexists").parquet(path)
+    n_read, n_kept = read_obs.get["n"], kept_obs.get["n"]
+    log.info("drop_duplicate_rows: read %d, kept %d, removed %d", n_read, n_kept, n_read - n_kept)
+    return spark.read.parquet(path)
 
 
 def drop_duplicate_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,6 +100,8 @@ def drop_missing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows with every modelling column present; columns over 20 % NULL are logged."""
     required = ["gender", "tenure", "MonthlyCharges", "TotalCharges", "Churn"]
     df = records(spark, base_dir)
+    over = [r["column_name"] for r in cleaning.columns_over_null_share(df, 0.2).collect()]
+    log.info("drop_missing: columns with NULL share above 20%%: %s", over)
     return cleaning.drop_missing(df, required).select(KEY, "extracted_at", *required)
 
 
@@ -106,7 +118,11 @@ def clip_charges(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- profiling --------------------------------------------------------------
 
 def overview(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiling.overview(records(spark, base_dir))
+    """Columns with types and the table's size; the first five rows are logged."""
+    df = records(spark, base_dir)
+    for row in profiling.first_rows(df, [KEY, "extracted_at"], 5).collect():
+        log.info("overview: %s", row.asDict())
+    return profiling.overview(df)
 
 
 def overview_head(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
