@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabml.operators import gates
 from tabml.sources.tables import read_table
 
 # Metric patterns of the training logs: name, label text before the number.
@@ -54,9 +55,11 @@ def quality_gate(spark: SparkSession, base_dir: str, threshold: float = RMSE_GAT
     """Pass when the validation RMSE is below the threshold; NULL or NaN fails."""
     r = runs(spark, base_dir).where((F.col("status") == "Completed")
                                     & (F.col("objective_metric") == "validation:rmse"))
-    v = F.col("objective_value")
-    return r.select("run_id", "objective_value",
-                    F.coalesce(~F.isnan(v) & (v < threshold), F.lit(False)).alias("passed"))
+    metrics = r.select(F.col("run_id").alias("model"), F.lit("rmse").alias("metric"),
+                       F.col("objective_value").alias("value"))
+    verdict = gates.gate(metrics, [("rmse", "<", threshold)])
+    return r.select("run_id", "objective_value").join(
+        verdict.withColumnRenamed("model", "run_id"), "run_id")
 
 
 def model_versions(spark: SparkSession, base_dir: str) -> DataFrame:

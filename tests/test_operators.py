@@ -95,3 +95,13 @@ def test_exact_quantiles_match_pandas(spark):
     clean = pd.Series([v for v in vals if v is not None and not math.isnan(v)])
     for q in (0.25, 0.5, 0.99):
         assert math.isclose(got[q], clean.quantile(q, interpolation="linear"), rel_tol=1e-12)
+
+
+def test_gate_fails_missing_null_and_nan(spark):
+    from tabml.operators import gates
+    # Made-up model metrics: m1 passes both rules, m2 has NaN RMSE, m3 lacks F1, m4 has NULL F1.
+    rows = [("m1", "rmse", 0.3), ("m1", "f1", 0.9), ("m2", "rmse", float("nan")), ("m2", "f1", 0.95),
+            ("m3", "rmse", 0.1), ("m4", "rmse", 0.2), ("m4", "f1", None)]
+    metrics = spark.createDataFrame(rows, "model string, metric string, value double")
+    got = {r["model"]: r["passed"] for r in gates.gate(metrics, [("rmse", "<", 0.5), ("f1", ">", 0.85)]).collect()}
+    assert got == {"m1": True, "m2": False, "m3": False, "m4": False}
