@@ -3,8 +3,8 @@
 A window with ``orderBy`` and no ``partitionBy`` moves every row into one task.
 Instead rows get a bucket that is monotone in the sort order, each bucket is
 counted (one small row per bucket), the cumulative offsets of the buckets are
-broadcast (their number is a parameter, so their size is bounded), and rows are
-ranked inside their bucket only.  Buckets of a uniform hash need no sampling;
+summed on the driver and broadcast (their number is a parameter, so their size
+is bounded), and rows are ranked inside their bucket only.  Buckets of a uniform hash need no sampling;
 other orders take bucket boundaries from ``percentile_approx``.
 """
 
@@ -65,16 +65,37 @@ def row_number_global(df: DataFrame, order_cols: Sequence, bucket: Column,
     parts = list(partition_cols)
     b = df.withColumn("_bucket", bucket)
     counts = b.groupBy(*parts, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(
-            Window.partitionBy(*parts).orderBy("_bucket")
-            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).drop("_n")
+    offsets = _offsets(counts, parts, ["_n"])
     within = Window.partitionBy(*parts, "_bucket").orderBy(*order_cols)
     return (join_null_safe(b, offsets, [*parts, "_bucket"], broadcast_right=True)
-            .withColumn(name, (F.col("_offset") + F.row_number().over(within)).cast("long"))
-            .drop("_bucket", "_offset"))
+            .withColumn(name, (F.col("_o__n") + F.row_number().over(within)).cast("long"))
+            .drop("_bucket", "_o__n"))
+
+
+def _offsets(totals: DataFrame, parts: list[str], sum_cols: list[str]) -> DataFrame:
+    """Cumulative totals of the buckets before each bucket, per partition key.
+
+    The per-bucket totals are at most (partition keys x buckets) rows, so they
+    are collected, summed up in order on the driver, and returned as a small
+    DataFrame for a broadcast join.
+    """
+    rows = totals.collect()
+    def key(r):
+        return tuple(r[c] for c in parts)
+    rows.sort(key=lambda r: (tuple((v is None, v) for v in key(r)), r["_bucket"]))
+    out, running, last = [], {}, None
+    for r in rows:
+        k = key(r)
+        if k != last:
+            running = {c: 0 for c in sum_cols}
+            last = k
+        out.append((*k, r["_bucket"], *[running[c] for c in sum_cols]))
+        for c in sum_cols:
+            running[c] += r[c] or 0
+    fields = [totals.schema[c] for c in parts]
+    ddl = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in fields] + ["`_bucket` int"] +
+                    [f"`_o_{c}` {totals.schema[c].dataType.simpleString()}" for c in sum_cols])
+    return totals.sparkSession.createDataFrame(out, ddl)
 
 
 def running_sums(df: DataFrame, order_cols: Sequence, bucket: Column, sum_cols: Sequence[str],
@@ -86,10 +107,8 @@ def running_sums(df: DataFrame, order_cols: Sequence, bucket: Column, sum_cols:
     """
     parts = list(partition_cols)
     b = df.withColumn("_bucket", bucket)
-    totals = b.groupBy(*parts, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
-    before = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*parts, "_bucket", *[
-        F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sum_cols])
+    totals = b.groupBy(*parts, "_bucket").agg(*[F.sum(c).alias(c) for c in sum_cols])
+    offsets = _offsets(totals, parts, list(sum_cols))
     within = (Window.partitionBy(*parts, "_bucket").orderBy(*order_cols)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     out = join_null_safe(b, offsets, [*parts, "_bucket"], broadcast_right=True)
