@@ -62,6 +62,21 @@ def house_assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=HOUSE_FEATURES, outputCol="features")
 
 
+ROWS_PER_PARTITION = 200_000
+
+
+def training_input(df: DataFrame) -> DataFrame:
+    """Training rows sized to about ``ROWS_PER_PARTITION`` per partition, cached.
+
+    Tree learners run one job per tree level, each with a task per partition:
+    right-sized partitions keep many small fits from paying for idle tasks,
+    and large inputs still spread over the cluster.
+    """
+    n = df.count()
+    parts = max(1, -(-n // ROWS_PER_PARTITION))
+    return df.repartition(parts).cache()
+
+
 def churn_frame(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str]]:
     """Customers with a yes/no label, numeric gaps filled, categoricals one-hot encoded, and a split."""
     cust = churn.customers(spark, base_dir).withColumn("churn_class", F.lower(F.trim("Churn")))
@@ -87,15 +102,17 @@ def _rmse(model, df: DataFrame) -> float:
 
 def train_gbt_regressor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Squared-error boosted trees on the training split; validation RMSE and a constant baseline."""
-    df = house_assembler().transform(house_frame(spark, base_dir)).cache()
-    train, valid = df.where(F.col("split") == "train"), df.where(F.col("split") == "validation")
+    df = house_assembler().transform(house_frame(spark, base_dir)).select("split", "features", LABEL)
+    train = training_input(df.where(F.col("split") == "train"))
+    valid = training_input(df.where(F.col("split") == "validation"))
     model = GBTRegressor(labelCol=LABEL, seed=SEED, **GBT_PARAMS).fit(train)
     mean_label = train.agg(F.avg(LABEL)).first()[0]
     constant = valid.select(F.sqrt(F.avg((F.col(LABEL) - mean_label) ** 2))).first()[0]
     row = {"model": "gbt_regressor", "rounds": model.getNumTrees, "train_rows": train.count(),
            "validation_rows": valid.count(), "validation_rmse": _rmse(model, valid),
            "constant_rmse": constant}
-    df.unpersist()
+    train.unpersist()
+    valid.unpersist()
     return spark.createDataFrame([row])
 
 
@@ -106,8 +123,9 @@ def train_early_stopping(spark: SparkSession, base_dir: str) -> DataFrame:
     distributed pass); the stopping round is the first round that is
     ``patience`` rounds past the best so far.
     """
-    df = house_assembler().transform(house_frame(spark, base_dir)).cache()
-    train, valid = df.where(F.col("split") == "train"), df.where(F.col("split") == "validation")
+    df = house_assembler().transform(house_frame(spark, base_dir)).select("split", "features", LABEL)
+    train = training_input(df.where(F.col("split") == "train"))
+    valid = training_input(df.where(F.col("split") == "validation"))
     p = EARLY_STOP
     model = GBTRegressor(labelCol=LABEL, seed=SEED, maxDepth=p["maxDepth"], stepSize=p["stepSize"],
                          maxIter=p["maxIter"], minInstancesPerNode=p["minInstancesPerNode"]).fit(train)
@@ -119,7 +137,8 @@ def train_early_stopping(spark: SparkSession, base_dir: str) -> DataFrame:
         elif r - best_round >= p["patience"]:
             stop = r
             break
-    df.unpersist()
+    train.unpersist()
+    valid.unpersist()
     return spark.createDataFrame([{"best_round": best_round, "stopping_round": stop,
                                    "max_rounds": p["maxIter"], "validation_rmse": math.sqrt(best)}])
 
@@ -180,8 +199,9 @@ def _trial_params(rng: random.Random) -> dict:
 
 def tune_gbt(spark: SparkSession, base_dir: str, trials: int = TRIALS, parallel: int = PARALLEL) -> DataFrame:
     """Seeded random search, ``parallel`` fits at a time; all trials with the best flagged."""
-    df = house_assembler().transform(house_frame(spark, base_dir)).cache()
-    train, valid = df.where(F.col("split") == "train"), df.where(F.col("split") == "validation")
+    df = house_assembler().transform(house_frame(spark, base_dir)).select("split", "features", LABEL)
+    train = training_input(df.where(F.col("split") == "train"))
+    valid = training_input(df.where(F.col("split") == "validation"))
     rng = random.Random(SEED)
     grid = [_trial_params(rng) for _ in range(trials)]
 
@@ -192,7 +212,8 @@ def tune_gbt(spark: SparkSession, base_dir: str, trials: int = TRIALS, parallel:
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         results = list(pool.map(run, enumerate(grid)))
-    df.unpersist()
+    train.unpersist()
+    valid.unpersist()
     best = min(results, key=lambda r: (r["validation_rmse"], r["trial"]))["trial"]
     for r in results:
         r["best"] = r["trial"] == best
@@ -249,8 +270,9 @@ def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
 def train_evaluate_gate(spark: SparkSession, base_dir: str, threshold: float = RMSE_GATE,
                         registry_dir: str | None = None) -> DataFrame:
     """Prepare, split, train, test, gate; the model is registered only when the gate passes."""
-    df = house_assembler().transform(house_frame(spark, base_dir)).cache()
-    model = GBTRegressor(labelCol=LABEL, seed=SEED, **GBT_PARAMS).fit(df.where(F.col("split") == "train"))
+    df = house_assembler().transform(house_frame(spark, base_dir)).select("split", "features", LABEL)
+    train = training_input(df.where(F.col("split") == "train"))
+    model = GBTRegressor(labelCol=LABEL, seed=SEED, **GBT_PARAMS).fit(train)
     test_rmse = _rmse(model, df.where(F.col("split") == "test"))
     passed = test_rmse is not None and test_rmse < threshold
     registered = None
@@ -261,7 +283,7 @@ def train_evaluate_gate(spark: SparkSession, base_dir: str, threshold: float = R
         spark.createDataFrame([{"package_group": "house-price", "model_path": registered,
                                 "test_rmse": test_rmse, "approval_status": "Approved"}]) \
             .write.mode("append").json(f"{root}/events")
-    df.unpersist()
+    train.unpersist()
     return spark.createDataFrame([{"test_rmse": test_rmse, "threshold": threshold, "passed": passed,
                                    "registered_path": registered}],
                                  "test_rmse double, threshold double, passed boolean, registered_path string")
