@@ -105,3 +105,18 @@ def test_gate_fails_missing_null_and_nan(spark):
     metrics = spark.createDataFrame(rows, "model string, metric string, value double")
     got = {r["model"]: r["passed"] for r in gates.gate(metrics, [("rmse", "<", 0.5), ("f1", ">", 0.85)]).collect()}
     assert got == {"m1": True, "m2": False, "m3": False, "m4": False}
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.text(alphabet="abcXYZ019-", min_size=1, max_size=8), min_size=0, max_size=60, unique=True),
+       st.integers(1, 5))
+def test_split_random_sizes_any_partitioning(spark, keys, parts):
+    from tabml.operators import splitting
+    df = spark.createDataFrame([(k,) for k in keys], "k string").repartition(parts)
+    got = splitting.split_random(df, "k").collect()
+    sizes = {s: 0 for s in ("train", "validation", "test")}
+    for r in got:
+        sizes[r["split"]] += 1
+    assert sizes == splitting.split_sizes(len(keys))
+    again = {r["k"]: r["split"] for r in splitting.split_random(df.repartition(1), "k").collect()}
+    assert again == {r["k"]: r["split"] for r in got}
