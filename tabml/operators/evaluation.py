@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabml.operators.joins import broadcast_if_small
 from tabml.operators.ranking import running_sums, unit_bucket
 
 
@@ -75,8 +76,8 @@ def roc_points(df: DataFrame, score: str = "score", label: str = "y", by: Sequen
                         1023 - _unit_score_bucket(score), ["pos", "neg"], partition_cols=by)
     totals = groups.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     if by:
-        # One totals row per group; groups are few (endpoints, models).
-        pts = desc.join(F.broadcast(totals), list(by))
+        # One totals row per group (endpoints, models): broadcast after a size check.
+        pts = desc.join(broadcast_if_small(totals), list(by))
     else:
         t = totals.first()
         pts = desc.withColumn("P", F.lit(t["P"] if t else 0)).withColumn("N", F.lit(t["N"] if t else 0))

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 256
+# Offset rows (partition keys x buckets) that may be broadcast; more are joined by a shuffle.
+MAX_BROADCAST_OFFSETS = 200_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner",
@@ -65,14 +67,14 @@ def row_number_global(df: DataFrame, order_cols: Sequence, bucket: Column,
     parts = list(partition_cols)
     b = df.withColumn("_bucket", bucket)
     counts = b.groupBy(*parts, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = _offsets(counts, parts, ["_n"])
+    offsets, n_offsets = _offsets(counts, parts, ["_n"])
     within = Window.partitionBy(*parts, "_bucket").orderBy(*order_cols)
-    return (join_null_safe(b, offsets, [*parts, "_bucket"], broadcast_right=True)
+    return (join_null_safe(b, offsets, [*parts, "_bucket"], broadcast_right=n_offsets <= MAX_BROADCAST_OFFSETS)
             .withColumn(name, (F.col("_o__n") + F.row_number().over(within)).cast("long"))
             .drop("_bucket", "_o__n"))
 
 
-def _offsets(totals: DataFrame, parts: list[str], sum_cols: list[str]) -> DataFrame:
+def _offsets(totals: DataFrame, parts: list[str], sum_cols: list[str]) -> tuple[DataFrame, int]:
     """Cumulative totals of the buckets before each bucket, per partition key.
 
     The per-bucket totals are at most (partition keys x buckets) rows, so they
@@ -95,7 +97,7 @@ def _offsets(totals: DataFrame, parts: list[str], sum_cols: list[str]) -> DataFr
     fields = [totals.schema[c] for c in parts]
     ddl = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in fields] + ["`_bucket` int"] +
                     [f"`_o_{c}` {totals.schema[c].dataType.simpleString()}" for c in sum_cols])
-    return totals.sparkSession.createDataFrame(out, ddl)
+    return totals.sparkSession.createDataFrame(out, ddl), len(out)
 
 
 def running_sums(df: DataFrame, order_cols: Sequence, bucket: Column, sum_cols: Sequence[str],
@@ -108,10 +110,10 @@ def running_sums(df: DataFrame, order_cols: Sequence, bucket: Column, sum_cols:
     parts = list(partition_cols)
     b = df.withColumn("_bucket", bucket)
     totals = b.groupBy(*parts, "_bucket").agg(*[F.sum(c).alias(c) for c in sum_cols])
-    offsets = _offsets(totals, parts, list(sum_cols))
+    offsets, n_offsets = _offsets(totals, parts, list(sum_cols))
     within = (Window.partitionBy(*parts, "_bucket").orderBy(*order_cols)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = join_null_safe(b, offsets, [*parts, "_bucket"], broadcast_right=True)
+    out = join_null_safe(b, offsets, [*parts, "_bucket"], broadcast_right=n_offsets <= MAX_BROADCAST_OFFSETS)
     for c in sum_cols:
         out = out.withColumn(f"{c}{suffix}", F.col(f"_o_{c}") + F.sum(c).over(within))
     return out.drop("_bucket", *[f"_o_{c}" for c in sum_cols])

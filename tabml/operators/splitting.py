@@ -90,7 +90,9 @@ def split_stratified(df: DataFrame, key: str, class_col: str, seed: str = SEED,
     cut_df = df.sparkSession.createDataFrame(
         cuts, f"{class_col} string, _t long, _v long")
     ranked = _hash_rank(df, key, seed, partition_cols=[class_col])
-    return (ranked.join(F.broadcast(cut_df), ranked[class_col].eqNullSafe(cut_df[class_col]))
+    # One cut row per class, known on the driver: broadcast only while the classes are few.
+    cuts_side = F.broadcast(cut_df) if len(cuts) <= 10_000 else cut_df
+    return (ranked.join(cuts_side, ranked[class_col].eqNullSafe(cut_df[class_col]))
             .drop(cut_df[class_col])
             .withColumn("split", F.when(F.col("_rank") <= F.col("_t"), "train")
                         .when(F.col("_rank") <= F.col("_v"), "validation").otherwise("test"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabml.functions.columns import hash_unit, window_start
 from tabml.operators import sequence, windows
+from tabml.operators.joins import broadcast_if_small
 from tabml.operators.quantiles import exact_quantiles
 from tabml.plans import traffic
 from tabml.session import run_dir
@@ -147,8 +148,8 @@ def rank_instances(spark: SparkSession, base_dir: str, top: int = 5, max_p99_sec
     per = per.join(p99.select("instance_type", (F.col("quantile") / 1000.0).alias("p99_seconds")),
                    "instance_type", "left")
     prices = read_table(spark, base_dir, "instance_prices").select("instance_type", "price_per_hour")
-    # The price list is a fixed, small table.
-    ranked = (per.join(F.broadcast(prices), "instance_type")
+    # The price list is small by nature; its size is still checked before broadcasting.
+    ranked = (per.join(broadcast_if_small(prices), "instance_type")
               .select("instance_type", "p99_seconds",
                       (F.col("calls") / F.col("instance_hours")).alias("throughput"),
                       (F.col("price_per_hour") * F.col("instance_hours") / F.col("calls") * 1000)
@@ -168,7 +169,7 @@ def load_vs_capacity(spark: SparkSession, base_dir: str) -> DataFrame:
     load = F.col("calls") / F.col("k")
     needed = F.least(F.greatest(F.ceil(F.col("calls") / CALLS_PER_INSTANCE), F.lit(MIN_INSTANCES)),
                      F.lit(MAX_INSTANCES)).cast("int")
-    return (calls.join(F.broadcast(k), "endpoint")
+    return (calls.join(broadcast_if_small(k), "endpoint")
             .select("endpoint", "window_start", "calls", needed.alias("needed"), load.alias("load"),
                     F.when(load <= 100, 0).when(load <= 150, 1).otherwise(2).alias("step")))
 

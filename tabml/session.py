@@ -21,14 +21,26 @@ DEFAULT_CONF = {
 }
 
 
+# Added for large clusters: AQE starts from many shuffle partitions and merges
+# them to about 128 MiB each, so no partition outgrows executor memory.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "tabml",
                   shuffle_partitions: int | None = None,
-                  extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session with the library's settings."""
+                  extra: dict | None = None, cluster: bool = False) -> SparkSession:
+    """Create or reuse a session with the library's settings (``cluster`` adds the large-cluster sizes)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if cluster:
+        conf.update(CLUSTER_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabml.operators.joins import broadcast_if_small
 from tabml.plans import drift as drift_plan
 from tabml.plans import housing as housing_plan
 from tabml.plans import scoring as scoring_plan
@@ -103,7 +104,7 @@ def stream_monitor(spark: SparkSession, source: str, schema: StructType, baselin
     is_cat = F.col("field").isin(*drift_plan.CATEGORICAL_FIELDS)
     missing = F.when(is_cat, F.col("cat").isNull()).otherwise(F.col("num").isNull())
     tagged = (rows.join(F.broadcast(cons.select("field", "min", "max")), "field")
-              .join(F.broadcast(known), ["field", "cat"], "left"))
+              .join(broadcast_if_small(known), ["field", "cat"], "left"))
     agg = (tagged.groupBy(F.window("ts", "1 hour").alias("w"), "field").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(~is_cat & F.col("num").isNotNull()
