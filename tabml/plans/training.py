@@ -47,6 +47,38 @@ CHURN_NUMERIC = ["tenure", "MonthlyCharges", "TotalCharges", "SeniorCitizen"]
 CHURN_CATEGORICAL = ["Contract", "InternetService", "PaymentMethod"]
 
 
+# Boosted-tree parameter names as other libraries spell them, mapped to MLlib's.
+BOOSTER_NAMES = {"max_depth": "maxDepth", "eta": "stepSize", "num_round": "maxIter", "subsample": "subsamplingRate",
+                 "colsample_bytree": "featureSubsetStrategy", "min_child_weight": "minInstancesPerNode",
+                 "gamma": "minInfoGain"}
+UNSUPPORTED_BOOSTER = {"lambda": "L2 leaf penalty", "alpha": "L1 leaf penalty"}
+
+
+def gbt_params(params: dict) -> dict:
+    """MLlib GBT settings from booster-style names; leaf penalties are rejected, not ignored.
+
+    Column sampling becomes a per-node fraction (MLlib samples features per
+    node, not per tree) and ``gamma`` maps loosely to the minimum information
+    gain of a split.
+    """
+    bad = sorted(k for k in params if k in UNSUPPORTED_BOOSTER)
+    if bad:
+        raise ValueError("MLlib boosted trees have no " + ", ".join(f"{k} ({UNSUPPORTED_BOOSTER[k]})" for k in bad))
+    out = {}
+    for k, v in params.items():
+        if k not in BOOSTER_NAMES:
+            raise ValueError(f"unknown boosted-tree parameter {k!r}")
+        name = BOOSTER_NAMES[k]
+        if name in ("maxDepth", "maxIter", "minInstancesPerNode"):
+            v = int(round(v))
+        elif name == "featureSubsetStrategy":
+            v = f"{float(v):g}"
+        else:
+            v = float(v)
+        out[name] = v
+    return out
+
+
 # -- data preparation ----------------------------------------------------------------
 
 def house_frame(spark: SparkSession, base_dir: str) -> DataFrame:

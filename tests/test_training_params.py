@@ -1,0 +1,25 @@
+"""Booster-style parameter names map to MLlib settings; leaf penalties are refused."""
+
+from __future__ import annotations
+
+import pytest
+
+from tabml.plans.training import gbt_params
+
+
+def test_mapping():
+    got = gbt_params({"max_depth": 5, "eta": 0.2, "num_round": 100, "subsample": 0.8, "colsample_bytree": 0.8,
+                      "min_child_weight": 6, "gamma": 4})
+    assert got == {"maxDepth": 5, "stepSize": 0.2, "maxIter": 100, "subsamplingRate": 0.8,
+                   "featureSubsetStrategy": "0.8", "minInstancesPerNode": 6, "minInfoGain": 4.0}
+
+
+@pytest.mark.parametrize("name", ["lambda", "alpha"])
+def test_leaf_penalties_refused(name):
+    with pytest.raises(ValueError, match="leaf penalty"):
+        gbt_params({"max_depth": 3, name: 1.0})
+
+
+def test_unknown_name_refused():
+    with pytest.raises(ValueError):
+        gbt_params({"depth": 3})
