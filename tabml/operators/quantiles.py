@@ -1,38 +1,110 @@
-"""Exact quantiles by linear interpolation at position q * (n - 1).
-
-Values are first counted per (key, value) in a distributed aggregation that
-combines map-side, so a value repeated a billion times is one row.  The exact
-``percentile`` then runs over the distinct values weighted by their counts:
-its buffer per key grows with the number of distinct values, which the
-precision of the data bounds (money in cents, latency in microseconds), not
-with the number of rows.  ``approx=True`` switches to ``percentile_approx``
-with a fixed-size sketch for columns with unbounded distinct values.
+"""Exact quantiles by linear interpolation at position q * (n - 1), without one big task.
+
+A whole column's quantile is an order statistic.  ``percentile_approx`` with
+accuracy A finds, per key, values whose ranks are within n / A of each wanted
+rank; one distributed count then gives the number of values below the lower
+bracket, and only the values inside the brackets (about 4 n / A per wanted
+rank, bounded by the accuracy, not by the table) reach the driver, where the
+exact order statistics are read off.  If a bracket misses (it cannot with the
+sketch's guarantee, but the check is cheap) the job falls back to ``percentile``
+over distinct values weighted by their counts.  ``approx=True`` returns the
+sketch's values directly.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ACCURACY = 1_000_000
+
+
+def _counted_percentile(vals: DataFrame, key: str, value: str, probs: Sequence[float]) -> DataFrame:
+    counted = vals.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
+    return counted.groupBy(key).agg(F.percentile(F.col(value), list(probs), F.col("_c")).alias("_q"))
+
+
+def _explode(agg: DataFrame, key: str, probs: Sequence[float]) -> DataFrame:
+    qs = F.array(*[F.lit(float(q)) for q in probs])
+    return agg.select(key, F.explode(F.arrays_zip(qs.alias("q"), F.col("_q").alias("quantile"))).alias("z")) \
+        .select(key, F.col("z.q").alias("q"), F.col("z.quantile").alias("quantile"))
+
 
 def exact_quantiles(long_df: DataFrame, key: str, value: str, probs: Sequence[float],
-                    approx: bool = False) -> DataFrame:
+                    approx: bool = False, accuracy: int = ACCURACY) -> DataFrame:
     """Quantiles of ``value`` per ``key`` (a low-cardinality column such as a column name).
 
     Input is long: one row per (key, value); NULL values are ignored.  Output:
     ``key, q, quantile``.
     """
-    vals = long_df.where(F.col(value).isNotNull())
+    spark = long_df.sparkSession
+    vals = long_df.where(F.col(value).isNotNull()).select(key, F.col(value).cast("double").alias(value))
     if approx:
-        agg = vals.groupBy(key).agg(F.percentile_approx(F.col(value), list(probs), 10_000).alias("_q"))
-    else:
-        counted = vals.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-        agg = counted.groupBy(key).agg(F.percentile(F.col(value), list(probs), F.col("_c")).alias("_q"))
-    qs = F.array(*[F.lit(float(q)) for q in probs])
-    return agg.select(key, F.explode(F.arrays_zip(qs.alias("q"), F.col("_q").alias("quantile"))).alias("z")) \
-        .select(key, F.col("z.q").alias("q"), F.col("z.quantile").alias("quantile"))
+        return _explode(vals.groupBy(key).agg(F.percentile_approx(F.col(value), list(probs), accuracy)
+                                              .alias("_q")), key, probs)
+    sizes = {r[key]: r["n"] for r in vals.groupBy(key).agg(F.count(F.lit(1)).alias("n")).collect()}
+    # Wanted 0-based ranks per key, and probabilities that bracket each with the sketch's error.
+    wanted = {k: sorted({r for q in probs for r in (math.floor(q * (n - 1)), math.ceil(q * (n - 1)))})
+              for k, n in sizes.items()}
+    margins = {k: 2 * math.ceil(n / accuracy) + 1 for k, n in sizes.items()}
+    bracket_probs = sorted({min(1.0, max(0.0, (r + d) / n)) for k, n in sizes.items() for r in wanted[k]
+                            for d in (-margins[k], margins[k] + 1)})
+    if not sizes:
+        return spark.createDataFrame([], f"{key} string, q double, quantile double")
+    sketch = {r[key]: r["b"] for r in vals.groupBy(key).agg(
+        F.percentile_approx(F.col(value), bracket_probs, accuracy).alias("b")).collect()}
+    brackets = {}
+    for k, n in sizes.items():
+        pos = {p: v for p, v in zip(bracket_probs, sketch[k])}
+        for r in wanted[k]:
+            lo = pos[min(1.0, max(0.0, (r - margins[k]) / n))]
+            hi = pos[min(1.0, max(0.0, (r + margins[k] + 1) / n))]
+            brackets[(k, r)] = (min(lo, hi), max(lo, hi))
+    ranges = {}
+    for (k, _), (lo, hi) in brackets.items():
+        a, b = ranges.get(k, (lo, hi))
+        ranges[k] = (min(a, lo), max(b, hi))
+    cond_below, cond_in = F.lit(False), F.lit(False)
+    below_aggs = []
+    for k, (lo, hi) in ranges.items():
+        is_k = F.col(key) == F.lit(k)
+        cond_in = cond_in | (is_k & F.col(value).between(lo, hi))
+        below_aggs.append(F.count_if(is_k & (F.col(value) < lo)).alias(f"_b{len(below_aggs)}"))
+    keys = list(ranges)
+    below_row = vals.agg(*below_aggs).first()
+    below = {k: below_row[i] for i, k in enumerate(keys)}
+    slice_rows = (vals.where(cond_in).groupBy(key, value).agg(F.count(F.lit(1)).alias("c")).collect())
+    per_key = {}
+    for row in slice_rows:
+        per_key.setdefault(row[key], []).append((row[value], row["c"]))
+    found = {}
+    for k in keys:
+        items = sorted(per_key.get(k, []))
+        start = below[k]
+        for r in wanted[k]:
+            if r < start:
+                return _explode(_counted_percentile(vals, key, value, probs), key, probs)
+            seen, hit = start, None
+            for v, c in items:
+                if r < seen + c:
+                    hit = v
+                    break
+                seen += c
+            if hit is None:
+                return _explode(_counted_percentile(vals, key, value, probs), key, probs)
+            found[(k, r)] = hit
+    out = []
+    for k, n in sizes.items():
+        for q in probs:
+            p = q * (n - 1)
+            lo, hi = math.floor(p), math.ceil(p)
+            v_lo, v_hi = found[(k, lo)], found[(k, hi)]
+            out.append((k, float(q), v_lo + (p - lo) * (v_hi - v_lo)))
+    key_type = long_df.schema[key].dataType.simpleString()
+    return spark.createDataFrame(out, f"{key} {key_type}, q double, quantile double")
 
 
 def quantile_columns(df: DataFrame, columns: Sequence[str], probs: Sequence[float],

@@ -7,6 +7,7 @@ import math
 import random
 
 import pandas as pd
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -120,3 +121,16 @@ def test_split_random_sizes_any_partitioning(spark, keys, parts):
     assert sizes == splitting.split_sizes(len(keys))
     again = {r["k"]: r["split"] for r in splitting.split_random(df.repartition(1), "k").collect()}
     assert again == {r["k"]: r["split"] for r in got}
+
+
+@pytest.mark.parametrize("accuracy", [20, 1_000_000])
+def test_exact_quantiles_with_coarse_sketch(spark, accuracy):
+    rng = random.Random(accuracy)
+    rows = [("a", float(rng.randint(0, 50))) for _ in range(2000)] + [("b", rng.random()) for _ in range(777)]
+    df = spark.createDataFrame(rows, "k string, value double")
+    probs = [0.0, 0.25, 0.5, 0.75, 0.99, 1.0]
+    got = {(r["k"], r["q"]): r["quantile"] for r in exact_quantiles(df, "k", "value", probs, accuracy=accuracy).collect()}
+    frame = pd.DataFrame(rows, columns=["k", "value"])
+    for k, g in frame.groupby("k"):
+        for q in probs:
+            assert math.isclose(got[(k, q)], g["value"].quantile(q, interpolation="linear"), rel_tol=1e-12)
