@@ -67,19 +67,24 @@ def exact_quantiles(long_df: DataFrame, key: str, value: str, probs: Sequence[fl
     for (k, _), (lo, hi) in brackets.items():
         a, b = ranges.get(k, (lo, hi))
         ranges[k] = (min(a, lo), max(b, hi))
-    cond_below, cond_in = F.lit(False), F.lit(False)
-    below_aggs = []
+    # One pass: per key, the values inside the brackets with their counts, and
+    # the count of values below the brackets as a row whose value is -inf.
+    keys = list(ranges)
+    in_range, tag = F.lit(False), None
     for k, (lo, hi) in ranges.items():
         is_k = F.col(key) == F.lit(k)
-        cond_in = cond_in | (is_k & F.col(value).between(lo, hi))
-        below_aggs.append(F.count_if(is_k & (F.col(value) < lo)).alias(f"_b{len(below_aggs)}"))
-    keys = list(ranges)
-    below_row = vals.agg(*below_aggs).first()
-    below = {k: below_row[i] for i, k in enumerate(keys)}
-    slice_rows = (vals.where(cond_in).groupBy(key, value).agg(F.count(F.lit(1)).alias("c")).collect())
+        in_range = in_range | (is_k & (F.col(value) <= hi))
+        slot = F.when(F.col(value) < lo, F.lit(float("-inf"))).otherwise(F.col(value))
+        tag = F.when(is_k, slot) if tag is None else tag.when(is_k, slot)
+    slice_rows = (vals.where(in_range).groupBy(key, tag.alias("_v")).agg(F.count(F.lit(1)).alias("c"))
+                  .collect())
+    below = {k: 0 for k in keys}
     per_key = {}
     for row in slice_rows:
-        per_key.setdefault(row[key], []).append((row[value], row["c"]))
+        if row["_v"] == float("-inf"):
+            below[row[key]] = row["c"]
+        else:
+            per_key.setdefault(row[key], []).append((row["_v"], row["c"]))
     found = {}
     for k in keys:
         items = sorted(per_key.get(k, []))
