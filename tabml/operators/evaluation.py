@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabml.operators.joins import broadcast_if_small
+from tabml.session import ensure_checkpoint_dir
 from tabml.operators.ranking import running_sums, unit_bucket
 
 
@@ -59,6 +60,17 @@ def score_groups(df: DataFrame, score: str = "score", label: str = "y", by: Sequ
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
 
 
+def _materialized(groups: DataFrame) -> DataFrame:
+    """Write the per-score counts once to the shared checkpoint folder.
+
+    They are read several times (bucket totals, running sums, class totals);
+    the reliable checkpoint keeps the scored rows from being recomputed each
+    time and survives the loss of an executor.  One row per distinct score.
+    """
+    ensure_checkpoint_dir(groups.sparkSession)
+    return groups.checkpoint(eager=True)
+
+
 def _unit_score_bucket(score: str) -> Column:
     # Scores of a probability model lie in [0, 1]; others are clamped into the
     # end buckets, which keeps the order and only makes those buckets larger.
@@ -71,7 +83,7 @@ def roc_points(df: DataFrame, score: str = "score", label: str = "y", by: Sequen
 
     Collinear points are kept.  The start row has threshold NULL.
     """
-    groups = score_groups(df, score, label, by)
+    groups = _materialized(score_groups(df, score, label, by))
     desc = running_sums(groups.withColumn("_neg_score", -F.col(score)), [F.col("_neg_score")],
                         1023 - _unit_score_bucket(score), ["pos", "neg"], partition_cols=by)
     totals = groups.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
@@ -92,7 +104,7 @@ def roc_points(df: DataFrame, score: str = "score", label: str = "y", by: Sequen
 
 def roc_auc(df: DataFrame, score: str = "score", label: str = "y", by: Sequence[str] = ()) -> DataFrame:
     """Exact AUC: (pairs a positive scores higher + half the ties) / (P * N); NULL with one class."""
-    groups = score_groups(df, score, label, by)
+    groups = _materialized(score_groups(df, score, label, by))
     asc = running_sums(groups, [F.col(score)], _unit_score_bucket(score), ["neg"], partition_cols=by)
     wins = asc.select(*by, (F.col("pos") * (F.col("neg_cum") - F.col("neg") + F.col("neg") / 2.0)).alias("w"),
                       "pos", "neg")
