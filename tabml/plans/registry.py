@@ -102,3 +102,24 @@ def metrics_report_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
                       F.col("hyperparameters").getField(h).cast("double").alias("value")) for h in HYPERPARAMETERS]
     cells.append(F.struct(F.lit("objective").alias("name"), F.col("objective_value").alias("value")))
     return r.select("run_id", F.explode(F.array(*cells)).alias("m")).select("run_id", "m.name", "m.value")
+
+
+def newest_matching(runs_df: DataFrame, patterns: list[str], k: int = 5, status: str = "Completed") -> DataFrame:
+    """Newest k runs with ``status`` whose name contains the first pattern that matches any run.
+
+    Patterns are tried in order, as a registry listing filtered by name does;
+    the match counts per pattern are one small aggregation, and the top k is a
+    bounded ``orderBy().limit()`` (partial top-k per task, then a merge).
+    """
+    done = runs_df.where(F.col("status") == status)
+    hits = done.select(F.explode(F.array(*[
+        F.when(F.col("run_name").contains(p), F.lit(i)) for i, p in enumerate(patterns)])).alias("i")) \
+        .where(F.col("i").isNotNull()).agg(F.min("i").alias("first")).first()
+    if hits is None or hits["first"] is None:
+        return done.limit(0).select("run_id", "run_name", "created_ts", F.lit(None).cast("int").alias("rank"))
+    chosen = patterns[hits["first"]]
+    top = done.where(F.col("run_name").contains(chosen)).orderBy(F.col("created_ts").desc(), F.col("run_id").desc()) \
+        .limit(k).select("run_id", "run_name", "created_ts")
+    # A window over the k rows of the top-k only.
+    return top.withColumn("rank", F.row_number().over(
+        Window.orderBy(F.col("created_ts").desc(), F.col("run_id").desc())).cast("int"))

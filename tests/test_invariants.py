@@ -150,3 +150,16 @@ def test_capture_extremes(spark, data_dir, percent):
     out = monitoring.capture_sample(spark, _sf(data_dir), percent=percent)
     n = monitoring.dedupe_requests(spark, _sf(data_dir)).count()
     assert out.count() == (n if percent == 100 else 0)
+
+
+def test_newest_matching_takes_first_matching_pattern(spark):
+    from tabml.plans.registry import newest_matching
+    # Made-up run records for the test.
+    rows = [(1, "churn-a", "Completed", "2026-03-01 00:00:00"), (2, "churn-b", "Completed", "2026-03-03 00:00:00"),
+            (3, "house-a", "Completed", "2026-03-04 00:00:00"), (4, "churn-c", "Failed", "2026-03-05 00:00:00"),
+            (5, "churn-d", "Completed", "2026-03-02 00:00:00")]
+    df = spark.createDataFrame(rows, "run_id long, run_name string, status string, created_ts string") \
+        .withColumn("created_ts", F.to_timestamp("created_ts"))
+    got = [(r["rank"], r["run_id"]) for r in newest_matching(df, ["nothing", "churn", "house"], k=2).collect()]
+    assert sorted(got) == [(1, 2), (2, 5)]
+    assert newest_matching(df, ["nothing"]).count() == 0
