@@ -25,20 +25,6 @@ from tabml.session import ensure_checkpoint_dir
 from tabml.sources.tables import read_table
 
 
-def joined_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The texts' words with one space between them: bytes, start and end of each word, first word of each text."""
-    starts, ends, first = texts.word_spans(data, offsets, texts.NOT_SPACE)
-    kept = texts.NOT_SPACE[data]
-    later = np.ones(len(starts), bool)
-    later[first[first < len(starts)]] = False
-    gaps = starts[later] - 1
-    data = data.copy()
-    data[gaps] = 0x20
-    kept[gaps] = True
-    place = np.concatenate([[0], np.cumsum(kept)])
-    return data[kept], place[starts], place[ends], first
-
-
 def fingerprints(docs: DataFrame, words: int = 4, keep: Sequence[str] | None = None) -> DataFrame:
     """``docs`` with the SimHash fingerprint (long) of each whole ``text``.
 
@@ -51,7 +37,7 @@ def fingerprints(docs: DataFrame, words: int = 4, keep: Sequence[str] | None = N
         from xxhash import xxh64_intdigest
 
         data, offsets = texts.flat(batch.column("text"))
-        joined, starts, ends, first = joined_words(texts.LOWER[data], offsets)
+        joined, starts, ends, first = texts.joined_words(texts.LOWER[data], offsets)
         raw, out = joined.tobytes(), np.zeros(batch.num_rows, np.uint64)
         a_s, b_s = starts.tolist(), ends.tolist()
         for i, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):

@@ -65,6 +65,20 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, word: np.ndarray) -> tuple
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
 
 
+def joined_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' words with one space between them: bytes, start and end of each word, first word of each text."""
+    starts, ends, first = word_spans(data, offsets, NOT_SPACE)
+    kept = NOT_SPACE[data]
+    later = np.ones(len(starts), bool)
+    later[first[first < len(starts)]] = False
+    gaps = starts[later] - 1
+    data = data.copy()
+    data[gaps] = 0x20
+    kept[gaps] = True
+    place = np.concatenate([[0], np.cumsum(kept)])
+    return data[kept], place[starts], place[ends], first
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each value."""
     x = (x ^ (x >> np.uint64(30))) * _MIX_1
@@ -96,17 +110,19 @@ def map_texts(
     added: str,
     keep: Sequence[str] | None = None,
     text: str = "text",
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """``docs`` with the columns ``added`` (DDL) that ``compute`` makes for each slice of rows, without a shuffle.
 
-    ``keep`` names the input columns to return (default: all).  An input column
-    whose name is also in ``added`` gives way to the new one.
+    ``keep`` names the input columns to return (default: all); ``compute`` sees
+    these, ``text`` and those in ``also``.  An input column whose name is also in
+    ``added`` gives way to the new one.
     """
     fields = T.StructType.fromDDL(added)
     taken = {f.name.lower() for f in fields}
-    kept = [f for f in docs.schema if f.name.lower() not in taken and (keep is None or f.name in keep)]
+    kept = [f for f in docs.schema if f.name.lower() not in taken and (keep is None or f.name in keep) and f.name not in also]
     names = [f.name for f in kept]
-    source = docs.select(*dict.fromkeys([*names, text]))
+    source = docs.select(*dict.fromkeys([*names, text, *also]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
