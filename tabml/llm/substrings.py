@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabml.llm import texts
-from tabml.session import ensure_checkpoint_dir
+from tabml.session import run_dir
 from tabml.sources.tables import read_table
 
 #: Counters in each of the sketch's two rows, as a power of two.  The merged
@@ -144,7 +144,7 @@ def repeats(docs: DataFrame, length: int) -> DataFrame:
             new[1:] = (np.diff(key[by]) != 0) | (np.diff(check[by].astype(np.int64)) != 0)
             head = by[np.flatnonzero(new)[np.cumsum(new) - 1]]
             later = ~new & ((order[by] != order[head]) | (start[by] != start[head]))
-            sent = by[new]
+            sent = np.sort(by[new])  # in the order of the texts, rows compress well
             # Repeats that follow each other make one row.
             told = np.sort(by[later])
             split = np.ones(len(told), bool)
@@ -157,7 +157,7 @@ def repeats(docs: DataFrame, length: int) -> DataFrame:
                     ids.take(row),
                     batch.column("content").take(row),
                     pa.array(np.concatenate([start[sent], start[a]]), pa.int32()),
-                    pa.array(np.concatenate([start[sent], start[b]]) + length, pa.int32()),
+                    pa.concat_arrays([pa.nulls(len(sent), pa.int32()), pa.array(start[b] + length, pa.int32())]),
                     pa.concat_arrays([pa.array(key[sent].view(np.int64)), pa.nulls(len(a), pa.int64())]),
                     pa.concat_arrays([pa.array(check[sent].view(np.int32)), pa.nulls(len(a), pa.int32())]),
                 ],
@@ -165,13 +165,15 @@ def repeats(docs: DataFrame, length: int) -> DataFrame:
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = docs.select("doc_id", "content", "text").mapInArrow(
-        collect, f"doc_id {kind}, content long, start int, stop int, key long, check int"
-    ).checkpoint()
+    schema = f"doc_id {kind}, content long, start int, stop int, key long, check int"
+    path = run_dir(docs.sparkSession, "repeated-windows")
+    docs.select("doc_id", "content", "text").mapInArrow(collect, schema).write.parquet(path)
+    found = docs.sparkSession.read.schema(schema).parquet(path)
     same = Window.partitionBy("key", "check").orderBy("doc_id", "start").rowsBetween(Window.unboundedPreceding, 0)
-    sent = found.where("key is not null").withColumn("earliest", F.first(F.struct("doc_id", "start")).over(same))
+    sent = found.where("key is not null").drop("stop").withColumn("earliest", F.first(F.struct("doc_id", "start")).over(same))
     later = sent.where(~F.struct("doc_id", "start").eqNullSafe(F.col("earliest")))
-    return found.where("key is null").union(later.drop("earliest")).select("doc_id", "content", "start", "stop")
+    later = later.select("doc_id", "content", "start", (F.col("start") + length).alias("stop"))
+    return found.where("key is null").select("doc_id", "content", "start", "stop").union(later)
 
 
 def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
@@ -184,7 +186,6 @@ def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
     Shorter texts keep all words; null and empty texts give an empty one.
     Input columns named like a new one are replaced.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.withColumn("_content", F.xxhash64("text"))
     covered = repeats(docs.select("doc_id", F.col("_content").alias("content"), "text"), length)
     span = F.shiftleft(F.col("start").cast("long"), 32).bitwiseOR(F.col("stop").cast("long"))
