@@ -72,30 +72,20 @@ def cells(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (hashes & mask).astype(np.uint32), (hashes >> np.uint64(64 - WIDTH_BITS)).astype(np.uint32)
 
 
-def repeated_sketch(docs: DataFrame, length: int) -> np.ndarray:
-    """Bits of the counters that reach two in the merged sketch, one row of bytes for each of its rows."""
+def sketched(held: list[np.ndarray], repeated: bool = False) -> Iterator[pa.RecordBatch]:
+    """Sparse sketch of the hashes of one partition, by block of counters; ``repeated`` counts each twice."""
+    for row, counters in enumerate(cells(np.concatenate(held))):
+        counters, n = np.unique(counters, return_counts=True)
+        cuts = np.searchsorted(counters >> BLOCK_BITS, np.arange((1 << WIDTH_BITS - BLOCK_BITS) + 1))
+        block = np.flatnonzero(np.diff(cuts))
+        low = counters & ((1 << BLOCK_BITS) - 1) | ((n > 1) | repeated).astype(np.uint32) << 31
+        data = [low[cuts[b] : cuts[b + 1]].tobytes() for b in block]
+        at = pa.array(block + (row << WIDTH_BITS - BLOCK_BITS), pa.int32())
+        yield pa.RecordBatch.from_arrays([at, pa.array(data, pa.binary())], ["block", "counters"])
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
 
-        def packed() -> Iterator[pa.RecordBatch]:
-            for row, counters in enumerate(cells(np.concatenate(held))):
-                counters, n = np.unique(counters, return_counts=True)
-                cuts = np.searchsorted(counters >> BLOCK_BITS, np.arange((1 << WIDTH_BITS - BLOCK_BITS) + 1))
-                block = np.flatnonzero(np.diff(cuts))
-                low = counters & ((1 << BLOCK_BITS) - 1) | (n > 1).astype(np.uint32) << 31
-                data = [low[cuts[b] : cuts[b + 1]].tobytes() for b in block]
-                at = pa.array(block + (row << WIDTH_BITS - BLOCK_BITS), pa.int32())
-                yield pa.RecordBatch.from_arrays([at, pa.array(data, pa.binary())], ["block", "counters"])
-
-        for batch in texts.slices(batches, "text"):
-            _, place, hashes, _ = windows(batch.column("text"), length)
-            held.append(hashes[np.diff(place, prepend=-1) != 0])
-            if sum(map(len, held)) > 4_000_000:
-                yield from packed()
-                held.clear()
-        if held:
-            yield from packed()
+def merged(parts: DataFrame) -> np.ndarray:
+    """Bits of the counters that reach two in the sum of the sketches ``parts``, one line of bytes for each row."""
 
     def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, twice = np.zeros(1 << BLOCK_BITS, bool), np.zeros(1 << BLOCK_BITS, bool)
@@ -108,13 +98,44 @@ def repeated_sketch(docs: DataFrame, length: int) -> np.ndarray:
         bits = np.packbits(twice, bitorder="little").tobytes()
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([bits])], ["block", "bits"])
 
-    parts = docs.select("text").mapInArrow(sketch, "block int, counters binary")
     out = np.zeros((2 << WIDTH_BITS - BLOCK_BITS, 1 << BLOCK_BITS - 3), np.uint8)
     for r in parts.groupBy("block").applyInArrow(merge, "block int, bits binary").toLocalIterator():
         out[r.block] = np.frombuffer(r.bits, np.uint8)
     return out.reshape(2, -1)
 
 
+def estimated(sketch: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the merged sketch estimates each hash to be repeated; it never misses one that is."""
+    likely = np.ones(len(hashes), bool)
+    for bits, counter in zip(sketch, cells(hashes)):
+        likely &= (bits[counter >> 3] >> (counter & 7).astype(np.uint8) & 1).astype(bool)
+    return likely
+
+
+def repeated_sketch(docs: DataFrame, length: int) -> np.ndarray:
+    """Merged sketch of the representatives of all windows."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for batch in texts.slices(batches, "text"):
+            _, place, hashes, _ = windows(batch.column("text"), length)
+            held.append(hashes[np.diff(place, prepend=-1) != 0])
+            if sum(map(len, held)) > 4_000_000:
+                yield from sketched(held)
+                held.clear()
+        if held:
+            yield from sketched(held)
+
+    return merged(docs.select("text").mapInArrow(count, "block int, counters binary"))
+
+
+def after_earliest(rows: DataFrame, by: list[str]) -> DataFrame:
+    """``rows`` (doc_id, start and others) without those of the earliest doc_id and start among equal ``by``."""
+    same = Window.partitionBy(*by).orderBy("doc_id", "start").rowsBetween(Window.unboundedPreceding, 0)
+    found = rows.withColumn("_earliest", F.first(F.struct("doc_id", "start")).over(same))
+    return found.where(~F.struct("doc_id", "start").eqNullSafe(F.col("_earliest"))).drop("_earliest")
+
+
 def repeats(docs: DataFrame, length: int) -> DataFrame:
     """Rows (doc_id, content, start, stop): words covered by windows of ``docs`` (doc_id, content, text) that start earlier."""
     shared = docs.sparkSession.sparkContext.broadcast(repeated_sketch(docs, length))
@@ -125,10 +146,7 @@ def repeats(docs: DataFrame, length: int) -> DataFrame:
             at, _, hashes, words = windows(batch.column("text"), length)
             if not len(at):
                 continue
-            likely = np.ones(len(at), bool)
-            for bits, counter in zip(sketch, cells(hashes)):
-                likely &= (bits[counter >> 3] >> (counter & 7).astype(np.uint8) & 1).astype(bool)
-            at = at[likely]
+            at = at[estimated(sketch, hashes)]
             if not len(at):
                 continue
             data, offsets = texts.flat(batch.column("text"))
@@ -169,9 +187,7 @@ def repeats(docs: DataFrame, length: int) -> DataFrame:
     path = run_dir(docs.sparkSession, "repeated-windows")
     docs.select("doc_id", "content", "text").mapInArrow(collect, schema).write.parquet(path)
     found = docs.sparkSession.read.schema(schema).parquet(path)
-    same = Window.partitionBy("key", "check").orderBy("doc_id", "start").rowsBetween(Window.unboundedPreceding, 0)
-    sent = found.where("key is not null").drop("stop").withColumn("earliest", F.first(F.struct("doc_id", "start")).over(same))
-    later = sent.where(~F.struct("doc_id", "start").eqNullSafe(F.col("earliest")))
+    later = after_earliest(found.where("key is not null"), ["key", "check"])
     later = later.select("doc_id", "content", "start", (F.col("start") + length).alias("stop"))
     return found.where("key is null").select("doc_id", "content", "start", "stop").union(later)
 

@@ -86,18 +86,28 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of ``codes[start:end]`` for each span, alike wherever the same codes lie."""
-    n = len(codes) + 1
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of an odd number, and of its inverse modulo 2**64."""
     if len(_powers.get("up", ())) < n:
         room = max(n, SLICE_BYTES + 1)
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
             steps = np.full(room, base, dtype=np.uint64)
             steps[0] = 1
             _powers[name] = np.cumprod(steps)
-    sums = np.zeros(n, dtype=np.uint64)
-    np.cumsum(codes * _powers["up"][: n - 1], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * _powers["down"][starts] + (ends - starts).astype(np.uint64))
+    return _powers["up"][:n], _powers["down"][:n]
+
+
+def span_sums(codes: np.ndarray) -> np.ndarray:
+    """Running sums of which ``(sums[end] - sums[start]) * down[start]`` is alike wherever the same codes lie."""
+    sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+    np.cumsum(codes * powers(len(codes))[0], out=sums[1:])
+    return sums
+
+
+def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of ``codes[start:end]`` for each span, alike wherever the same codes lie."""
+    sums, down = span_sums(codes), powers(len(codes) + 1)[1]
+    return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
