@@ -16,7 +16,7 @@ from tabml.llm.tokens import encoder, tokenizer_file
 from tabml.sources.tables import read_table
 
 #: Pieces packed together; the padding of a group grows only with the root of its size.
-GROUP_PIECES = 16_384
+GROUP_PIECES = 8_192
 PIECES = "array<struct<start:long,length:long,ids:binary>>"
 
 
@@ -93,11 +93,13 @@ def pack(pieces: DataFrame, groups: int, by: Sequence[str], capacity: int = 1024
 
         def packed() -> Iterator[pa.RecordBatch]:
             nonlocal used, held
-            table = pa.Table.from_batches(held).select(names).combine_chunks()
-            bins, offsets = first_fit_decreasing(table.column("length").to_numpy(), capacity)
-            table = table.append_column("sequence_id", pa.array(used + bins)).append_column("offset", pa.array(offsets))
-            used, held = used + int(bins.max()) + 1, []
-            yield from table.to_batches()
+            bins, offsets = first_fit_decreasing(np.concatenate([b.column("length").to_numpy() for b in held]), capacity)
+            at, parts, first, held = 0, held, used, []
+            used += int(bins.max()) + 1
+            for part in parts:
+                places = [pa.array(x[at : at + part.num_rows]) for x in (first + bins, offsets)]
+                at += part.num_rows
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names), *places], [*names, "sequence_id", "offset"])
 
         for batch in batches:
             held.append(batch)
