@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.llm import texts
-from tabml.llm.substrings import after_earliest, estimated, merged, sketched
-from tabml.session import run_dir
+from tabml.llm.substrings import estimated, later_ones, merged, sketched, spread_told
 from tabml.sources.tables import read_table
 
 _PLACE = np.uint64(0xA0761D6478BD642F)
@@ -111,15 +110,14 @@ def repeated_lines(docs: DataFrame, least: int) -> DataFrame:
             sent = np.sort(by[new])
             row = np.concatenate([line[sent], told])
             take = pa.array(doc[row])
-            keys = pa.concat_arrays([pa.array(key[sent].view(np.int64)), pa.nulls(len(told), pa.int64())])
-            columns = [ids.take(take), batch.column("content").take(take), pa.array(number[row], pa.int32()), keys]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "content", "start", "key"])
-
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, content long, start int, key long"
-    path = run_dir(docs.sparkSession, "line-variants")
-    docs.select("doc_id", "content", "text").mapInArrow(collect, schema).write.parquet(path)
-    found = docs.sparkSession.read.schema(schema).parquet(path)
-    return found.where("key is null").union(after_earliest(found.where("key is not null"), ["key"])).drop("key")
+            keys = np.concatenate([key[sent], whole[told]]).view(np.int64)
+            columns = [ids.take(take), batch.column("content").take(take), pa.array(number[row], pa.int32())]
+            columns += [pa.array(np.arange(len(row)) >= len(sent)), pa.array(keys)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "content", "start", "told", "key"])
+
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, content long, start int, told boolean, key long"
+    found = docs.select("doc_id", "content", "text").mapInArrow(collect, schema)
+    return later_ones(spread_told(found), ["key"]).select("doc_id", "content", "start")
 
 
 def remove_repeated_lines(docs: DataFrame, least: int = 5, keep: Sequence[str] | None = None) -> DataFrame:

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabml.llm import texts
-from tabml.session import run_dir
 from tabml.sources.tables import read_table
 
 #: Counters in each of the sketch's two rows, as a power of two.  The merged
@@ -129,11 +128,16 @@ def repeated_sketch(docs: DataFrame, length: int) -> np.ndarray:
     return merged(docs.select("text").mapInArrow(count, "block int, counters binary"))
 
 
-def after_earliest(rows: DataFrame, by: list[str]) -> DataFrame:
-    """``rows`` (doc_id, start and others) without those of the earliest doc_id and start among equal ``by``."""
-    same = Window.partitionBy(*by).orderBy("doc_id", "start").rowsBetween(Window.unboundedPreceding, 0)
+def later_ones(rows: DataFrame, by: list[str]) -> DataFrame:
+    """``rows`` (doc_id, start, told and others) but the earliest doc_id and start among equal ``by``; those ``told`` all stay."""
+    same = Window.partitionBy(*by, "told").orderBy("doc_id", "start").rowsBetween(Window.unboundedPreceding, 0)
     found = rows.withColumn("_earliest", F.first(F.struct("doc_id", "start")).over(same))
-    return found.where(~F.struct("doc_id", "start").eqNullSafe(F.col("_earliest"))).drop("_earliest")
+    return found.where(F.col("told") | ~F.struct("doc_id", "start").eqNullSafe(F.col("_earliest"))).drop("_earliest")
+
+
+def spread_told(rows: DataFrame) -> DataFrame:
+    """``rows`` with a key of their own for those ``told``, which need no partner."""
+    return rows.withColumn("key", F.when(F.col("told"), F.xxhash64("doc_id", "content", "start")).otherwise(F.col("key")))
 
 
 def repeats(docs: DataFrame, length: int) -> DataFrame:
@@ -143,10 +147,11 @@ def repeats(docs: DataFrame, length: int) -> DataFrame:
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = shared.value
         for batch in texts.slices(batches, "text"):
-            at, _, hashes, words = windows(batch.column("text"), length)
+            at, place, hashes, words = windows(batch.column("text"), length)
             if not len(at):
                 continue
-            at = at[estimated(sketch, hashes)]
+            likely = estimated(sketch, hashes)
+            at, place, hashes = at[likely], place[likely], hashes[likely]
             if not len(at):
                 continue
             data, offsets = texts.flat(batch.column("text"))
@@ -155,41 +160,45 @@ def repeats(docs: DataFrame, length: int) -> DataFrame:
             start = at - first[doc]
             ids = batch.column("doc_id")
             order = pc.rank(ids, null_placement="at_start", tiebreaker="dense").to_numpy().astype(np.int64)[doc]
-            key, check = runs(words, length)[at], (runs(words[::-1], length)[::-1])[at + length - 1].astype(np.uint32)
+            whole = runs(words, length)[at]
             # Of equal windows in this slice only the earliest goes on; the others are repeats already.
-            by = np.lexsort((start, order, check, key))
+            by = np.lexsort((start, order, whole))
             new = np.ones(len(by), bool)
-            new[1:] = (np.diff(key[by]) != 0) | (np.diff(check[by].astype(np.int64)) != 0)
+            new[1:] = np.diff(whole[by]) != 0
             head = by[np.flatnonzero(new)[np.cumsum(new) - 1]]
             later = ~new & ((order[by] != order[head]) | (start[by] != start[head]))
-            sent = np.sort(by[new])  # in the order of the texts, rows compress well
-            # Repeats that follow each other make one row.
-            told = np.sort(by[later])
-            split = np.ones(len(told), bool)
-            split[1:] = (np.diff(at[told]) != 1) | (np.diff(doc[told]) != 0)
-            a = told[split]
-            b = told[np.append(np.flatnonzero(split)[1:] - 1, len(told) - 1)] if len(told) else told
-            row = pa.array(np.concatenate([doc[sent], doc[a]]))
+            # Windows that follow each other make one row: those sent on if they share their representative.
+            sent, told = np.sort(by[new]), np.sort(by[later])
+            a = np.flatnonzero((np.diff(at[sent], prepend=-2) != 1) | (np.diff(place[sent], prepend=-1) != 0))
+            split = (np.diff(at[told], prepend=-2) != 1) | (np.diff(doc[told], prepend=-1) != 0)
+            c = np.flatnonzero(split)
+            last = told[np.append(c[1:], len(told)) - 1] if len(told) else told
+            lead, c = sent[a], told[c]
+            row = np.concatenate([lead, c])
+            take = pa.array(doc[row])
+            bounds = np.concatenate([a, np.arange(len(c) + 1) + len(sent)]).astype(np.int32)
+            checks = np.concatenate([whole[sent].astype(np.uint32), np.zeros(len(c), np.uint32)]).view(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
-                    ids.take(row),
-                    batch.column("content").take(row),
-                    pa.array(np.concatenate([start[sent], start[a]]), pa.int32()),
-                    pa.concat_arrays([pa.nulls(len(sent), pa.int32()), pa.array(start[b] + length, pa.int32())]),
-                    pa.concat_arrays([pa.array(key[sent].view(np.int64)), pa.nulls(len(a), pa.int64())]),
-                    pa.concat_arrays([pa.array(check[sent].view(np.int32)), pa.nulls(len(a), pa.int32())]),
+                    ids.take(take),
+                    batch.column("content").take(take),
+                    pa.array(start[row], pa.int32()),
+                    pa.array(np.concatenate([start[lead], start[last]]) + length, pa.int32()),
+                    pa.array(np.arange(len(row)) >= len(lead)),
+                    pa.array(hashes[row].view(np.int64)),
+                    pa.array(place[row] - at[row], pa.int32()),
+                    pa.ListArray.from_arrays(pa.array(bounds), pa.array(checks)),
                 ],
-                ["doc_id", "content", "start", "stop", "key", "check"],
+                ["doc_id", "content", "start", "stop", "told", "key", "shift", "checks"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, content long, start int, stop int, key long, check int"
-    path = run_dir(docs.sparkSession, "repeated-windows")
-    docs.select("doc_id", "content", "text").mapInArrow(collect, schema).write.parquet(path)
-    found = docs.sparkSession.read.schema(schema).parquet(path)
-    later = after_earliest(found.where("key is not null"), ["key", "check"])
-    later = later.select("doc_id", "content", "start", (F.col("start") + length).alias("stop"))
-    return found.where("key is null").select("doc_id", "content", "start", "stop").union(later)
+    schema = f"doc_id {kind}, content long, start int, stop int, told boolean, key long, shift int, checks array<int>"
+    found = spread_told(docs.select("doc_id", "content", "text").mapInArrow(collect, schema)).repartition("key")
+    # Equal windows have equal representatives at the same place in them, and the same hash of all words.
+    single = found.select("*", F.posexplode("checks").alias("i", "check")).drop("checks")
+    single = single.withColumns({c: F.expr(f"{c} {'-' if c == 'shift' else '+'} i") for c in ("start", "stop", "shift")})
+    return later_ones(single, ["key", "shift", "check"]).select("doc_id", "content", "start", "stop")
 
 
 def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
