@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _RANDOM = np.random.default_rng(20240229)
 _BYTE_CODES = _RANDOM.integers(0, 2**64, 256, dtype=np.uint64)
@@ -138,5 +138,6 @@ def map_texts(
         for batch in slices(batches, text):
             made = compute(batch)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), *made], names=[*names, *fields.names])
+        pa.default_memory_pool().release_unused()  # the process stays for later tasks
 
     return source.mapInArrow(run, T.StructType([*kept, *fields.fields]))

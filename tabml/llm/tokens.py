@@ -23,7 +23,7 @@ from tabml.sources.tables import read_table
 
 SPACE, LETTER, NUMBER, OTHER = range(4)
 #: Distinct pieces a task remembers; beyond it, it starts afresh.
-KNOWN_PIECES = 600_000
+KNOWN_PIECES = 300_000
 #: White space by the Unicode property.
 WHITE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
