@@ -37,5 +37,7 @@ def json_features(payload, n: int = 5) -> Column:
     raw = F.from_json(p, "map<string,string>")
     feats = F.from_json(raw.getItem("features"), "array<string>")
     numeric = F.forall(feats, lambda x: x.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"))
-    ok = raw.isNotNull() & feats.isNotNull() & (F.size(feats) == n) & numeric
+    # An array of bare numbers: neither quoted numbers, nor an array given as text, nor text after the object.
+    bare = p.rlike(r'"features"\s*:\s*\[[^"\]]*\]') & F.trim(p).endswith("}")
+    ok = bare & raw.isNotNull() & feats.isNotNull() & (F.size(feats) == n) & numeric
     return F.when(ok, F.transform(feats, lambda x: x.cast("double")))

@@ -69,21 +69,28 @@ def null_profile(df: DataFrame, limit_percent: float = 20.0) -> DataFrame:
     ).select("_rows", "x.column_name", "x.nulls")
     per_col = per_col.select(
         "column_name", "nulls",
-        (F.lit(100.0) * F.col("nulls") / F.col("_rows")).alias("percent"),
+        F.try_divide(F.lit(100.0) * F.col("nulls"), F.col("_rows")).alias("percent"),
         (F.col("_rows") - F.col("nulls")).alias("valid"),
-        (F.lit(100.0) * F.col("nulls") / F.col("_rows") > limit_percent).alias("issue"))
+        (F.lit(100.0) * F.col("nulls") > F.lit(limit_percent) * F.col("_rows")).alias("issue"))
     ncols = len(cols)
     total = stats.select(
         F.lit("*").alias("column_name"),
         sum((F.col(c) for c in cols), F.lit(0)).cast("long").alias("nulls"),
-        (F.lit(100.0) * sum((F.col(c) for c in cols), F.lit(0)) / (F.col("_rows") * ncols)).alias("percent"),
+        F.try_divide(F.lit(100.0) * sum((F.col(c) for c in cols), F.lit(0)), F.col("_rows") * ncols).alias("percent"),
         (F.col("_rows") * ncols - sum((F.col(c) for c in cols), F.lit(0))).cast("long").alias("valid"),
         F.lit(False).alias("issue"))
     return per_col.unionByName(total)
 
 
+def nan_as_null(df: DataFrame) -> DataFrame:
+    """``df`` with NULL for NaN in its floating-point columns."""
+    return df.select(*(nan_to_null(c).alias(c) if kind in ("double", "float") else c for c, kind in df.dtypes))
+
+
 def duplicate_profile(df: DataFrame, key_cols: Sequence[str], key_name: str) -> DataFrame:
-    """Surplus copies (group size minus one, summed) by whole row and by a key."""
+    """Surplus copies (group size minus one, summed) by whole row and by a key; NaN counts as NULL."""
+    df = nan_as_null(df)
+
     def surplus(cols, name):
         return (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
                 .agg(F.sum(F.col("n") - 1).alias("surplus"), F.sum("n").alias("rows"))
@@ -140,7 +147,7 @@ def check_rules(df: DataFrame, key: str, key_length: int, spread_col: str, max_s
     """Completeness, uniqueness, text length and spread rules; NULL observed fails."""
     k = F.col(key)
     obs = df.agg(
-        (F.count(k) / F.count(F.lit(1))).alias("completeness"),
+        F.try_divide(F.count(k).cast("double"), F.count(F.lit(1))).alias("completeness"),
         F.try_divide(F.count_distinct(k).cast("double"), F.count(k)).alias("uniqueness"),
         F.try_divide(F.count_if(F.length(k) == key_length).cast("double"), F.count(k)).alias("length"),
         F.stddev_samp(nan_to_null(spread_col)).alias("std"))
@@ -190,7 +197,7 @@ def quality_report(df: DataFrame, rules: RuleSet) -> DataFrame:
             metric("category_issues", F.count_distinct("column_name")).alias("m")),
         iqr_outliers(df, [c for c in rules.outlier_columns if c in df.columns]).agg(
             metric("outlier_issues", F.count_if("issue")).alias("m")),
-        df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).agg(
+        nan_as_null(df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).agg(
             metric("duplicate_rows", F.coalesce(F.sum(F.col("n") - 1), F.lit(0))).alias("m")),
     ]
     long_parts = parts[0]

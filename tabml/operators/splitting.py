@@ -57,9 +57,9 @@ def largest_remainder(class_sizes: dict, totals: dict) -> dict:
     quota, rem = {}, []
     for c in classes:
         for s in splits:
-            exact = totals[s] * class_sizes[c] / n if n else 0
-            quota[(c, s)] = math.floor(exact)
-            rem.append((exact - math.floor(exact), c, s))
+            # Whole numbers, so equal remainders tie exactly.
+            quota[(c, s)], left = divmod(totals[s] * class_sizes[c], n) if n else (0, 0)
+            rem.append((left, c, s))
     row_left = {c: class_sizes[c] - sum(quota[(c, s)] for s in splits) for c in classes}
     col_left = {s: totals[s] - sum(quota[(c, s)] for c in classes) for s in splits}
     order = {c: i for i, c in enumerate(classes)}

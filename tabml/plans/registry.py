@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from tabml.operators import gates
 from tabml.sources.tables import read_table
 
-# Metric patterns of the training logs: name, label text before the number.
+# Metric patterns of the training logs.
 LOG_METRICS = [
-    ("train_loss", "Train Loss: "),
-    ("val_loss", "Val Loss: "),
-    ("val_accuracy", "Val Acc: "),
-    ("train_rmse", "train-rmse:"),
-    ("validation_rmse", "validation-rmse:"),
+    ("train_loss", r"Train Loss: ([0-9.]+)"),
+    ("val_loss", r"Val Loss: ([0-9.eE+-]+)"),
+    ("val_accuracy", r"Val Acc: ([0-9.eE+-]+)"),
+    ("train_rmse", r"train-rmse:([0-9.eE+-]+)"),
+    ("validation_rmse", r"validation-rmse:([0-9.eE+-]+)"),
 ]
-NUMBER_CHARS = "[0-9.eE+-]+"
 HYPERPARAMETERS = ["max_depth", "eta", "num_round", "subsample", "colsample_bytree", "min_child_weight"]
 MINIMISED = ["validation:rmse"]
 RMSE_GATE = 50000.0
@@ -83,18 +82,13 @@ def extract_log_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     logs = read_table(spark, base_dir, "training_log").select("run_id", "seq", "line").distinct()
     cells = F.array(*[
         F.struct(F.lit(name).alias("metric"),
-                 F.regexp_extract(F.col("line"), _pattern(label), 1).alias("raw")) for name, label in LOG_METRICS])
+                 F.regexp_extract(F.col("line"), pattern, 1).alias("raw")) for name, pattern in LOG_METRICS])
     out = logs.select("run_id", "seq", F.explode(cells).alias("m")).select("run_id", "seq", "m.metric", "m.raw")
     value = F.when(F.col("raw").rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"),
                    F.col("raw").cast("double"))
     return out.select("run_id", "seq", "metric", value.alias("value")).where(F.col("value").isNotNull())
 
 
-def _pattern(label: str) -> str:
-    escaped = "".join("\\" + ch if ch in ".+*?()[]{}|^$\\" else ch for ch in label)
-    return escaped + "(" + NUMBER_CHARS + ")"
-
-
 def metrics_report_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per run and metric name: the six hyperparameters and the objective."""
     r = runs(spark, base_dir)

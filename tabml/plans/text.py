@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tabml.session import run_dir
 from tabml.sources.tables import read_table
 
-# Personal-data patterns: name, regular expression, replacement token.
+# Personal-data patterns: name, regular expression, replacement token.  Each is
+# applied to what the ones before it left, so a card or address is no phone number.
 PII_PATTERNS = [
     ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}", "[EMAIL]"),
-    ("phone", r"\+?\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}", "[PHONE]"),
-    ("ip_address", r"\b\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}\b", "[IP]"),
     ("credit_card", r"\b(?:\d{4}[ -]?){3}\d{4}\b", "[CARD]"),
+    ("ip_address", r"\b\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}\b", "[IP]"),
+    ("phone", r"\+?\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}", "[PHONE]"),
     ("person_name", r"\b(?:Mr|Mrs|Ms|Dr)\.? [A-Z][a-z]+(?: [A-Z][a-z]+)?", "[NAME]"),
 ]
 
@@ -44,6 +45,6 @@ def mask_pii(spark: SparkSession, base_dir: str) -> DataFrame:
     masked = F.col("text")
     counts = []
     for name, pattern, token in PII_PATTERNS:
-        counts.append(F.coalesce(F.regexp_count(F.col("text"), F.lit(pattern)), F.lit(0)).alias(f"{name}_count"))
+        counts.append(F.coalesce(F.regexp_count(masked, F.lit(pattern)), F.lit(0)).alias(f"{name}_count"))
         masked = F.regexp_replace(masked, pattern, token)
     return docs.select("doc_id", *counts, masked.alias("masked_text"))
