@@ -1,20 +1,20 @@
 """Exact quantiles by linear interpolation at position q * (n - 1), without one big task.
 
 A whole column's quantile is an order statistic.  ``percentile_approx`` with
-accuracy A finds, per key, values whose ranks are within n / A of each wanted
-rank; one distributed count then gives the number of values below the lower
-bracket, and only the values inside the brackets (about 4 n / A per wanted
-rank, bounded by the accuracy, not by the table) reach the driver, where the
-exact order statistics are read off.  If a bracket misses (it cannot with the
-sketch's guarantee, but the check is cheap) the job falls back to ``percentile``
-over distinct values weighted by their counts.  ``approx=True`` returns the
-sketch's values directly.
+accuracy A finds, per key, a narrow bracket of values around each wanted rank.
+One distributed pass then counts the values between the brackets and lists
+those inside (about 4 n / A per wanted rank), from which the exact order
+statistics are read off.  If a bracket misses its rank, the brackets are
+widened and the pass is repeated.  ``approx=True`` returns the sketch's values
+directly.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,92 +22,95 @@ from pyspark.sql import functions as F
 ACCURACY = 1_000_000
 
 
-def _counted_percentile(vals: DataFrame, key: str, value: str, probs: Sequence[float]) -> DataFrame:
-    counted = vals.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    return counted.groupBy(key).agg(F.percentile(F.col(value), list(probs), F.col("_c")).alias("_q"))
-
-
 def _explode(agg: DataFrame, key: str, probs: Sequence[float]) -> DataFrame:
     qs = F.array(*[F.lit(float(q)) for q in probs])
     return agg.select(key, F.explode(F.arrays_zip(qs.alias("q"), F.col("_q").alias("quantile"))).alias("z")) \
         .select(key, F.col("z.q").alias("q"), F.col("z.quantile").alias("quantile"))
 
 
+def value_brackets(vals: DataFrame, key: str, value: str, sizes: dict, wanted: dict, accuracy: int,
+                   widen: int = 1) -> dict:
+    """Per key, disjoint ranges of values in rising order that should hold the wanted ranks."""
+    def shares(k, rank: int) -> tuple[float, float]:
+        margin = widen * (2 * math.ceil(sizes[k] / accuracy) + 1)
+        return (rank - margin) / sizes[k], (rank + margin + 1) / sizes[k]
+
+    inner = sorted({p for k in wanted for r in wanted[k] for p in shares(k, r) if 0 < p < 1})
+    sketch = {}
+    if inner:
+        approx = vals.groupBy(key).agg(F.percentile_approx(F.col(value), inner, accuracy).alias("b"))
+        sketch = {row[key]: dict(zip(inner, row["b"])) for row in approx.collect()}
+    brackets = {}
+    for k in wanted:
+        ranges = brackets[k] = []
+        for r in wanted[k]:
+            below, above = shares(k, r)
+            lo = sketch[k][below] if below > 0 else -math.inf
+            hi = sketch[k][above] if above < 1 else math.inf
+            if ranges and lo <= ranges[-1][1]:
+                ranges[-1] = (ranges[-1][0], max(hi, ranges[-1][1]))
+            else:
+                ranges.append((lo, hi))
+    return brackets
+
+
+def bracket_counts(vals: DataFrame, key: str, value: str, brackets: dict) -> DataFrame:
+    """``key, passed, inside, n``: counts of each value inside a bracket, and of all values in each gap.
+
+    ``passed`` is the number of brackets that end below the values; ``inside``
+    is NULL for a gap.
+    """
+    v, passed, inside = F.col(value), F.lit(None), F.lit(None)
+    for k, ranges in brackets.items():
+        here = F.col(key).eqNullSafe(F.lit(k))
+        passed = F.when(here, sum(((v > hi).cast("int") for _, hi in ranges), F.lit(0))).otherwise(passed)
+        inside = F.when(here & reduce(or_, (v.between(lo, hi) for lo, hi in ranges)), v).otherwise(inside)
+    return vals.groupBy(key, passed.alias("passed"), inside.alias("inside")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def order_statistics(counts: Iterable[tuple], ranks: Sequence[int]) -> dict | None:
+    """The value of each of the rising 0-based ``ranks``, or None when one lies in a gap."""
+    found, seen, open_ = {}, 0, list(ranks)
+    for _, inside, n in sorted(counts, key=lambda c: (c[0], c[1] is not None, c[1] or 0.0)):
+        seen += n
+        while open_ and open_[0] < seen:
+            if inside is None:
+                return None
+            found[open_.pop(0)] = inside
+    return found
+
+
 def exact_quantiles(long_df: DataFrame, key: str, value: str, probs: Sequence[float],
                     approx: bool = False, accuracy: int = ACCURACY) -> DataFrame:
     """Quantiles of ``value`` per ``key`` (a low-cardinality column such as a column name).
 
-    Input is long: one row per (key, value); NULL values are ignored.  Output:
-    ``key, q, quantile``.
+    Input is long: one row per (key, value); NULL and NaN values are ignored.
+    Output: ``key, q, quantile``.
     """
     spark = long_df.sparkSession
-    vals = long_df.where(F.col(value).isNotNull()).select(key, F.col(value).cast("double").alias(value))
+    vals = long_df.select(key, F.col(value).cast("double").alias(value))
+    vals = vals.where(F.col(value).isNotNull() & ~F.isnan(value))
     if approx:
         return _explode(vals.groupBy(key).agg(F.percentile_approx(F.col(value), list(probs), accuracy)
                                               .alias("_q")), key, probs)
     sizes = {r[key]: r["n"] for r in vals.groupBy(key).agg(F.count(F.lit(1)).alias("n")).collect()}
-    # Wanted 0-based ranks per key, and probabilities that bracket each with the sketch's error.
     wanted = {k: sorted({r for q in probs for r in (math.floor(q * (n - 1)), math.ceil(q * (n - 1)))})
               for k, n in sizes.items()}
-    margins = {k: 2 * math.ceil(n / accuracy) + 1 for k, n in sizes.items()}
-    bracket_probs = sorted({min(1.0, max(0.0, (r + d) / n)) for k, n in sizes.items() for r in wanted[k]
-                            for d in (-margins[k], margins[k] + 1)})
-    if not sizes:
-        return spark.createDataFrame([], f"{key} string, q double, quantile double")
-    sketch = {r[key]: r["b"] for r in vals.groupBy(key).agg(
-        F.percentile_approx(F.col(value), bracket_probs, accuracy).alias("b")).collect()}
-    brackets = {}
-    for k, n in sizes.items():
-        pos = {p: v for p, v in zip(bracket_probs, sketch[k])}
-        for r in wanted[k]:
-            lo = pos[min(1.0, max(0.0, (r - margins[k]) / n))]
-            hi = pos[min(1.0, max(0.0, (r + margins[k] + 1) / n))]
-            brackets[(k, r)] = (min(lo, hi), max(lo, hi))
-    ranges = {}
-    for (k, _), (lo, hi) in brackets.items():
-        a, b = ranges.get(k, (lo, hi))
-        ranges[k] = (min(a, lo), max(b, hi))
-    # One pass: per key, the values inside the brackets with their counts, and
-    # the count of values below the brackets as a row whose value is -inf.
-    keys = list(ranges)
-    in_range, tag = F.lit(False), None
-    for k, (lo, hi) in ranges.items():
-        is_k = F.col(key) == F.lit(k)
-        in_range = in_range | (is_k & (F.col(value) <= hi))
-        slot = F.when(F.col(value) < lo, F.lit(float("-inf"))).otherwise(F.col(value))
-        tag = F.when(is_k, slot) if tag is None else tag.when(is_k, slot)
-    slice_rows = (vals.where(in_range).groupBy(key, tag.alias("_v")).agg(F.count(F.lit(1)).alias("c"))
-                  .collect())
-    below = {k: 0 for k in keys}
-    per_key = {}
-    for row in slice_rows:
-        if row["_v"] == float("-inf"):
-            below[row[key]] = row["c"]
-        else:
-            per_key.setdefault(row[key], []).append((row["_v"], row["c"]))
-    found = {}
-    for k in keys:
-        items = sorted(per_key.get(k, []))
-        start = below[k]
-        for r in wanted[k]:
-            if r < start:
-                return _explode(_counted_percentile(vals, key, value, probs), key, probs)
-            seen, hit = start, None
-            for v, c in items:
-                if r < seen + c:
-                    hit = v
-                    break
-                seen += c
-            if hit is None:
-                return _explode(_counted_percentile(vals, key, value, probs), key, probs)
-            found[(k, r)] = hit
+    found, widen = {}, 1
+    while missing := {k: ranks for k, ranks in wanted.items() if found.get(k) is None}:
+        brackets = value_brackets(vals, key, value, sizes, missing, accuracy, widen)
+        counts = {k: [] for k in missing}
+        known = reduce(or_, (F.col(key).eqNullSafe(F.lit(k)) for k in missing))
+        for row in bracket_counts(vals.where(known), key, value, brackets).collect():
+            counts[row[key]].append((row["passed"], row["inside"], row["n"]))
+        found |= {k: order_statistics(counts[k], ranks) for k, ranks in missing.items()}
+        widen *= 16
     out = []
     for k, n in sizes.items():
         for q in probs:
             p = q * (n - 1)
-            lo, hi = math.floor(p), math.ceil(p)
-            v_lo, v_hi = found[(k, lo)], found[(k, hi)]
-            out.append((k, float(q), v_lo + (p - lo) * (v_hi - v_lo)))
+            v_lo, v_hi = found[k][math.floor(p)], found[k][math.ceil(p)]
+            out.append((k, float(q), v_lo + (p - math.floor(p)) * (v_hi - v_lo)))
     key_type = long_df.schema[key].dataType.simpleString()
     return spark.createDataFrame(out, f"{key} {key_type}, q double, quantile double")
 
