@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabml.functions.columns import col_, div_or_zero, nan_to_null, safe_div
+from tabml.operators.joins import broadcast_if_small
+from tabml.operators.profiling import long_values
+from tabml.session import ensure_checkpoint_dir
 
 # Tenure bands of the churn preparation: right-closed (lo, hi] months.
 TENURE_EDGES = [0, 12, 24, 48, 72, float("inf")]
@@ -120,27 +123,27 @@ def label_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     values only.
     """
     from pyspark.sql import Window
-    from tabml.operators.profiling import long_values
     levels = long_values(df, columns, value="level").where(F.col("level").isNotNull()).distinct()
     w = Window.partitionBy("column_name").orderBy("level")
     return levels.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
 
 
-def one_hot_long(df: DataFrame, id_col: str, levels: dict, drop_first: bool = True) -> DataFrame:
+def one_hot_long(df: DataFrame, id_col: str, columns: Sequence[str], drop_first: bool = True) -> DataFrame:
     """Long one-hot rows ``(id, feature, value)``: feature = column + '_' + level.
 
-    NULL gives 0 for every level; the first level of each column is dropped.
+    NULL gives 0 for every level; the first level of each column (code-point
+    order) is dropped.  The levels stay a table, so a column may have any number.
     """
-    cells = []
-    for c, lv in levels.items():
-        kept = lv[1:] if drop_first else lv
-        for level in kept:
-            cells.append(F.struct(F.lit(f"{c}_{level}").alias("feature"),
-                                  F.coalesce((F.col(c) == F.lit(level)).cast("int"), F.lit(0)).alias("value")))
-    if not cells:
-        return df.select(F.col(id_col), F.lit(None).cast("string").alias("feature"),
-                         F.lit(None).cast("int").alias("value")).where(F.lit(False))
-    return df.select(id_col, F.explode(F.array(*cells)).alias("x")).select(id_col, "x.feature", "x.value")
+    ensure_checkpoint_dir(df.sparkSession)
+    levels = long_values(df, columns, value="level").where(F.col("level").isNotNull()).distinct().checkpoint()
+    if drop_first:
+        first = levels.groupBy("column_name").agg(F.min("level").alias("level"))
+        levels = levels.join(first, ["column_name", "level"], "left_anti")
+    own = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("_own"))
+                              for c in columns])).alias("x")
+    cells = df.select(id_col, own).select(id_col, "x.column_name", "x._own").join(broadcast_if_small(levels), "column_name")
+    return cells.select(id_col, F.concat_ws("_", "column_name", "level").alias("feature"),
+                        F.coalesce((F.col("_own") == F.col("level")).cast("int"), F.lit(0)).alias("value"))
 
 
 def one_hot_wide(df: DataFrame, levels: dict, drop_first: bool = True) -> DataFrame:

@@ -228,9 +228,7 @@ def encode_label(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def encode_one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
-    cust = customers(spark, base_dir)
-    levels = features.fit_levels(cust, ONE_HOT_COLUMNS)
-    return features.one_hot_long(cust, KEY, levels)
+    return features.one_hot_long(customers(spark, base_dir), KEY, ONE_HOT_COLUMNS)
 
 
 # -- splits and resampling ----------------------------------------------------------
