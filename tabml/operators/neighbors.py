@@ -21,11 +21,11 @@ from tabml.session import ensure_checkpoint_dir
 
 
 def knn(queries: DataFrame, points: DataFrame, query_id: str, point_id: str, dims: Sequence[str], k: int,
-        cell: float | None = None, exclude_self: bool = False, max_rounds: int = 40) -> DataFrame:
+        cell: float | None = None, exclude_self: bool = False) -> DataFrame:
     """The k nearest points of each query: ``query_id, point_id, distance, rank``.
 
-    Ties in distance go to the smaller point id.  Rows with a NULL coordinate
-    take no part.  With ``exclude_self`` a point never neighbours the query
+    Ties in distance go to the smaller point id.  Rows with a NULL, NaN or
+    infinite coordinate take no part.  With ``exclude_self`` a point never neighbours the query
     with the same id.
     """
     ensure_checkpoint_dir(queries.sparkSession)
@@ -34,6 +34,8 @@ def knn(queries: DataFrame, points: DataFrame, query_id: str, point_id: str, dim
         .dropna()
     p_all = points.select(F.col(point_id).alias("_pid"), *[F.col(d).cast("double").alias(f"_p_{d}") for d in dims]) \
         .dropna()
+    q_all = q_all.where(" and ".join(f"abs(`_q_{d}`) < double('infinity')" for d in dims))
+    p_all = p_all.where(" and ".join(f"abs(`_p_{d}`) < double('infinity')" for d in dims))
     span_row = p_all.agg(F.count(F.lit(1)).alias("_n"),
                          *[F.max(F.col(f"_p_{d}")) - F.min(F.col(f"_p_{d}")) for d in dims]).first()
     n_points = span_row[0]
@@ -46,8 +48,8 @@ def knn(queries: DataFrame, points: DataFrame, query_id: str, point_id: str, dim
     # First cell size: about k points expected in a cell of standardised data
     # spread over roughly four units per dimension.
     h = cell or max(4.0 * (max(k, 1) / max(n_points, 1)) ** (1.0 / len(dims)), 1e-6)
-    for _ in range(max_rounds):
-        last_round = h > span
+    while True:
+        last_round = h >= span
         shifted = F.array(*[F.struct(*[(F.floor(F.col(f"_q_{d}") / h) + o).cast("long").alias(f"_c{i}")
                                        for i, (d, o) in enumerate(zip(dims, off))]) for off in offsets])
         q = pending.select("*", F.explode(shifted).alias("_cell")).select(
@@ -64,6 +66,8 @@ def knn(queries: DataFrame, points: DataFrame, query_id: str, point_id: str, dim
         if last_round:
             found.append(ranked)
             break
+        # Written once: both the test below and the result read the candidates.
+        ranked = ranked.checkpoint()
         ok = (ranked.groupBy("_qid").agg(F.count(F.lit(1)).alias("_n"), F.max("_dist").alias("_dk"))
               .where((F.col("_n") == k) & (F.col("_dk") <= h)).select("_qid"))
         # The queries left over are written to the shared checkpoint folder: the
