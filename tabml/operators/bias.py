@@ -10,6 +10,8 @@ mean of both KL directions), as some reports print them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,27 +61,33 @@ def label_bias_metrics(counts: DataFrame) -> DataFrame:
 
 
 def conditional_disparity(df: DataFrame, is_d: Column, positive: Column, subgroup: str) -> DataFrame:
-    """DD per subgroup and the CDDL summary row (subgroup NULL, dd = CDDL).
-
-    DD_g = d's share of the subgroup's negatives - d's share of its positives
-    (a share over no rows is 0); CDDL = sum of n_g * DD_g / n.
-    """
+    """DD per subgroup and the CDDL summary row (subgroup NULL, dd = CDDL)."""
     g = df.groupBy(F.col(subgroup).alias("subgroup")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(~positive).alias("neg"), F.count_if(positive).alias("pos"),
         F.count_if(~positive & is_d).alias("neg_d"), F.count_if(positive & is_d).alias("pos_d"))
+    return subgroup_disparity(g).drop("is_total")
+
+
+def subgroup_disparity(counts: DataFrame) -> DataFrame:
+    """``is_total, subgroup, rows, dd`` from rows, neg, pos, neg_d and pos_d of each subgroup.
+
+    DD_g = d's share of the subgroup's negatives - d's share of its positives
+    (a share over no rows is 0); the total is the sum of n_g * DD_g / n.
+    """
     dd = (F.coalesce(F.try_divide(F.col("neg_d").cast("double"), F.col("neg")), F.lit(0.0))
           - F.coalesce(F.try_divide(F.col("pos_d").cast("double"), F.col("pos")), F.lit(0.0)))
-    per = g.select("subgroup", "rows", dd.alias("dd"))
-    total = per.agg(F.lit(None).cast("string").alias("subgroup"), F.sum("rows").alias("rows"),
+    per = counts.select(F.lit(False).alias("is_total"), "subgroup", "rows", dd.alias("dd"))
+    total = per.agg(F.lit(True).alias("is_total"), F.lit(None).cast("string").alias("subgroup"),
+                    F.sum("rows").alias("rows"),
                     F.try_divide(F.sum(F.col("rows") * F.col("dd")), F.sum("rows").cast("double")).alias("dd"))
     return per.unionByName(total)
 
 
-def prediction_rates(counts: DataFrame) -> DataFrame:
+def prediction_rates(counts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """From n_a, n_d, pos_a, pos_d of predicted labels: q_a, q_d, DPPL and disparate impact."""
     q_a = F.try_divide(F.col("pos_a").cast("double"), F.col("n_a"))
     q_d = F.try_divide(F.col("pos_d").cast("double"), F.col("n_d"))
-    return counts.select("n_a", "n_d", q_a.alias("q_a"), q_d.alias("q_d"),
+    return counts.select(*keep, "n_a", "n_d", q_a.alias("q_a"), q_d.alias("q_d"),
                          (q_a - q_d).alias("dppl"),
                          F.when(q_a != 0, q_d / q_a).alias("disparate_impact"))

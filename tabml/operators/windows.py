@@ -88,7 +88,14 @@ ALARMS = [
     Alarm("high_memory", 2, False),
     Alarm("zero_traffic", 3, True),
 ]
+# Alarms of a blue/green rollout and of step scaling, per endpoint and variant.
+VARIANT_ALARMS = [
+    Alarm("variant_latency", 2, False),
+    Alarm("high_load", 2, False),
+]
 LATENCY_P99_MS = 1000.0
+VARIANT_P99_MS = 500.0
+CALLS_PER_INSTANCE_MINUTE = 100
 ERRORS_5XX = 50
 CPU_MEAN = 80.0
 MEMORY_MEAN = 85.0
@@ -118,33 +125,40 @@ def alarm_breaches(requests: DataFrame, samples: DataFrame, start: str, end: str
 
 
 def breach_flags(full: DataFrame) -> DataFrame:
-    """Long ``(alarm, endpoint, period_start, breach)`` from per-period inputs on the grid.
+    """Long ``(alarm, endpoint, period_start, value, breach)`` from per-period inputs on the grid.
 
     Input columns: calls, p99, e5xx, cpu, mem (NULL where the period had no data).
+    A period with nothing to measure has value NULL and doesn't breach, except
+    that no data at all means zero calls.
     """
+    measured = [("high_latency", F.col("p99"), LATENCY_P99_MS), ("high_errors", F.col("e5xx"), ERRORS_5XX),
+                ("high_cpu", F.col("cpu"), CPU_MEAN), ("high_memory", F.col("mem"), MEMORY_MEAN)]
     calls = F.coalesce(F.col("calls"), F.lit(0))
-    flags = F.array(
-        F.struct(F.lit("high_latency").alias("alarm"), F.coalesce(F.col("p99") > LATENCY_P99_MS, F.lit(False)).alias("breach")),
-        F.struct(F.lit("high_errors").alias("alarm"), F.coalesce(F.col("e5xx") > ERRORS_5XX, F.lit(False)).alias("breach")),
-        F.struct(F.lit("high_cpu").alias("alarm"), F.coalesce(F.col("cpu") > CPU_MEAN, F.lit(False)).alias("breach")),
-        F.struct(F.lit("high_memory").alias("alarm"), F.coalesce(F.col("mem") > MEMORY_MEAN, F.lit(False)).alias("breach")),
-        F.struct(F.lit("zero_traffic").alias("alarm"), (calls < 1).alias("breach")))
-    return full.select("endpoint", "period_start", F.explode(flags).alias("f")).select(
-        "f.alarm", "endpoint", "period_start", "f.breach")
+    flags = [flag(name, value, value > limit) for name, value, limit in measured]
+    return full.select("endpoint", "period_start",
+                       F.explode(F.array(*flags, flag("zero_traffic", calls, calls < 1))).alias("f")).select(
+        "f.alarm", "endpoint", "period_start", "f.value", "f.breach")
+
 
+def flag(alarm: str, value: Column, breach: Column) -> Column:
+    """One alarm's value and breach in a period; an unknown comparison is no breach."""
+    return F.struct(F.lit(alarm).alias("alarm"), value.cast("double").alias("value"),
+                    F.coalesce(breach, F.lit(False)).alias("breach"))
 
-def alarm_states(breaches: DataFrame) -> DataFrame:
-    """ALARM or OK per alarm, endpoint and period: ALARM when the last N periods all breach.
 
-    The window is partitioned by (alarm, endpoint) over the period grid, whose
+def alarm_states(breaches: DataFrame, alarms: Sequence[Alarm] = tuple(ALARMS),
+                 keys: Sequence[str] = ("endpoint",)) -> DataFrame:
+    """ALARM or OK per alarm, key and period: ALARM when the last N periods all breach.
+
+    The window is partitioned by alarm and key over the period grid, whose
     size is set by the time range, not by the traffic.
     """
     n_expr = None
-    for a in ALARMS:
+    for a in alarms:
         cond = F.col("alarm") == a.name
         n_expr = F.when(cond, F.lit(a.periods)) if n_expr is None else n_expr.when(cond, F.lit(a.periods))
-    w = Window.partitionBy("alarm", "endpoint").orderBy("period_start")
-    max_n = max(a.periods for a in ALARMS)
+    w = Window.partitionBy("alarm", *keys).orderBy("period_start")
+    max_n = max(a.periods for a in alarms)
     # Breach flags of the previous periods, newest first; periods before the grid don't breach.
     prev = [F.coalesce(F.lag("breach", i).over(w), F.lit(False)) for i in range(1, max_n)]
     all_breach = F.col("breach")
@@ -159,3 +173,24 @@ def state_changes(states: DataFrame, first_previous: str = "OK") -> DataFrame:
     prev = F.coalesce(F.lag("state").over(w), F.lit(first_previous))
     return (states.withColumn("_prev", prev).where(F.col("state") != F.col("_prev"))
             .select("alarm", "endpoint", "period_start", "state"))
+
+
+def variant_breaches(requests: DataFrame, start: str, end: str) -> DataFrame:
+    """Breach flag of the variant alarms per endpoint, variant and period of their grids (long form).
+
+    Latency is judged over 300 seconds, load (calls per serving instance) over 60.
+    """
+    keys = ["endpoint", "variant"]
+    # One row per endpoint and variant.
+    served = requests.groupBy(*keys).agg(F.count_distinct("instance_id").alias("instances"))
+
+    def on_grid(seconds: int, measure: Column) -> DataFrame:
+        found = requests.groupBy(*keys, window_start("ts", seconds).alias("period_start")).agg(measure.alias("m"))
+        return period_grid(served, start, end, seconds).join(found, [*keys, "period_start"], "left")
+
+    load = F.coalesce(F.col("m") / F.col("instances"), F.lit(0.0))
+    latency = on_grid(300, F.percentile(F.col("model_latency_ms"), 0.99)).withColumn(
+        "f", flag("variant_latency", F.col("m"), F.col("m") > VARIANT_P99_MS))
+    calls = on_grid(60, F.count(F.lit(1))).withColumn("f", flag("high_load", load, load > CALLS_PER_INSTANCE_MINUTE))
+    columns = ["f.alarm", *keys, "period_start", "f.value", "f.breach"]
+    return latency.select(*columns).unionByName(calls.select(*columns))

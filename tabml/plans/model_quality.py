@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabml.functions.columns import is_female, parse_decimal, utc_day
 from tabml.functions.payloads import is_one_line
 from tabml.operators import bias, evaluation
+from tabml.operators.quantiles import exact_quantiles
 from tabml.plans import churn, traffic
 
 CUTOFFS = [0.3, 0.5, 0.7]
+# What a variant must reach before it is promoted.
+PROMOTION_P99_MS, PROMOTION_F1, PROMOTION_DPL = 100.0, 0.85, 0.1
 
 
 def _predicted(threshold: float = traffic.THRESHOLD):
@@ -59,13 +64,7 @@ def log_loss(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    req = (traffic.requests(spark, base_dir, ["endpoint", "status_code", "response"])
-           .where((F.col("endpoint") == traffic.HOUSE_ENDPOINT) & (F.col("status_code") == 200)
-                  & F.col("response").isNotNull() & is_one_line("response"))
-           .select("request_id", parse_decimal("response").alias("prediction"))
-           .where(F.col("prediction").isNotNull()))
-    labelled = req.join(traffic.final_labels(spark, base_dir).select("request_id", "actual"), "request_id")
-    return evaluation.regression_errors(labelled)
+    return evaluation.regression_errors(traffic.house_predictions(spark, base_dir))
 
 
 def attach_ground_truth(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,18 +101,73 @@ def _caller_facets(spark: SparkSession, base_dir: str, by_day: bool) -> DataFram
         scored = scored.withColumn("day", utc_day("ts"))
     per_caller = scored.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
                                            F.count_if(_predicted()).alias("pos"))
-    genders = churn.customers(spark, base_dir).select(F.col("customerID").alias("customer_id"), "gender")
-    return per_caller.join(genders, "customer_id", "left").withColumn("is_d", is_female("gender"))
+    return _with_gender(spark, base_dir, per_caller)
+
+
+def _with_gender(spark: SparkSession, base_dir: str, per_caller: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``is_d`` (female) and the columns ``keep`` of each caller's newest extract; callers without one stay."""
+    people = churn.customers(spark, base_dir).select(F.col("customerID").alias("customer_id"), "gender", *keep)
+    return per_caller.join(people, "customer_id", "left").withColumn("is_d", is_female("gender"))
+
+
+def _facet_rates(facets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    counts = facets.groupBy(*by).agg(*[
+        F.coalesce(F.sum(F.when(side, F.col(c))), F.lit(0)).alias(f"{c}_{name}")
+        for c in ("n", "pos") for name, side in (("a", ~F.col("is_d")), ("d", F.col("is_d")))])
+    return bias.prediction_rates(counts, by)
 
 
 def bias_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
-    facets = _caller_facets(spark, base_dir, by_day=False)
-    counts = facets.agg(
-        F.coalesce(F.sum(F.when(~F.col("is_d"), F.col("n"))), F.lit(0)).alias("n_a"),
-        F.coalesce(F.sum(F.when(F.col("is_d"), F.col("n"))), F.lit(0)).alias("n_d"),
-        F.coalesce(F.sum(F.when(~F.col("is_d"), F.col("pos"))), F.lit(0)).alias("pos_a"),
-        F.coalesce(F.sum(F.when(F.col("is_d"), F.col("pos"))), F.lit(0)).alias("pos_d"))
-    return bias.prediction_rates(counts)
+    return _facet_rates(_caller_facets(spark, base_dir, by_day=False))
+
+
+def bias_cddpl(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Disparity of predicted churn for female customers in each contract subgroup, and over all."""
+    callers = traffic.scored_churn(spark, base_dir).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(_predicted()).alias("pos"))
+    facets = _with_gender(spark, base_dir, callers, ["Contract"]).withColumn("neg", F.col("n") - F.col("pos"))
+    counts = facets.groupBy(F.col("Contract").alias("subgroup")).agg(
+        F.sum("n").alias("rows"), F.sum("neg").alias("neg"), F.sum("pos").alias("pos"),
+        *[F.sum(F.when(F.col("is_d"), F.col(c)).otherwise(0)).alias(f"{c}_d") for c in ("neg", "pos")])
+    return bias.subgroup_disparity(counts)
+
+
+def promotion_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each served variant against the promotion criteria; ``promote`` when it meets all of them.
+
+    Current traffic is judged: latency everywhere, F1 and fairness of the churn
+    variants, and the price variant's error against its own in the baseline period.
+    """
+    served = ["endpoint", "variant"]
+    now = ~traffic.baseline_flag()
+    req = traffic.requests(spark, base_dir, [*served, "ts", "model_latency_ms"]).where(now)
+    key = F.to_json(F.struct(*served)).alias("served")
+    p99 = exact_quantiles(req.select(key, "model_latency_ms"), "served", "model_latency_ms", [0.99])
+    # One row per endpoint and variant from here on.
+    current = req.select(*served, key).distinct().join(p99.select("served", "quantile"), "served", "left")
+
+    scored = traffic.scored_churn(spark, base_dir, keep=["variant"]).where(now)
+    f1 = evaluation.rates(evaluation.confusion_counts(scored, "y", _predicted(), by=served), keep=served)
+    callers = scored.groupBy(*served, "customer_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(_predicted()).alias("pos"))
+    fairness = _facet_rates(_with_gender(spark, base_dir, callers), served)
+    houses = traffic.house_predictions(spark, base_dir, keep=["endpoint", "variant", "ts"])
+    errors = houses.withColumn("e", F.pow(F.col("prediction") - F.col("actual"), 2)).groupBy(*served).agg(
+        F.sqrt(F.avg(F.when(now, F.col("e")))).alias("rmse"), F.sqrt(F.avg(F.when(~now, F.col("e")))).alias("rmse_before"))
+    found = (current.join(f1.select(*served, "f1"), served, "left")
+             .join(fairness.select(*served, F.abs("dppl").alias("dpl")), served, "left").join(errors, served, "left"))
+
+    churns, prices = F.col("endpoint").isin(*traffic.CHURN_ENDPOINTS), F.col("endpoint") == traffic.HOUSE_ENDPOINT
+    criteria = [("p99_latency", F.lit(True), F.col("quantile"), F.lit(PROMOTION_P99_MS)),
+                ("f1", churns, F.col("f1"), F.lit(PROMOTION_F1)), ("dpl", churns, F.col("dpl"), F.lit(PROMOTION_DPL)),
+                ("rmse", prices, F.col("rmse"), F.col("rmse_before"))]
+    cells = F.array(*[F.struct(F.lit(name).alias("criterion"), applies.alias("applies"), value.alias("value"),
+                               limit.alias("limit_value")) for name, applies, value, limit in criteria])
+    rows = found.select(*served, F.explode(cells).alias("c")).where("c.applies").select(*served, "c.*").drop("applies")
+    value, limit = F.col("value"), F.col("limit_value")
+    passed = F.coalesce(F.when(F.col("criterion") == "f1", value > limit).otherwise(value < limit), F.lit(False))
+    return rows.withColumn("passed", passed).withColumn(
+        "promote", F.bool_and("passed").over(Window.partitionBy(*served)))
 
 
 def drift_bias(spark: SparkSession, base_dir: str) -> DataFrame:

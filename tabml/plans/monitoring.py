@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabml.functions.columns import hash_unit, window_start
-from tabml.operators import sequence, windows
+from tabml.operators import scaling, sequence, windows
 from tabml.operators.joins import broadcast_if_small
 from tabml.operators.quantiles import exact_quantiles
 from tabml.plans import traffic
@@ -86,6 +86,19 @@ def evaluate_alarms(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("alarm", "endpoint", "period_start"))
 
 
+def alarm_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Value and state of every endpoint alarm in every period, for charts of alarm bands."""
+    return alarm_state_table(spark, base_dir).select("alarm", "endpoint", "period_start", "value", "state")
+
+
+def variant_alarms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latency and load alarms per model variant, as a rollout and step scaling watch them."""
+    req = traffic.requests(spark, base_dir, ["endpoint", "variant", "instance_id", "ts", "model_latency_ms"])
+    breaches = windows.variant_breaches(req, GRID_START, GRID_END)
+    states = windows.alarm_states(breaches, windows.VARIANT_ALARMS, ["endpoint", "variant"])
+    return states.select("alarm", "endpoint", "variant", "period_start", "value", "state")
+
+
 def alarm_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch form of the alarm stream: one row per state change."""
     return windows.state_changes(alarm_state_table(spark, base_dir))
@@ -224,3 +237,9 @@ def route_variants(spark: SparkSession, base_dir: str, weights: dict | None = No
         expr = F.when(u < cum, name) if expr is None else expr.when(u < cum, name)
     last = F.lit(names[-1])
     return req.select("request_id", (expr.otherwise(last) if expr is not None else last).alias("variant"))
+
+
+def scaling_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Changes of instance count that the scaling policies would have made for the captured traffic."""
+    req = traffic.requests(spark, base_dir, ["endpoint", "variant", "ts"])
+    return scaling.replay(req, ["endpoint", "variant"], GRID_START, GRID_END, CALLS_PER_INSTANCE)

@@ -7,10 +7,12 @@ the latest ``label_ts`` holds.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.functions.columns import utc_day
+from tabml.functions.columns import parse_decimal
 from tabml.functions.payloads import CHURN_FIELDS, csv_numbers, is_one_line, response_score
 from tabml.sources.tables import read_table
 
@@ -40,16 +42,16 @@ def final_labels(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("request_id", "l.actual", "l.label_ts"))
 
 
-def scored_churn(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Labelled churn predictions: ``request_id, endpoint, ts, customer_id, score, y``.
+def scored_churn(spark: SparkSession, base_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Labelled churn predictions: ``request_id, endpoint, ts, customer_id, score, y`` and the request's ``keep``.
 
     Status 200 with a one-line response; score from the response; y the final
     0/1 label.  Unlabelled requests are left out.
     """
-    req = (requests(spark, base_dir, ["endpoint", "status_code", "response", "ts", "customer_id"])
+    req = (requests(spark, base_dir, ["endpoint", "status_code", "response", "ts", "customer_id", *keep])
            .where(F.col("endpoint").isin(*CHURN_ENDPOINTS) & (F.col("status_code") == 200)
                   & F.col("response").isNotNull() & is_one_line("response"))
-           .select("request_id", "endpoint", "ts", "customer_id",
+           .select("request_id", "endpoint", "ts", "customer_id", *keep,
                    response_score("endpoint", "response").alias("score"))
            .where(F.col("score").isNotNull()))
     labels = final_labels(spark, base_dir).where(F.col("actual").isin(0.0, 1.0))
@@ -74,5 +76,11 @@ def baseline_flag() -> F.Column:
     return F.col("ts") < F.to_timestamp(F.lit(BASELINE_END))
 
 
-def with_day(df: DataFrame) -> DataFrame:
-    return df.withColumn("day", utc_day("ts"))
+def house_predictions(spark: SparkSession, base_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Labelled one-line price predictions: ``request_id, prediction, actual`` and the request's ``keep``."""
+    req = (requests(spark, base_dir, ["endpoint", "status_code", "response", *keep])
+           .where((F.col("endpoint") == HOUSE_ENDPOINT) & (F.col("status_code") == 200)
+                  & F.col("response").isNotNull() & is_one_line("response"))
+           .select("request_id", *keep, parse_decimal("response").alias("prediction"))
+           .where(F.col("prediction").isNotNull()))
+    return req.join(final_labels(spark, base_dir).select("request_id", "actual"), "request_id")

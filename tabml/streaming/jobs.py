@@ -12,11 +12,14 @@ key, so state stays bounded by the watermark while results stay exact.
 from __future__ import annotations
 
 import logging
+import time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabml.operators import windows
 from tabml.operators.joins import broadcast_if_small
 from tabml.plans import drift as drift_plan
 from tabml.plans import housing as housing_plan
@@ -142,13 +145,13 @@ def incremental_etl(spark: SparkSession, source: str, schema: StructType, out_di
     raw = _source(spark, source, schema, max_files, fmt)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        import time
         run_epoch = int(time.time())
-        kept = housing_plan.transform_sales(batch, run_epoch)
+        read_obs, kept_obs = Observation(), Observation()
+        observed = batch.observe(read_obs, F.count(F.lit(1)).alias("n"))
+        kept = housing_plan.transform_sales(observed, run_epoch).observe(kept_obs, F.count(F.lit(1)).alias("n"))
         # A replayed batch overwrites its own folder, so no row is written twice.
         kept.write.mode("overwrite").partitionBy(*housing_plan.PARTITION_KEYS).parquet(f"{out_dir}/batch={batch_id}")
-        n_read = batch.count()
-        n_kept = kept.count()
+        n_read, n_kept = read_obs.get["n"], kept_obs.get["n"]
         spark.createDataFrame([(batch_id, n_read, n_kept, n_read - n_kept, run_epoch)],
                               "batch_id long, rows_read long, rows_kept long, rows_dropped long, "
                               "processed_timestamp long").write.mode("overwrite").parquet(f"{counts_dir}/batch={batch_id}")
@@ -187,31 +190,42 @@ def stream_alarm_inputs(spark: SparkSession, requests_source: str, requests_sche
          f"{checkpoint}/samples")
 
 
-def emit_alarm_transitions(spark: SparkSession, inputs: str, transitions: str, start: str, horizon: str) -> int:
-    """Append the alarm state changes of periods up to ``horizon`` not emitted before.
+def _emitted(spark: SparkSession, path: str) -> DataFrame:
+    """Finished emissions: ``run, endpoint, until``; none before the first one."""
+    schema = "run int, endpoint string, until timestamp"
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
 
-    States are computed over the period grid from ``start``, so silent periods
-    count (zero traffic).  Periods already in the transitions table are never
-    written again, so a rerun after a restart repeats nothing.  Returns the
-    number of rows appended.
+def emit_alarm_transitions(spark: SparkSession, inputs: str, transitions: str, start: str, horizon: str) -> int:
+    """Write the alarm state changes of periods up to ``horizon`` not emitted before.
+
+    States are computed over the period grid, so silent periods count (zero
+    traffic).  Each endpoint goes on where its last finished emission ended,
+    plus the few periods its states look back; a new endpoint begins at
+    ``start``.  An emission has a folder of its own and counts as finished once
+    its end is noted beside the inputs, so one that failed is written over and
+    none is repeated.  Returns the number of rows written.
     """
-    from tabml.operators import windows
-    from pathlib import Path
     req = newest_per_key(spark.read.parquet(f"{inputs}/requests").drop("batch"), ["endpoint", "period_start"])
     met = newest_per_key(spark.read.parquet(f"{inputs}/samples").drop("batch"), ["endpoint", "period_start"])
+    done = _emitted(spark, f"{inputs}/emitted")
+    run = (done.agg(F.max("run")).first()[0] or 0) + 1
+    first, end = F.to_timestamp(F.lit(start)), F.to_timestamp(F.lit(horizon))
+    step, back = (F.make_dt_interval(secs=F.lit(n * ALARM_PERIOD)) for n in (1, max(a.periods for a in windows.ALARMS)))
     endpoints = req.select("endpoint").union(met.select("endpoint")).distinct()
-    grid = windows.period_grid(endpoints, start, horizon, ALARM_PERIOD)
-    full = (grid.join(req, ["endpoint", "period_start"], "left").join(met, ["endpoint", "period_start"], "left"))
-    breaches = windows.breach_flags(full)
-    changes = windows.state_changes(windows.alarm_states(breaches))
-    done_path = Path(transitions.replace("file:", ""))
-    if done_path.exists() and any(done_path.glob("**/*.parquet")):
-        last = spark.read.parquet(transitions).agg(F.max("period_start").alias("m")).first()["m"]
-        if last is not None:
-            changes = changes.where(F.col("period_start") > F.lit(last))
-    new = changes.cache()
-    n = new.count()
-    if n:
-        new.write.mode("append").parquet(transitions)
-    new.unpersist()
-    return n
+    # One row per endpoint.
+    open_ = (endpoints.join(done.groupBy("endpoint").agg(F.max("until").alias("since")), "endpoint", "left")
+             .select("endpoint", F.coalesce("since", first).alias("since")).where(F.col("since") < end))
+    grid = open_.select("endpoint", F.explode(F.sequence(F.greatest(F.col("since") - back, first), end - step, step))
+                        .alias("period_start"))
+    full = grid.join(req, ["endpoint", "period_start"], "left").join(met, ["endpoint", "period_start"], "left")
+    changes = windows.state_changes(windows.alarm_states(windows.breach_flags(full)))
+    new = changes.join(open_, "endpoint").where(F.col("period_start") >= F.col("since")).drop("since")
+    new.write.mode("overwrite").parquet(f"{transitions}/run={run}")
+    open_.select(F.lit(run).alias("run"), "endpoint", end.alias("until")).write.mode("append").parquet(f"{inputs}/emitted")
+    return spark.read.parquet(f"{transitions}/run={run}").count()
