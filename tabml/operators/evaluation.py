@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tabml.operators.joins import broadcast_if_small
 from tabml.session import ensure_checkpoint_dir
-from tabml.operators.ranking import running_sums, unit_bucket
+from tabml.operators.ranking import running_sums, spread
 
 
 def confusion_counts(df: DataFrame, label: str = "y", predicted: Column | None = None,
@@ -71,21 +71,14 @@ def _materialized(groups: DataFrame) -> DataFrame:
     return groups.checkpoint(eager=True)
 
 
-def _unit_score_bucket(score: str) -> Column:
-    # Scores of a probability model lie in [0, 1]; others are clamped into the
-    # end buckets, which keeps the order and only makes those buckets larger.
-    s = F.least(F.greatest(F.col(score), F.lit(0.0)), F.lit(1.0))
-    return unit_bucket(s, 1024)
-
-
 def roc_points(df: DataFrame, score: str = "score", label: str = "y", by: Sequence[str] = ()) -> DataFrame:
     """FPR and TPR at each distinct score (positive when score >= t), plus the (0, 0) start.
 
     Collinear points are kept.  The start row has threshold NULL.
     """
     groups = _materialized(score_groups(df, score, label, by))
-    desc = running_sums(groups.withColumn("_neg_score", -F.col(score)), [F.col("_neg_score")],
-                        1023 - _unit_score_bucket(score), ["pos", "neg"], partition_cols=by)
+    spread_groups, bucket = spread(groups.withColumn("_neg_score", -F.col(score)), "_neg_score", by)
+    desc = running_sums(spread_groups, [F.col("_neg_score")], bucket, ["pos", "neg"], partition_cols=by)
     totals = groups.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     if by:
         # One totals row per group (endpoints, models): broadcast after a size check.
@@ -105,7 +98,8 @@ def roc_points(df: DataFrame, score: str = "score", label: str = "y", by: Sequen
 def roc_auc(df: DataFrame, score: str = "score", label: str = "y", by: Sequence[str] = ()) -> DataFrame:
     """Exact AUC: (pairs a positive scores higher + half the ties) / (P * N); NULL with one class."""
     groups = _materialized(score_groups(df, score, label, by))
-    asc = running_sums(groups, [F.col(score)], _unit_score_bucket(score), ["neg"], partition_cols=by)
+    spread_groups, bucket = spread(groups, score, by)
+    asc = running_sums(spread_groups, [F.col(score)], bucket, ["neg"], partition_cols=by)
     wins = asc.select(*by, (F.col("pos") * (F.col("neg_cum") - F.col("neg") + F.col("neg") / 2.0)).alias("w"),
                       "pos", "neg")
     return wins.groupBy(*by).agg(

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,11 +62,11 @@ def log1p_missing_zero(c) -> Column:
     return F.when(v > -1, F.log1p(v))
 
 
-def churn_derived_features(df: DataFrame) -> DataFrame:
-    """Tenure band, charges per month, log total charges and the new-customer flag."""
+def churn_derived_features(df: DataFrame, keep: Sequence[str] = ("customerID",)) -> DataFrame:
+    """Tenure band, charges per month, log total charges and the new-customer flag, beside the columns ``keep``."""
     total = nan_to_null("TotalCharges")
     return df.select(
-        "customerID",
+        *keep,
         bin_right_closed("tenure", TENURE_EDGES, TENURE_LABELS).alias("tenure_band"),
         div_or_zero(total, F.col("tenure")).alias("charges_per_month"),
         log1p_missing_zero("TotalCharges").alias("log_total_charges"),
@@ -96,26 +98,29 @@ def encode_yes_no(c, yes: str = "Yes", no: str = "No") -> Column:
     return F.when(c == yes, F.lit(1)).when(c == no, F.lit(0))
 
 
-def fit_levels(df: DataFrame, columns: Sequence[str], max_levels: int = 1000) -> dict:
-    """Sorted distinct non-NULL values per column (code-point order), capped per column.
-
-    A column with more levels than ``max_levels`` is rejected: one-hot and label
-    encodings of an id-like column are never what a model needs.
-    """
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v"))
-                                for c in columns])).alias("p")
-    distinct = (df.select(pairs).select("p.k", "p.v").where(F.col("v").isNotNull()).distinct())
-    sizes = {r["k"]: r["n"] for r in distinct.groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()}
-    too_many = [c for c, n in sizes.items() if n > max_levels]
-    if too_many:
-        raise ValueError(f"columns with more than {max_levels} levels: {too_many}")
+def fit_levels(df: DataFrame, columns: Sequence[str]) -> dict:
+    """Sorted distinct non-NULL values per column (code-point order), for encodings with a column per level."""
+    distinct = long_values(df, columns, value="level").where(F.col("level").isNotNull()).distinct()
     levels = {c: [] for c in columns}
     for r in distinct.collect():
-        levels[r["k"]].append(r["v"])
+        levels[r["column_name"]].append(r["level"])
     # Code-point order, as Spark compares strings (UTF-8 bytes).
     return {c: sorted(v, key=lambda s: s.encode("utf-8")) for c, v in levels.items()}
 
 
+def level_vectors(fitted_on: DataFrame, df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """``df`` with a sparse one-hot vector per column, and the names of the vectors.
+
+    Columns may have any number of levels; NULL and levels not seen in
+    ``fitted_on`` give zeros.
+    """
+    indexes, vectors = [f"{c}_index" for c in columns], [f"{c}_levels" for c in columns]
+    stages = [StringIndexer(inputCols=list(columns), outputCols=indexes, handleInvalid="keep",
+                            stringOrderType="alphabetAsc"),
+              OneHotEncoder(inputCols=indexes, outputCols=vectors)]
+    return Pipeline(stages=stages).fit(fitted_on).transform(df).drop(*indexes), vectors
+
+
 def label_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, each distinct non-NULL value with its rank 0..k-1 in code-point order.
 

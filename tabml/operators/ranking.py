@@ -40,8 +40,7 @@ def unit_bucket(u, n_buckets: int = DEFAULT_BUCKETS) -> Column:
     return F.least(F.floor(u * n_buckets).cast("int"), F.lit(n_buckets - 1))
 
 
-def quantile_bucket(df: DataFrame, column: str, n_buckets: int = DEFAULT_BUCKETS,
-                    partition_cols: Sequence[str] = ()) -> Column:
+def quantile_bucket(df: DataFrame, column: str, n_buckets: int = DEFAULT_BUCKETS) -> Column:
     """Bucket by approximate quantile boundaries of ``column`` (monotone in it).
 
     Only ``n_buckets - 1`` boundary values reach the driver.  Rows with equal
@@ -57,6 +56,22 @@ def quantile_bucket(df: DataFrame, column: str, n_buckets: int = DEFAULT_BUCKETS
     return F.when(v.isNull(), F.lit(-1)).otherwise(F.size(F.filter(arr, lambda b: b < v)))
 
 
+def spread(df: DataFrame, column: str, partition_cols: Sequence[str] = (),
+           n_buckets: int = DEFAULT_BUCKETS) -> tuple[DataFrame, Column]:
+    """``df`` and a bucket of ``column`` by approximate quantiles within ``partition_cols``.
+
+    Buckets hold about as many rows each, however crowded the values are.  The
+    rows come back with a helper column that the bucket reads.
+    """
+    parts = list(partition_cols)
+    if not parts:
+        return df, quantile_bucket(df, column, n_buckets)
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    bounds = df.groupBy(*parts).agg(F.percentile_approx(F.col(column).cast("double"), probs, 10_000).alias("_bounds"))
+    bucket = F.size(F.filter("_bounds", lambda b: b < F.col(column)))
+    return join_null_safe(df, bounds, parts), bucket
+
+
 def row_number_global(df: DataFrame, order_cols: Sequence, bucket: Column,
                       partition_cols: Sequence[str] = (), name: str = "row_no") -> DataFrame:
     """Add ``name`` = 1-based row number in ``order_cols`` order within ``partition_cols``.

@@ -99,12 +99,12 @@ def split_stratified(df: DataFrame, key: str, class_col: str, seed: str = SEED,
             .drop("_rank", "_t", "_v"))
 
 
-def split_ordered(df: DataFrame, order_col: str, train_fraction: float = 0.8) -> DataFrame:
-    """First floor(f n) rows in ``order_col`` order are train, the rest validation."""
+def split_ordered(df: DataFrame, order_col: str, train_fraction: float = 0.8, ties: Sequence[str] = ()) -> DataFrame:
+    """First floor(f n) rows in order of ``order_col``, then ``ties``, are train, the rest validation."""
     n = df.count()
     cut = math.floor(train_fraction * n + 1e-9)
     bucket = quantile_bucket(df, order_col, DEFAULT_BUCKETS)
-    ranked = row_number_global(df, [F.col(order_col)], bucket, name="_rank")
+    ranked = row_number_global(df, [F.col(c) for c in (order_col, *ties)], bucket, name="_rank")
     return ranked.withColumn("split", F.when(F.col("_rank") <= cut, "train").otherwise("validation")) \
         .drop("_rank")
 

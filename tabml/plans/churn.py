@@ -298,21 +298,16 @@ def bias_cddl(spark: SparkSession, base_dir: str) -> DataFrame:
     return bias.conditional_disparity(rows, is_female("gender"), F.col("churn_class") == "yes", "Contract")
 
 
-def numeric_charges(df: DataFrame) -> DataFrame:
-    """Charges with NaN as NULL."""
-    return df.withColumns({"MonthlyCharges": nan_to_null("MonthlyCharges"),
-                           "TotalCharges": nan_to_null("TotalCharges")})
-
-
 def churn_rate_by_band(spark: SparkSession, base_dir: str) -> DataFrame:
     """After cleaning, the churn rate per tenure band in each split.
 
-    Newest extract per customer, exact duplicates dropped, numeric gaps filled
-    with means, tenure banded, customers split 70/15/15 by churn class, then
-    one aggregation by split and band.
+    Newest extract per customer (which leaves no duplicates), missing tenure
+    filled with its mean, tenure banded, customers split 70/15/15 by churn
+    class, then one aggregation by split and band.
     """
-    cust = cleaning.drop_duplicate_rows(customers(spark, base_dir))
-    cust = cleaning.impute_mean(cust, ["tenure", "MonthlyCharges", "TotalCharges"])
+    cust = cleaning.latest_per_key(records(spark, base_dir).select(KEY, "extracted_at", "tenure", "Churn"),
+                                   [KEY], ["extracted_at"])
+    cust = cleaning.impute_mean(cust, ["tenure"])
     banded = _labelled_class(cust).withColumn(
         "tenure_band", features.bin_right_closed("tenure", features.TENURE_EDGES, features.TENURE_LABELS,
                                                  include_lowest=False))
@@ -334,21 +329,21 @@ def churn_feature_prep(spark: SparkSession, base_dir: str, out_dir: str | None =
     Returns the prepared rows with their split.
     """
     from tabml.sources.files import write_channels
-    df = cleaning.drop_duplicate_rows(records(spark, base_dir))
-    df = cleaning.latest_per_key(df, [KEY], ["extracted_at"])
+    df = customers(spark, base_dir)
     df = cleaning.impute_mean(df, PREP_NUMERIC)
     df = cleaning.impute_mode(df, PREP_CATEGORICAL)
-    derived = features.churn_derived_features(df).drop("tenure_band")
-    df = df.join(derived, KEY).withColumn(
-        "tenure_band", features.bin_right_closed("tenure", features.TENURE_EDGES, features.TENURE_LABELS))
+    df = features.churn_derived_features(df, keep=df.columns)
     df = _labelled_class(df).where(F.col("churn_class").isin("yes", "no")).withColumn(
         "label", F.when(F.col("churn_class") == "yes", 1).otherwise(0))
     df = splitting.split_stratified(df, KEY, "churn_class")
-    levels = features.fit_levels(df.where(F.col("split") == "train"), PREP_CATEGORICAL + ["tenure_band"], 100)
+    levels = features.fit_levels(df.where(F.col("split") == "train"), PREP_CATEGORICAL + ["tenure_band"])
     encoded = features.one_hot_wide(df.drop("Churn", "churn_class", "extracted_at"), levels)
     numeric = PREP_NUMERIC + ["charges_per_month", "log_total_charges"]
     stats = features.fit_standard(encoded.where(F.col("split") == "train"), numeric)
     scaled = encoded.withColumns({c: features.standard_scaled(c, *stats[c]) for c in numeric})
     feature_cols = [c for c in scaled.columns if c not in (KEY, "label", "split")]
-    write_channels(scaled, out_dir or run_dir(spark, "churn_feature_prep"), "label", feature_cols)
-    return scaled.select(KEY, "split", "label", *feature_cols)
+    path = out_dir or run_dir(spark, "churn_feature_prep")
+    scaled.select(KEY, "split", "label", *feature_cols).write.mode("errorifexists").parquet(f"{path}/rows")
+    prepared = spark.read.parquet(f"{path}/rows")
+    write_channels(prepared, f"{path}/channels", "label", feature_cols)
+    return prepared

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ def blocks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- the house-sale job -----------------------------------------------------------
 
-def typed_sales(raw: DataFrame) -> DataFrame:
+def typed_sales(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Rename and type: plain decimals parse, anything else is NULL; ints truncate toward zero."""
     renamed = cleaning.rename_columns(raw, {src: dst for src, (dst, _) in RENAMES.items()})
     cols = []
@@ -62,7 +63,7 @@ def typed_sales(raw: DataFrame) -> DataFrame:
             cols.append(truncate_int(parse_decimal(dst)).alias(dst))
         else:
             cols.append(parse_decimal(dst).alias(dst))
-    return renamed.select(*cols)
+    return renamed.select(*cols, *keep)
 
 
 def valid_sales(typed: DataFrame) -> F.Column:
@@ -70,7 +71,7 @@ def valid_sales(typed: DataFrame) -> F.Column:
             & (F.col("sq_ft_living") > 0))
 
 
-def enrich_sales(kept: DataFrame, run_epoch: int) -> DataFrame:
+def enrich_sales(kept: DataFrame, run_epoch: int, keep: Sequence[str] = ()) -> DataFrame:
     return kept.select(
         "*",
         round_half_up(safe_div("sale_price", "sq_ft_living"), 2).alias("price_per_sqft"),
@@ -79,16 +80,16 @@ def enrich_sales(kept: DataFrame, run_epoch: int) -> DataFrame:
         features.tier_left_closed("sale_price", features.PRICE_TIERS, features.PRICE_TOP).alias("price_category"),
         features.threshold_flag(F.col("year_renovated") > 0).alias("was_renovated"),
         F.lit(int(run_epoch)).cast("long").alias("processed_timestamp"),
-    ).select(*ETL_COLUMNS)
+    ).select(*ETL_COLUMNS, *keep)
 
 
-def transform_sales(raw: DataFrame, run_epoch: int) -> DataFrame:
-    """The whole per-row job: type, validate, enrich.  Used by batch and stream alike."""
-    typed = typed_sales(raw)
-    return enrich_sales(typed.where(valid_sales(typed)), run_epoch)
+def transform_sales(raw: DataFrame, run_epoch: int, keep: Sequence[str] = ()) -> DataFrame:
+    """The whole per-row job: type, validate, enrich; columns ``keep`` stay.  Used by batch and stream alike."""
+    typed = typed_sales(raw, keep)
+    return enrich_sales(typed.where(valid_sales(typed)), run_epoch, keep)
 
 
-def run_sales_etl(raw: DataFrame, out_dir: str, run_epoch: int | None = None) -> dict:
+def run_sales_etl(raw: DataFrame, out_dir: str, run_epoch: int | None = None, keep: Sequence[str] = ()) -> dict:
     """Write the job's output partitioned by price then size category; return retention counts.
 
     Counts are observed during the single write pass.  The ``_PROGRESS`` marker
@@ -97,7 +98,7 @@ def run_sales_etl(raw: DataFrame, out_dir: str, run_epoch: int | None = None) ->
     run_epoch = int(time.time()) if run_epoch is None else run_epoch
     read_obs, kept_obs = Observation("rows_read"), Observation("rows_kept")
     observed = raw.observe(read_obs, F.count(F.lit(1)).alias("n"))
-    out = transform_sales(observed, run_epoch).observe(kept_obs, F.count(F.lit(1)).alias("n"))
+    out = transform_sales(observed, run_epoch, keep).observe(kept_obs, F.count(F.lit(1)).alias("n"))
     out.write.mode("append").partitionBy(*PARTITION_KEYS).parquet(out_dir)
     n_read, n_kept = read_obs.get["n"], kept_obs.get["n"]
     counts = {"rows_read": n_read, "rows_kept": n_kept, "rows_dropped": n_read - n_kept,
@@ -116,6 +117,19 @@ def housing_etl(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     return back.select(*ETL_COLUMNS)
 
 
+def etl_from_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The house-sale job on every CSV file below ``folder``; each row keeps its file's path below it.
+
+    Files have a header with the source names.  Blank and missing fields are
+    the same in CSV, so both are NULL.
+    """
+    path = out_dir or run_dir(spark, "housing_etl_from_csv")
+    raw = files.read_csv_tree(spark, folder, ", ".join(f"{c} string" for c in RENAMES))
+    raw = raw.withColumn("zipcode", F.nullif(F.trim("zipcode"), F.lit("")))
+    run_sales_etl(raw.withColumnRenamed("source_path", "source_file"), path, keep=["source_file"])
+    return spark.read.parquet(path).select(*ETL_COLUMNS, "source_file")
+
+
 def coerce_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = raw_sales(spark, base_dir)
     stats = raw.agg(F.count(F.lit(1)).alias("_rows"), *[

@@ -119,10 +119,8 @@ def churn_frame(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str
     means = features.fit_standard(train, CHURN_NUMERIC)
     filled = parts.withColumns({c: F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")),
                                               F.lit(means[c][0])) for c in CHURN_NUMERIC})
-    levels = features.fit_levels(train, CHURN_CATEGORICAL, max_levels=50)
-    encoded = features.one_hot_wide(filled, levels)
-    onehot = [f"{c}_{lv}" for c, lvs in levels.items() for lv in lvs[1:]]
-    return encoded, CHURN_NUMERIC + onehot
+    encoded, vectors = features.level_vectors(train, filled, CHURN_CATEGORICAL)
+    return encoded, CHURN_NUMERIC + vectors
 
 
 def _rmse(model, df: DataFrame) -> float:
@@ -202,7 +200,7 @@ def train_mlp_churn(spark: SparkSession, base_dir: str, epochs: int = 10) -> Dat
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(train_raw)
     df = scaler.transform(raw).cache()
     train, valid = df.where(F.col("split") == "train"), df.where(F.col("split") == "validation")
-    layers = [len(cols), 64, 64, 2]
+    layers = [scaler.mean.size, 64, 64, 2]
     weights, rows = None, []
     for epoch in range(1, epochs + 1):
         mlp = MultilayerPerceptronClassifier(layers=layers, maxIter=1, seed=SEED, labelCol="label")
