@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabml.functions.columns import churn_class, is_female, nan_to_null
+from tabml.functions.columns import churn_class, is_female
 from tabml.operators import bias, cleaning, features, profiling, quality, splitting
 from tabml.session import run_dir
 from tabml.sources.files import write_json_report

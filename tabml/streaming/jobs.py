@@ -215,7 +215,9 @@ def emit_alarm_transitions(spark: SparkSession, inputs: str, transitions: str, s
     met = newest_per_key(spark.read.parquet(f"{inputs}/samples").drop("batch"), ["endpoint", "period_start"])
     done = _emitted(spark, f"{inputs}/emitted")
     run = (done.agg(F.max("run")).first()[0] or 0) + 1
-    first, end = F.to_timestamp(F.lit(start)), F.to_timestamp(F.lit(horizon))
+    first = F.to_timestamp(F.lit(start))
+    # Only whole periods are final.
+    end = F.timestamp_seconds(F.floor(F.unix_timestamp(F.lit(horizon)) / ALARM_PERIOD) * ALARM_PERIOD)
     step, back = (F.make_dt_interval(secs=F.lit(n * ALARM_PERIOD)) for n in (1, max(a.periods for a in windows.ALARMS)))
     endpoints = req.select("endpoint").union(met.select("endpoint")).distinct()
     # One row per endpoint.

@@ -32,7 +32,7 @@ def test_alarm_changes_are_written_once(spark, tmp_path):
     take_in([(1, "a", 1, 5.0, 200), (1, "a", 1, 5.0, 200)], [("i", "a", 1, 10.0, 10.0)])
     assert emit("00:15:00") == 0
     assert emit("00:20:00") == 1  # three silent periods
-    assert emit("00:20:00") == 0
+    assert emit("00:23:20") == 0  # no further whole period
     take_in([(2, "a", 31, 5.0, 200), (3, "b", 31, 5.0, 200)], [("i", "a", 31, 90.0, 10.0), ("i", "a", 36, 90.0, 10.0)])
     emit("00:40:00")
     assert emit("00:40:00") == 0
