@@ -6,6 +6,7 @@ if they share such a variant with the word missing at the same place, where a
 line also stands for itself with a word missing at any place.  So equal keys
 of variant and place find all pairs without comparing any.  Variants are only
 made for lines that share one half with another line, as all such pairs do.
+Every other line, however short, has one key for all its words.
 """
 
 from __future__ import annotations
@@ -91,13 +92,14 @@ def repeated_lines(docs: DataFrame, least: int) -> DataFrame:
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.slices(batches, "text"):
-            doc, number, a, b, sums = words_of_lines(batch.column("text"), least)
+            doc, number, a, b, sums = words_of_lines(batch.column("text"), 1)
             if not len(doc):
                 continue
             whole, half = whole_and_halves(a, b, sums)
-            near = np.flatnonzero(estimated(shared.value, half.ravel()).reshape(half.shape).any(1))
-            line, key = variants(a[near], b[near], sums)
-            line, key = np.concatenate([np.arange(len(doc)), near[line]]), np.concatenate([whole, key])
+            likely = estimated(shared.value, half.ravel()).reshape(half.shape).any(1) & (b - a >= least)
+            near, alone = np.flatnonzero(likely), np.flatnonzero(~likely)
+            line, key = variants(a[near], b[near], sums)  # equal lines share these too
+            line, key = np.concatenate([alone, near[line]]), np.concatenate([whole[alone], key])
             ids = batch.column("doc_id")
             order = pc.rank(ids, null_placement="at_start", tiebreaker="dense").to_numpy().astype(np.int64)[doc]
             # Of equal keys in this slice only the earliest goes on; the others' lines are repeats already.
@@ -123,11 +125,11 @@ def repeated_lines(docs: DataFrame, least: int) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, least: int = 5, keep: Sequence[str] | None = None) -> DataFrame:
     """``docs`` with n_lines, n_removed, and ``text`` without the lines that repeat an earlier line.
 
-    A line repeats another if it has the same words, or if one word was
-    replaced, added or left out; white space doesn't count.  The earliest stays:
-    that of the smallest doc_id (null first), then the first in its text; rows
-    that share doc_id and text are one document.  Lines of fewer than ``least``
-    words always stay.  All rows stay, and a text all of whose lines go becomes
+    A line repeats another if it has the same words, or if both have ``least``
+    words or more and one word was replaced, added or left out; white space
+    doesn't count.  The earliest stays: that of the smallest doc_id (null
+    first), then the first in its text; rows that share doc_id and text are one
+    document.  Lines without words always stay.  All rows stay, and a text all of whose lines go becomes
     empty; null texts stay null, with 0 lines.  Input columns named n_lines or
     n_removed are replaced; ``keep`` names those to return (all).
     """

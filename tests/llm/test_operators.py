@@ -60,13 +60,18 @@ def test_repeated_lines(spark):
         kept = []
         for line in r.text.split("\n") if r.text is not None else []:
             words = WORDS.findall(line)
-            if len(words) < 5 or all(apart(words, s) for s in seen):
+            if not words or all(words != s and (min(len(words), len(s)) < 5 or apart(words, s)) for s in seen):
                 kept.append(line)
-            if len(words) >= 5:
-                seen.append(words)
+            seen.append(words)
         assert found[r.doc_id] == (None if r.text is None else "\n".join(kept))
 
 
+def test_repeated_short_lines(spark):
+    rows = [(1, "All rights reserved.\n\n版权所有\nBack to top"), (2, "版权所有\nAll  rights reserved.\n\nBack to start")]
+    found = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in found} == {1: (rows[0][1], 0), 2: ("\nBack to start", 2)}
+
+
 def test_fingerprint_groups(docs):
     found = simhash.near_duplicates(docs, words=4, bits=4).collect()
     prints = np.array([r.fingerprint for r in found]).view(np.uint64)
