@@ -4,7 +4,8 @@ Vectors are scaled to length 1 and cut in two halves, each with a codebook of
 its own; the pairs of code words form a grid of cells.  Every vector lives in
 the cell of its halves and visits further cells in the order of how near their
 borders are, until neighbours are found with the target recall.  Where two
-meet, their exact cosine decides.
+meet, their exact cosine decides.  The vectors of a crowded cell live in several
+blocks, and its visitors go to each of them.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,9 @@ SAMPLE_ROWS = 20_000
 CODE_WORDS = 64
 #: Share of neighbours just at the least cosine whose cell a search must reach.
 TARGET_RECALL = 0.9999
+#: Vectors, and their bytes, that a task holds at once, at most about.
+BLOCK_ROWS = 8192
+BLOCK_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -48,6 +53,10 @@ class Grid:
             out.append(np.maximum(beyond, 0) ** 2)
         return out
 
+    def homes(self, margins: list[np.ndarray]) -> np.ndarray:
+        """The cell that each vector lives in."""
+        return margins[0].argmin(1) * margins[1].shape[1] + margins[1].argmin(1)
+
     def visits(self, margins: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Vector and cell of each visit: both halves' code words from the nearest on, while their margins' sum is in reach."""
         k = margins[1].shape[1]
@@ -91,58 +100,82 @@ def matrix(column: pa.Array) -> np.ndarray:
     return np.stack([np.frombuffer(v.as_buffer(), np.float64) for v in column])
 
 
-def links_in_cells(rows: DataFrame, grid: Grid, least: float) -> DataFrame:
-    """Rows (a, b, n) for ``rows`` (node, label, copies, unit: bytes of doubles).
+def cell_rows(rows: DataFrame, shared: Broadcast[Grid], block_rows: int) -> DataFrame:
+    """A row for each of ``rows`` at home, and one for each block of vectors that it visits.
 
-    With b null, n further vectors link to node a; otherwise a and b are linked.
-    Instead of all pairs of a dense cell, enough links are given to keep its
-    components, and their number is counted.
+    Blocks are numbered within cell and label and hold about ``block_rows`` vectors at most.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(grid)
+
+    def live(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a in range(0, batch.num_rows, 512):
+                part = batch.slice(a, 512)
+                home = shared.value.homes(shared.value.margins(matrix(part.column("unit"))))
+                yield pa.RecordBatch.from_arrays([pa.array(home, pa.int32()), part.column("label")], ["cell", "label"])
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grid, k = shared.value, len(shared.value.books[1])
+        grid = shared.value
         for batch in batches:
             for a in range(0, batch.num_rows, 512):
                 part = batch.slice(a, 512)
                 margins = grid.margins(matrix(part.column("unit")))
-                home = margins[0].argmin(1) * k + margins[1].argmin(1)
+                home = grid.homes(margins)
                 row, cell = grid.visits(margins)
                 take = pa.array(np.concatenate([np.arange(len(home)), row]))
                 at = pa.array(np.concatenate([home, cell]), pa.int32())
                 visits = pa.array(np.arange(len(take)) >= len(home))
                 own = pa.array(home, pa.int32()).take(take)
                 data = [part.column(c).take(take) for c in ("node", "label", "copies", "unit")]
-                yield pa.RecordBatch.from_arrays([at, visits, own, *data], [*names[:3], "node", "label", "copies", "unit"])
+                yield pa.RecordBatch.from_arrays([at, visits, own, *data], ["cell", "visits", "home", "node", "label", "copies", "unit"])
+
+    crowded = rows.select("label", "unit").mapInArrow(live, "cell int, label long").groupBy("cell", "label").count()
+    crowded = crowded.where(F.col("count") > block_rows)
+    crowded = crowded.select("cell", "label", F.ceil(F.col("count") / block_rows).alias("blocks"))
+    schema = "cell int, visits boolean, home int, node long, label long, copies long, unit binary"
+    found = rows.mapInArrow(spread, schema).join(F.broadcast(crowded), ["cell", "label"], "left")
+    found = found.withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+    block = F.expr("if(visits, sequence(0L, blocks - 1), array(pmod(node, blocks)))")
+    return found.withColumn("block", F.explode(block)).drop("blocks")
+
+
+def links_in_cells(rows: DataFrame, grid: Grid, least: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Rows (a, b, n) for ``rows`` (node, label, copies, unit: bytes of doubles).
+
+    With b null, n further vectors link to node a; otherwise a and b are linked.
+    Instead of all pairs of a dense cell, enough links are given to keep its
+    components, and their number is counted.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(grid)
+    block_rows = max(1, min(block_rows, BLOCK_BYTES // (8 * sum(book.shape[1] for book in grid.books))))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grid, k = shared.value, len(shared.value.books[1])
         now, held = None, []
         homes = None
         for batch in batches:
-            cell, visits, label = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("cell", "visits", "label"))
-            cuts = np.flatnonzero((np.diff(cell) != 0) | (np.diff(label) != 0) | (np.diff(visits.astype(np.int8)) != 0)) + 1
+            cell, label, block, visits = (batch.column(c).to_numpy(zero_copy_only=False) for c in order)
+            cuts = np.flatnonzero(np.any([np.diff(x.astype(np.int64)) != 0 for x in (cell, label, block, visits)], axis=0)) + 1
             for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
-                if (cell[a], label[a]) != now:
-                    now, held, homes = (cell[a], label[a]), [], None
+                if (cell[a], label[a], block[a]) != now:
+                    now, held, homes = (cell[a], label[a], block[a]), [], None
                 if not visits[a]:
                     held.append(batch.slice(a, b - a))
                 elif held:
                     if homes is None:
-                        homes = Cell(pa.Table.from_batches(held).combine_chunks().to_batches()[0], int(cell[a]), grid, least)
-                    for x in range(a, b, 1024):
-                        yield from homes.meet(batch.slice(x, min(1024, b - x)), k)
+                        homes = Cell(pa.Table.from_batches(held).combine_chunks().to_batches()[0], grid, least)
+                    size = min(1024, max(1, (1 << 20) // len(homes.node)))
+                    for x in range(a, b, size):
+                        yield from homes.meet(batch.slice(x, min(size, b - x)), k)
 
-    names = ["cell", "visits", "home"]
-    schema = "cell int, visits boolean, home int, node long, label long, copies long, unit binary"
-    spread_out = rows.mapInArrow(spread, schema).repartition("cell", "label").sortWithinPartitions("cell", "label", "visits")
+    order = ["cell", "label", "block", "visits"]
+    spread_out = cell_rows(rows, shared, block_rows).repartition(*order[:3]).sortWithinPartitions(*order)
     return spread_out.mapInArrow(compare, "a long, b long, n long")
 
 
 class Cell:
-    """The vectors that live in one cell, of one label."""
+    """The vectors that live in one block of a cell, of one label."""
 
-    def __init__(self, rows: pa.RecordBatch, cell: int, grid: Grid, least: float) -> None:
+    def __init__(self, rows: pa.RecordBatch, grid: Grid, least: float) -> None:
         self.node, self.copies = (rows.column(c).to_numpy() for c in ("node", "copies"))
         self.unit, self.least, self.reach = matrix(rows.column("unit")), least, grid.reach
         self.margins = grid.margins(self.unit)

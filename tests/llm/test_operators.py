@@ -172,3 +172,26 @@ def test_embedding_links(spark):
     links = (unit @ unit.T >= 0.98) & (np.arange(len(near))[:, None] % 2 == np.arange(len(near)) % 2)
     assert [found[i].n_links for i in range(len(near))] == (links.sum(1) - 1).tolist()
     assert all(found[i].n_links == 0 and found[i].kept for i in (90, 91, 92))
+
+
+def test_embedding_blocks(spark):
+    rnd = np.random.default_rng(5)
+    unit = rnd.normal(size=16) + 0.15 * rnd.normal(size=(600, 16))
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    rows = spark.createDataFrame([(i, 1, 1, u.tobytes()) for i, u in enumerate(unit)], "node long, label long, copies long, unit binary")
+    grid = embeddings.fit(unit, 0.98, words=2)
+    placed = embeddings.cell_rows(rows, spark.sparkContext.broadcast(grid), 50).where("not visits")
+    assert placed.count() == 600 and max(r["count"] for r in placed.groupBy("cell", "label", "block").count().collect()) < 100
+    found = embeddings.links_in_cells(rows, grid, 0.98, 50).collect()
+    links = unit @ unit.T >= 0.98
+    counts, group = np.zeros(600, int), np.arange(600)
+    for r in found:
+        if r.b is None:
+            counts[r.a] += r.n
+        else:
+            group[group == group[r.a]] = group[r.b]
+    assert counts.tolist() == (links.sum(1) - 1).tolist()
+    reached = links
+    for _ in range(10):
+        reached = reached @ reached
+    assert ((group[:, None] == group) == reached).all()
