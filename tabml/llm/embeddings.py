@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -219,12 +220,11 @@ class Cell:
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     """vec_id, n_links, component_id and kept for each row of ``vectors`` (vec_id, embedding, label).
 
-    Two vectors link if their labels are equal and their cosine, in double
-    precision, is at least ``least``.  n_links counts the other rows linked
+    Two vectors link if they have the same label and length and their cosine, in
+    double precision, is at least ``least``.  n_links counts the other rows linked
     directly, component_id is the smallest vec_id that links reach, and kept
     marks the row of that id.  Vectors that are null, zero or empty, hold null
-    or non-finite values, have no label, or are not as long as most vectors
-    link with nothing.  Equal vectors of one label are compared once.
+    or non-finite values, or have no label link with nothing.  Equal vectors of one label are compared once.
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
@@ -236,34 +236,38 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
         F.lit(False),
     )
     rows = vectors.select("vec_id", F.col("label").cast("long").alias("label"), F.col("embedding").cast(number).alias("embedding"), sound.alias("sound"))
-    length = rows.where("sound").groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    length = length.n if length else 0
-    usable = F.col("sound") & (F.size("embedding") == length)
-    rows = rows.withColumn("node", F.when(usable, F.xxhash64("label", "embedding")))
+    rows = rows.withColumn("node", F.when(F.col("sound"), F.xxhash64("label", "embedding")))
     groups = rows.where("node is not null").groupBy("node").agg(
         F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("embedding").alias("embedding")
     )
 
     def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                data = batch.column("embedding").flatten().to_numpy().reshape(batch.num_rows, -1)
+            sizes = pc.list_value_length(batch.column("embedding")).to_numpy()
+            for size in np.unique(sizes):
+                part = batch.take(pa.array(np.flatnonzero(sizes == size)))
+                data = part.column("embedding").flatten().to_numpy().reshape(part.num_rows, -1)
                 data = data / np.abs(data).max(1)[:, None]  # so that squares neither vanish nor overflow
                 unit = data / np.linalg.norm(data, axis=1)[:, None]
+                if size == 1:
+                    unit = np.pad(unit, ((0, 0), (0, 1)))  # the index needs two halves
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c) for c in ("node", "first", "copies", "label")), pa.array([u.tobytes() for u in unit], pa.binary())],
-                    ["node", "first", "copies", "label", "unit"],
+                    [
+                        *(part.column(c) for c in ("node", "first", "copies", "label")),
+                        pa.array(np.full(part.num_rows, size, np.int32)),
+                        pa.array([u.tobytes() for u in unit], pa.binary()),
+                    ],
+                    ["node", "first", "copies", "label", "size", "unit"],
                 )
 
     kind = vectors.schema["vec_id"].dataType.simpleString()
-    groups = groups.mapInArrow(scale, f"node long, first {kind}, copies long, label long, unit binary").checkpoint()
-    n = groups.count()
-    if n > 1:
-        chosen = groups.where(F.pmod("node", F.lit(1_000_000)) < 1_000_000 * min(1.0, SAMPLE_ROWS / n)) if n > SAMPLE_ROWS else groups
+    groups = groups.mapInArrow(scale, f"node long, first {kind}, copies long, label long, size int, unit binary").checkpoint()
+    found = spark.createDataFrame([], "a long, b long, n long")
+    for size, n in groups.groupBy("size").count().where("count > 1").orderBy("size").collect():
+        alike = groups.where(F.col("size") == size).drop("first", "size")
+        chosen = alike.where(F.pmod("node", F.lit(1_000_000)) < 1_000_000 * min(1.0, SAMPLE_ROWS / n)) if n > SAMPLE_ROWS else alike
         sample = np.stack([np.frombuffer(r.unit, np.float64) for r in chosen.select("unit").toLocalIterator()])
-        found = links_in_cells(groups.drop("first"), fit(sample, least), least).checkpoint()
-    else:
-        found = spark.createDataFrame([], "a long, b long, n long")
+        found = found.union(links_in_cells(alike, fit(sample, least), least).checkpoint())
     counts = found.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
     component = connected_components(found.where("b is not null").select("a", "b"))
     known = groups.select("node", "first", "copies").join(counts, "node", "left").join(component, "node", "left")

@@ -195,3 +195,11 @@ def test_embedding_blocks(spark):
     for _ in range(10):
         reached = reached @ reached
     assert ((group[:, None] == group) == reached).all()
+
+
+def test_embeddings_of_several_lengths(spark):
+    vectors = [[1.0, 0.0, 2.0], [0.0, 3.0, 1.0], [5.0, 1.0, 0.0], [1.0, 2.0], [1.01, 2.0], [2.0, -1.0], [1.0], [4.0], [-1.0], [1.0, 0.0]]
+    rows = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.near_duplicate_vectors(rows).collect()}
+    linked = {3: (1, 3), 4: (1, 3), 6: (1, 6), 7: (1, 6)}
+    assert found == {i: linked.get(i, (0, i)) for i in range(len(vectors))}
