@@ -36,10 +36,31 @@ def cheapest(codes: str) -> tuple[int, str]:
     return min((cost, edits) for cost, edits, roles in all_repairs(codes, 2) if SOUND.fullmatch(roles))
 
 
+def by_endings(codes: str) -> tuple[int, str]:
+    """Cost and edits of the cheapest repair, from the last message to the first."""
+    follows = {"-": "su", "s": "u", "u": "a", "a": "u"}
+
+    def with_inserts(best):
+        for _ in range(2):
+            best = {b: min([best[b], *((3 + best[r][0], "I" + best[r][1]) for r in follows[b] if r != "s")]) for b in follows}
+        return best
+
+    best = with_inserts({at: (0 if at in "-a" else 10**9, "") for at in follows})
+    for code in reversed(codes):
+        now = {b: (4 + best[b][0], "D" + best[b][1]) for b in follows}
+        for before in "" if code.isdigit() else follows:
+            for role in follows[before]:
+                if role != "s" or code.lower() == "s":
+                    cost, edit = (0, "K") if role == code.lower() else (3, "R")
+                    now[before] = min(now[before], (cost + 3 * code.isupper() + best[role][0], edit + best[role][1]))
+        best = with_inserts(now)
+    return best["-"]
+
+
 def test_every_short_conversation():
     for n in range(4):
         for codes in map("".join, product("suaxSUA0", repeat=n)):
-            assert cheapest_edits([run_items(codes)] if codes else []) == cheapest(codes), codes
+            assert cheapest_edits([run_items(codes)] if codes else []) == by_endings(codes) == cheapest(codes), codes
 
 
 def test_cutting_a_conversation_changes_nothing():
@@ -48,7 +69,7 @@ def test_cutting_a_conversation_changes_nothing():
         codes = "".join(rnd.choices("suaxSUAX012", weights=[1, 6, 6, 1, 1, 2, 2, 1, 1, 1, 1], k=300))
         cuts = sorted(rnd.sample(range(1, 300), 90))
         pieces = [codes[a:b] for a, b in zip([0, *cuts], [*cuts, 300])]
-        assert cheapest_edits([run_items(p) for p in pieces]) == cheapest_edits([run_items(codes)])
+        assert cheapest_edits([run_items(p) for p in pieces]) == cheapest_edits([run_items(codes)]) == by_endings(codes)
 
 
 def expected(rows: list[tuple]) -> tuple:
@@ -64,7 +85,7 @@ def expected(rows: list[tuple]) -> tuple:
         initial = role[0] if role[0] in "sua" else "x"
         codes += "0" if fault in ("blank", "duplicate") else initial.upper() if fault else initial
     illegal = sum(a[1][0] + b[1][0] not in ("su", "ua", "au") for a, b in zip(rows, rows[1:]))
-    cost, edits = cheapest(codes)
+    cost, edits = by_endings(codes)
     out, left, last = [], iter(rows), ""
     for edit in edits:
         role, text = ("", "") if edit == "I" else next(left)[1:]
