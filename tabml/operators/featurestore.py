@@ -118,6 +118,6 @@ def lookup_pairs(ids: DataFrame, id_col: str, latest: DataFrame, key: str, featu
 
 def record_ids(df: DataFrame, order_col: str) -> DataFrame:
     """Add ``record_id``: rank by ``order_col`` as text, '0' for the smallest (no global window)."""
-    from tabml.operators.ranking import quantile_bucket, row_number_global
-    ranked = row_number_global(df, [F.col(order_col)], quantile_bucket(df, order_col), name="_rn")
+    from tabml.operators.ranking import row_numbers
+    ranked = row_numbers(df, [order_col], name="_rn")
     return ranked.withColumn("record_id", (F.col("_rn") - 1).cast("string")).drop("_rn")

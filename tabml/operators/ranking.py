@@ -1,11 +1,11 @@
 """Global ranks and running totals without a single-partition window.
 
 A window with ``orderBy`` and no ``partitionBy`` moves every row into one task.
-Instead rows get a bucket that is monotone in the sort order, each bucket is
+Row numbers come from sorted ranges of bounded size instead.  For running totals rows get a bucket that is monotone in the sort order, each bucket is
 counted (one small row per bucket), the cumulative offsets of the buckets are
 summed on the driver and broadcast (their number is a parameter, so their size
-is bounded), and rows are ranked inside their bucket only.  Buckets of a uniform hash need no sampling;
-other orders take bucket boundaries from ``percentile_approx``.
+is bounded), and rows are summed up inside their bucket only.  Bucket boundaries
+come from ``percentile_approx``.
 """
 
 from __future__ import annotations
@@ -15,9 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabml.session import ensure_checkpoint_dir
+
 DEFAULT_BUCKETS = 256
 # Offset rows (partition keys x buckets) that may be broadcast; more are joined by a shuffle.
 MAX_BROADCAST_OFFSETS = 200_000
+# Rows of one sorted range.
+RANGE_ROWS = 1_000_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner",
@@ -34,12 +38,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], how:
     return left.join(r, cond, how).drop(*[f"_r_{c}" for c in cols])
 
 
-def unit_bucket(u, n_buckets: int = DEFAULT_BUCKETS) -> Column:
-    """Bucket of a value uniform in [0, 1); monotone in u."""
-    u = F.col(u) if isinstance(u, str) else u
-    return F.least(F.floor(u * n_buckets).cast("int"), F.lit(n_buckets - 1))
-
-
 def quantile_bucket(df: DataFrame, column: str, n_buckets: int = DEFAULT_BUCKETS) -> Column:
     """Bucket by approximate quantile boundaries of ``column`` (monotone in it).
 
@@ -72,21 +70,36 @@ def spread(df: DataFrame, column: str, partition_cols: Sequence[str] = (),
     return join_null_safe(df, bounds, parts), bucket
 
 
-def row_number_global(df: DataFrame, order_cols: Sequence, bucket: Column,
-                      partition_cols: Sequence[str] = (), name: str = "row_no") -> DataFrame:
-    """Add ``name`` = 1-based row number in ``order_cols`` order within ``partition_cols``.
+def row_numbers(df: DataFrame, order_cols: Sequence, within: Sequence[str] = (), name: str = "row_no",
+                range_rows: int = RANGE_ROWS) -> DataFrame:
+    """Add ``name`` = 1-based row number in ``order_cols`` order, anew for each value of ``within`` (NULL is one).
 
-    ``bucket`` must be non-decreasing in the order; ``order_cols`` must break
-    every tie so the numbering is deterministic.
+    Rows are sorted in ranges of about ``range_rows``, so a task's share stays
+    the same however large the table or one of its classes is.  A row's number
+    is its place in its range plus the rows of earlier ranges, of which one
+    count each reaches the driver.  ``order_cols`` must break every tie, or the order of
+    equal rows is open.  The sorted rows are checkpointed.
     """
-    parts = list(partition_cols)
-    b = df.withColumn("_bucket", bucket)
-    counts = b.groupBy(*parts, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets, n_offsets = _offsets(counts, parts, ["_n"])
-    within = Window.partitionBy(*parts, "_bucket").orderBy(*order_cols)
-    return (join_null_safe(b, offsets, [*parts, "_bucket"], broadcast_right=n_offsets <= MAX_BROADCAST_OFFSETS)
-            .withColumn(name, (F.col("_o__n") + F.row_number().over(within)).cast("long"))
-            .drop("_bucket", "_o__n"))
+    ensure_checkpoint_dir(df.sparkSession)
+    order = [*within, *order_cols]
+    ranges = max(1, -(-df.count() // range_rows))
+    placed = df.repartitionByRange(ranges, *order).sortWithinPartitions(*order).select(
+        "*", F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("_place")).checkpoint()
+    if ranges > 1:
+        before, offsets = 0, []
+        for r in placed.groupBy("_range").count().orderBy("_range").collect():
+            offsets.append((r["_range"], before))
+            before += r["count"]
+        # One row per range: a bounded broadcast.
+        placed = placed.join(F.broadcast(df.sparkSession.createDataFrame(offsets, "_range int, _before long")), "_range")
+        place = F.col("_before") + F.col("_place")
+    else:
+        place = F.col("_place")
+    ranked = placed.withColumn(name, place + 1)
+    if within:
+        firsts = ranked.groupBy(*within).agg(F.min(name).alias("_first"))
+        ranked = join_null_safe(ranked, firsts, within).withColumn(name, F.col(name) - F.col("_first") + 1)
+    return ranked.select(*df.columns, name)
 
 
 def _offsets(totals: DataFrame, parts: list[str], sum_cols: list[str]) -> tuple[DataFrame, int]:
@@ -119,8 +132,7 @@ def running_sums(df: DataFrame, order_cols: Sequence, bucket: Column, sum_cols:
                  partition_cols: Sequence[str] = (), suffix: str = "_cum") -> DataFrame:
     """Inclusive running sums of ``sum_cols`` in ``order_cols`` order within ``partition_cols``.
 
-    Same bucketed scheme as :func:`row_number_global`: bucket totals are small
-    and broadcast; the running sum inside a bucket uses a partitioned window.
+    Bucket totals are small and broadcast; the running sum inside a bucket uses a partitioned window.
     """
     parts = list(partition_cols)
     b = df.withColumn("_bucket", bucket)

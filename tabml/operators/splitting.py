@@ -2,7 +2,7 @@
 
 Membership is a pure function of a key and a seed (a 64-bit hash), never of
 partitioning or file order.  Exact sizes come from a global rank of the hash,
-computed with the bucketed scheme of :mod:`tabml.operators.ranking`.
+computed over sorted ranges by :func:`tabml.operators.ranking.row_numbers`.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabml.functions.columns import hash_unit
-from tabml.operators.ranking import DEFAULT_BUCKETS, quantile_bucket, row_number_global, unit_bucket
+from tabml.operators.ranking import row_numbers
 
 SEED = "tabml-42"
 
@@ -28,10 +28,7 @@ def split_sizes(n: int, held_out: float = 0.3) -> dict:
 
 def _hash_rank(df: DataFrame, key: str, seed: str, partition_cols: Sequence[str] = (),
                name: str = "_rank") -> DataFrame:
-    u = hash_unit(seed, key)
-    with_u = df.withColumn("_u", u)
-    return row_number_global(with_u, [F.col("_u"), F.col(key)], unit_bucket("_u", DEFAULT_BUCKETS),
-                             partition_cols, name=name).drop("_u")
+    return row_numbers(df.withColumn("_u", hash_unit(seed, key)), ["_u", key], partition_cols, name).drop("_u")
 
 
 def split_random(df: DataFrame, key: str, seed: str = SEED, held_out: float = 0.3) -> DataFrame:
@@ -103,8 +100,7 @@ def split_ordered(df: DataFrame, order_col: str, train_fraction: float = 0.8, ti
     """First floor(f n) rows in order of ``order_col``, then ``ties``, are train, the rest validation."""
     n = df.count()
     cut = math.floor(train_fraction * n + 1e-9)
-    bucket = quantile_bucket(df, order_col, DEFAULT_BUCKETS)
-    ranked = row_number_global(df, [F.col(c) for c in (order_col, *ties)], bucket, name="_rank")
+    ranked = row_numbers(df, [order_col, *ties], name="_rank")
     return ranked.withColumn("split", F.when(F.col("_rank") <= cut, "train").otherwise("validation")) \
         .drop("_rank")
 

@@ -1,4 +1,4 @@
-"""Model training, tuning, evaluation and explanation with Spark MLlib.
+"""Model training, tuning, evaluation and explanation, with boosted trees of this library and Spark MLlib.
 
 Models cannot reproduce another library's fits, so these jobs are checked by
 invariants: a model beats a constant predictor, a reloaded model scores the
@@ -11,18 +11,19 @@ import json
 import logging
 import math
 import random
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.functions.payloads import CHURN_FIELDS, HOUSE_FIELDS, csv_numbers, is_one_line
-from tabml.operators import evaluation, explain, features, splitting
+from tabml.operators import boosting, evaluation, explain, features, splitting
+from tabml.operators.boosting import Booster, Model, Settings, Trial
+from tabml.operators.ranking import row_numbers
 from tabml.plans import churn, housing, traffic
 from tabml.session import run_dir
 
@@ -32,53 +33,21 @@ HOUSE_FEATURES = ["longitude", "latitude", "housing_median_age", "total_rooms",
                   "households", "median_income"]
 LABEL = "median_house_value"
 SEED = 42
-# Boosted-tree settings of the house-price job: depth, learning rate, rounds, row and column sampling.
-GBT_PARAMS = {"maxDepth": 5, "stepSize": 0.2, "maxIter": 100, "subsamplingRate": 0.8,
-              "featureSubsetStrategy": "0.8"}
-# Early stopping: learning rate, patience in rounds, upper bound on rounds.
-EARLY_STOP = {"stepSize": 0.1, "patience": 10, "maxIter": 200, "maxDepth": 5, "minInstancesPerNode": 6}
-# Search ranges of the tuning job.
-TUNING_RANGES = {"maxDepth": (3, 10), "stepSize": (0.01, 0.5), "maxIter": (50, 300),
-                 "subsamplingRate": (0.5, 1.0), "featureSubsetStrategy": (0.5, 1.0),
-                 "minInstancesPerNode": (1, 10)}
+HOUSE_TREES = Settings(rounds=100, depth=5, rate=0.2, row_sampling=0.8, column_sampling=0.8)
+EARLY_STOP = Settings(rounds=200, depth=5, rate=0.1, row_sampling=0.8, min_child_weight=6, gamma=4, patience=10)
+CHURN_TREES = Settings(rounds=50, depth=5, rate=0.1)
+# Search ranges of the tuning jobs; the rate is drawn on a log scale.
+TUNING_RANGES = {"depth": (3, 10), "rate": (0.01, 0.5), "rounds": (50, 300), "row_sampling": (0.5, 1.0),
+                 "column_sampling": (0.5, 1.0), "min_child_weight": (1, 10)}
 TRIALS, PARALLEL = 20, 4
+# Boosting rounds of each rung of the search by budget.
+RUNGS = [50, 100, 200, 300]
+PRICE_TIERS = ["budget", "mid_range", "luxury"]
 RMSE_GATE = 50000.0
 CHURN_NUMERIC = ["tenure", "MonthlyCharges", "TotalCharges", "SeniorCitizen"]
 CHURN_CATEGORICAL = ["Contract", "InternetService", "PaymentMethod"]
 
 
-# Boosted-tree parameter names as other libraries spell them, mapped to MLlib's.
-BOOSTER_NAMES = {"max_depth": "maxDepth", "eta": "stepSize", "num_round": "maxIter", "subsample": "subsamplingRate",
-                 "colsample_bytree": "featureSubsetStrategy", "min_child_weight": "minInstancesPerNode",
-                 "gamma": "minInfoGain"}
-UNSUPPORTED_BOOSTER = {"lambda": "L2 leaf penalty", "alpha": "L1 leaf penalty"}
-
-
-def gbt_params(params: dict) -> dict:
-    """MLlib GBT settings from booster-style names; leaf penalties are rejected, not ignored.
-
-    Column sampling becomes a per-node fraction (MLlib samples features per
-    node, not per tree) and ``gamma`` maps loosely to the minimum information
-    gain of a split.
-    """
-    bad = sorted(k for k in params if k in UNSUPPORTED_BOOSTER)
-    if bad:
-        raise ValueError("MLlib boosted trees have no " + ", ".join(f"{k} ({UNSUPPORTED_BOOSTER[k]})" for k in bad))
-    out = {}
-    for k, v in params.items():
-        if k not in BOOSTER_NAMES:
-            raise ValueError(f"unknown boosted-tree parameter {k!r}")
-        name = BOOSTER_NAMES[k]
-        if name in ("maxDepth", "maxIter", "minInstancesPerNode"):
-            v = int(round(v))
-        elif name == "featureSubsetStrategy":
-            v = f"{float(v):g}"
-        else:
-            v = float(v)
-        out[name] = v
-    return out
-
-
 # -- data preparation ----------------------------------------------------------------
 
 def house_frame(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,25 +59,6 @@ def house_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     return filled.withColumn(LABEL, F.col(LABEL).cast("double"))
 
 
-def house_assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=HOUSE_FEATURES, outputCol="features")
-
-
-ROWS_PER_PARTITION = 200_000
-
-
-def training_input(df: DataFrame) -> DataFrame:
-    """Training rows sized to about ``ROWS_PER_PARTITION`` per partition, cached.
-
-    Tree learners run one job per tree level, each with a task per partition:
-    right-sized partitions keep many small fits from paying for idle tasks,
-    and large inputs still spread over the cluster.
-    """
-    n = df.count()
-    parts = max(1, -(-n // ROWS_PER_PARTITION))
-    return df.repartition(parts).cache()
-
-
 def churn_frame(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str]]:
     """Customers with a yes/no label, numeric gaps filled, categoricals one-hot encoded, and a split."""
     cust = churn.customers(spark, base_dir).withColumn("churn_class", F.lower(F.trim("Churn")))
@@ -123,71 +73,77 @@ def churn_frame(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str
     return encoded, CHURN_NUMERIC + vectors
 
 
-def _rmse(model, df: DataFrame) -> float:
-    out = model.transform(df).select(F.sqrt(F.avg((F.col("prediction") - F.col(LABEL)) ** 2)).alias("r")).first()
-    return out["r"]
+def fit_house_trees(frame: DataFrame, settings: Settings) -> Trial:
+    """Squared-error trees on the training split, with the loss on the validation split after each round."""
+    rows = frame.where(F.col("split").isin("train", "validation")).withColumn("validates", F.col("split") == "validation")
+    return boosting.fit(rows, HOUSE_FEATURES, LABEL, "block_id", settings, "validates")
+
+
+def rmse(model: Model, rows: DataFrame) -> float | None:
+    """Root mean squared error; None without rows."""
+    error = F.col("scores")[0] - F.col(LABEL)
+    return model.predict(rows, [LABEL]).select(F.sqrt(F.avg(error * error))).first()[0]
 
 
 # -- jobs ----------------------------------------------------------------------------------
 
 def train_gbt_regressor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Squared-error boosted trees on the training split; validation RMSE and a constant baseline."""
-    df = house_assembler().transform(house_frame(spark, base_dir)).select("split", "features", LABEL)
-    train = training_input(df.where(F.col("split") == "train"))
-    valid = training_input(df.where(F.col("split") == "validation"))
-    model = GBTRegressor(labelCol=LABEL, seed=SEED, **GBT_PARAMS).fit(train)
-    mean_label = train.agg(F.avg(LABEL)).first()[0]
-    constant = valid.select(F.sqrt(F.avg((F.col(LABEL) - mean_label) ** 2))).first()[0]
-    row = {"model": "gbt_regressor", "rounds": model.getNumTrees, "train_rows": train.count(),
-           "validation_rows": valid.count(), "validation_rmse": _rmse(model, valid),
-           "constant_rmse": constant}
-    train.unpersist()
-    valid.unpersist()
-    return spark.createDataFrame([row])
+    frame = house_frame(spark, base_dir)
+    trial = fit_house_trees(frame, HOUSE_TREES)
+    valid = frame.where(F.col("split") == "validation")
+    constant = valid.select(F.sqrt(F.avg((F.col(LABEL) - float(trial.model.base[0])) ** 2)), F.count("*")).first()
+    row = ("gbt_regressor", len(trial.model.trees), frame.where(F.col("split") == "train").count(), constant[1],
+           rmse(trial.model, valid), constant[0])
+    return spark.createDataFrame([row], "model string, rounds int, train_rows long, validation_rows long, "
+                                        "validation_rmse double, constant_rmse double")
 
 
 def train_early_stopping(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Boosted trees that stop after ``patience`` rounds without validation gain.
-
-    The validation loss of every round comes from ``evaluateEachIteration`` (a
-    distributed pass); the stopping round is the first round that is
-    ``patience`` rounds past the best so far.
-    """
-    df = house_assembler().transform(house_frame(spark, base_dir)).select("split", "features", LABEL)
-    train = training_input(df.where(F.col("split") == "train"))
-    valid = training_input(df.where(F.col("split") == "validation"))
-    p = EARLY_STOP
-    model = GBTRegressor(labelCol=LABEL, seed=SEED, maxDepth=p["maxDepth"], stepSize=p["stepSize"],
-                         maxIter=p["maxIter"], minInstancesPerNode=p["minInstancesPerNode"]).fit(train)
-    losses = model.evaluateEachIteration(valid, "squared")
-    best, best_round, stop = math.inf, 0, len(losses)
-    for r, loss in enumerate(losses, start=1):
-        if loss < best:
-            best, best_round = loss, r
-        elif r - best_round >= p["patience"]:
-            stop = r
-            break
-    train.unpersist()
-    valid.unpersist()
-    return spark.createDataFrame([{"best_round": best_round, "stopping_round": stop,
-                                   "max_rounds": p["maxIter"], "validation_rmse": math.sqrt(best)}])
+    """Boosted trees that train until ten rounds bring no validation gain; no later round is fitted."""
+    trial = fit_house_trees(house_frame(spark, base_dir), EARLY_STOP)
+    best = math.sqrt(trial.history[trial.best_round - 1]) if trial.history else None
+    return spark.createDataFrame([(trial.best_round, len(trial.history), EARLY_STOP.rounds, best)],
+                                 "best_round int, stopping_round int, max_rounds int, validation_rmse double")
 
 
 def train_gbt_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Boosted-tree churn classifier; validation AUC, accuracy and log loss."""
-    frame, cols = churn_frame(spark, base_dir)
-    df = VectorAssembler(inputCols=cols, outputCol="features").transform(frame).cache()
-    train, valid = df.where(F.col("split") == "train"), df.where(F.col("split") == "validation")
-    model = GBTClassifier(labelCol="label", seed=SEED, maxDepth=5, maxIter=50, stepSize=0.1).fit(train)
-    scored = (model.transform(valid)
-              .select(vector_to_array("probability")[1].alias("score"), F.col("label").cast("int").alias("y")))
+    frame, _ = churn_frame(spark, base_dir)
+    codes = [f"{c}_code" for c in CHURN_CATEGORICAL]
+    indexer = StringIndexer(inputCols=CHURN_CATEGORICAL, outputCols=codes, handleInvalid="keep", stringOrderType="alphabetAsc")
+    rows = indexer.fit(frame.where(F.col("split") == "train")).transform(frame)
+    model = boosting.fit(rows.where(F.col("split") == "train"), [*CHURN_NUMERIC, *codes], "label", churn.KEY, CHURN_TREES, objective="logistic").model
+    scored = model.predict(rows.where(F.col("split") == "validation"), ["label"]).select(
+        F.col("scores")[0].alias("score"), F.col("label").cast("int").alias("y"))
     auc = evaluation.roc_auc(scored).first()["auc"]
     loss = evaluation.log_loss(scored).first()
-    df.unpersist()
     return spark.createDataFrame([{"model": "gbt_classifier", "validation_rows": loss["n"], "auc": auc,
                                    "accuracy": loss["accuracy"], "log_loss": loss["loss"]}])
 
 
+def classify_price_tier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Boosted trees that tell a house's price tier from its other properties, as a confusion table.
+
+    The first four fifths of the source files, by name, train; the rest validate.
+    Every pair of tiers has a row.  Nothing that holds the price is a feature.
+    """
+    sales = housing.transform_sales(housing.raw_sales(spark, base_dir), 0, keep=["source_file"])
+    sales = sales.withColumn("zip_area", F.substring("zip_code", 1, 5).cast("double")).withColumn("key", F.xxhash64(*sales.columns))
+    tier = F.array_position(F.array(*map(F.lit, PRICE_TIERS)), F.col("price_category")).cast("int") - 1
+    files = row_numbers(sales.select("source_file").distinct(), ["source_file"], name="file_no")
+    files = files.withColumn("validates", F.col("file_no") > files.count() * 4 // 5)
+    rows = sales.withColumn("tier", tier).join(files, "source_file")
+    names = ["num_bedrooms", "num_bathrooms", "sq_ft_living", "sq_ft_lot", "year_built", "year_renovated", "zip_area"]
+    model = boosting.fit(rows.where("not validates"), names, "tier", "key", HOUSE_TREES, objective="softmax", classes=len(PRICE_TIERS)).model
+    guess = F.array_position("scores", F.array_max("scores")).cast("int") - 1
+    found = model.predict(rows.where("validates"), ["tier"]).groupBy("tier", guess.alias("guess")).count().collect()
+    counts = {(r.tier, r.guess): r["count"] for r in found}
+    pairs = [(a, p, counts.get((i, j), 0), sum(n for (t, _), n in counts.items() if t == i))
+             for i, a in enumerate(PRICE_TIERS) for j, p in enumerate(PRICE_TIERS)]
+    return spark.createDataFrame(pairs, "actual string, predicted string, rows long, actual_rows long")
+
+
 def train_mlp_churn(spark: SparkSession, base_dir: str, epochs: int = 10) -> DataFrame:
     """Two 64-unit hidden layers on standardised features; loss and accuracy after each epoch.
 
@@ -217,37 +173,54 @@ def train_mlp_churn(spark: SparkSession, base_dir: str, epochs: int = 10) -> Dat
     return spark.createDataFrame(rows)
 
 
-def _trial_params(rng: random.Random) -> dict:
+def drawn_settings(rng: random.Random, rounds: int | None = None) -> Settings:
+    """Random settings within the search ranges; ``rounds`` are drawn too unless given."""
     r = TUNING_RANGES
-    return {"maxDepth": rng.randint(*r["maxDepth"]),
-            "stepSize": math.exp(rng.uniform(math.log(r["stepSize"][0]), math.log(r["stepSize"][1]))),
-            "maxIter": rng.randint(*r["maxIter"]),
-            "subsamplingRate": rng.uniform(*r["subsamplingRate"]),
-            "featureSubsetStrategy": f"{rng.uniform(*r['featureSubsetStrategy']):.3f}",
-            "minInstancesPerNode": rng.randint(*r["minInstancesPerNode"])}
+    return Settings(depth=rng.randint(*r["depth"]), rate=math.exp(rng.uniform(*map(math.log, r["rate"]))),
+                    row_sampling=rng.uniform(*r["row_sampling"]), column_sampling=rng.uniform(*r["column_sampling"]),
+                    min_child_weight=rng.randint(*r["min_child_weight"]), rounds=rounds or rng.randint(*r["rounds"]), seed=SEED)
 
 
 def tune_gbt(spark: SparkSession, base_dir: str, trials: int = TRIALS, parallel: int = PARALLEL) -> DataFrame:
-    """Seeded random search, ``parallel`` fits at a time; all trials with the best flagged."""
-    df = house_assembler().transform(house_frame(spark, base_dir)).select("split", "features", LABEL)
-    train = training_input(df.where(F.col("split") == "train"))
-    valid = training_input(df.where(F.col("split") == "validation"))
-    rng = random.Random(SEED)
-    grid = [_trial_params(rng) for _ in range(trials)]
-
-    def run(i_params):
-        i, params = i_params
-        model = GBTRegressor(labelCol=LABEL, seed=SEED, **params).fit(train)
-        return {"trial": i + 1, **{k: str(v) for k, v in params.items()}, "validation_rmse": _rmse(model, valid)}
-
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        results = list(pool.map(run, enumerate(grid)))
-    train.unpersist()
-    valid.unpersist()
-    best = min(results, key=lambda r: (r["validation_rmse"], r["trial"]))["trial"]
-    for r in results:
-        r["best"] = r["trial"] == best
-    return spark.createDataFrame(results)
+    """Seeded random search, ``parallel`` trials at a time; all trials with the best flagged."""
+    rows = house_frame(spark, base_dir).where(F.col("split") != "test").withColumn("validates", F.col("split") == "validation")
+    booster, rng = Booster(rows, HOUSE_FEATURES, LABEL, "block_id", "validates"), random.Random(SEED)
+    tried = [booster.add(drawn_settings(rng)) for _ in range(trials)]
+    for i in range(0, trials, parallel):
+        booster.grow(tried[i : i + parallel])
+    booster.close()
+    errors = [math.sqrt(t.history[-1]) if t.history else None for t in tried]
+    best = min(range(trials), key=lambda i: (errors[i] is None, errors[i], i))
+    found = [(i + 1, t.settings.depth, t.settings.rate, t.settings.rounds, t.settings.row_sampling, t.settings.column_sampling,
+              int(t.settings.min_child_weight), errors[i], i == best) for i, t in enumerate(tried)]
+    return spark.createDataFrame(found, "trial int, max_depth int, learning_rate double, rounds int, row_sampling double, "
+                                        "column_sampling double, min_child_weight int, validation_rmse double, best boolean")
+
+
+def tuning_trials_by_budget(spark: SparkSession, base_dir: str, trials: int = TRIALS) -> DataFrame:
+    """Successive halving: after each rung the better half of the trials goes on, from where it is, to more rounds.
+
+    One row per rung and trial in it.  No round is ever fitted twice, so a
+    trial's rounds are also what it has cost.
+    """
+    blocks = splitting.split_ordered(housing.blocks(spark, base_dir), "block_id")
+    indexer = StringIndexer(inputCol="ocean_proximity", outputCol="ocean_code", handleInvalid="keep", stringOrderType="alphabetAsc")
+    blocks = indexer.fit(blocks).transform(blocks).withColumn("validates", F.col("split") == "validation")
+    booster, rng = Booster(blocks, [*HOUSE_FEATURES, "ocean_code"], LABEL, "block_id", "validates"), random.Random(SEED)
+    going, found = [booster.add(drawn_settings(rng, RUNGS[-1])) for _ in range(trials)], []
+    for rung, rounds in enumerate(RUNGS, start=1):
+        booster.grow(going, rounds - len(going[0].model.trees))
+        going.sort(key=lambda t: (t.history[-1], t.number))
+        kept = 0 if rounds == RUNGS[-1] else -(-len(going) // 2)
+        for rank, t in enumerate(going, start=1):
+            s = t.settings
+            found.append((rung, rank, t.number + 1, s.depth, s.rate, s.row_sampling, s.column_sampling, int(s.min_child_weight),
+                          rounds, len(t.model.trees), math.sqrt(t.history[-1]), rank <= kept))
+        going = going[:kept]
+    booster.close()
+    return spark.createDataFrame(found, "rung int, rank int, trial int, max_depth int, learning_rate double, row_sampling double, "
+                                        "column_sampling double, min_child_weight int, rounds int, rounds_spent int, "
+                                        "validation_rmse double, promoted boolean")
 
 
 def model_round_trip(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
@@ -270,20 +243,12 @@ def model_round_trip(spark: SparkSession, base_dir: str, path: str | None = None
                     F.max(F.abs(F.col("p1") - F.col("p2"))).alias("max_abs_diff"))
 
 
-def _house_model(spark: SparkSession, base_dir: str):
-    frame = house_frame(spark, base_dir)
-    train = house_assembler().transform(frame.where(F.col("split") == "train"))
-    model = GBTRegressor(labelCol=LABEL, seed=SEED, **GBT_PARAMS).fit(train)
-    return frame, model
-
-
 def shap_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact Shapley values of the house-price model for every block, baseline = feature means."""
-    frame, model = _house_model(spark, base_dir)
+    frame = house_frame(spark, base_dir)
     means = features.fit_standard(frame.where(F.col("split") == "train"), HOUSE_FEATURES)
-    baseline = {f: means[f][0] for f in HOUSE_FEATURES}
-    return explain.shapley_values(model, frame, "block_id", HOUSE_FEATURES, baseline,
-                                  house_assembler().transform)
+    model = fit_house_trees(frame, HOUSE_TREES).model
+    return explain.tree_shapley_values(model, frame, "block_id", {f: means[f][0] for f in HOUSE_FEATURES})
 
 
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -300,20 +265,18 @@ def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
 def train_evaluate_gate(spark: SparkSession, base_dir: str, threshold: float = RMSE_GATE,
                         registry_dir: str | None = None) -> DataFrame:
     """Prepare, split, train, test, gate; the model is registered only when the gate passes."""
-    df = house_assembler().transform(house_frame(spark, base_dir)).select("split", "features", LABEL)
-    train = training_input(df.where(F.col("split") == "train"))
-    model = GBTRegressor(labelCol=LABEL, seed=SEED, **GBT_PARAMS).fit(train)
-    test_rmse = _rmse(model, df.where(F.col("split") == "test"))
+    frame = house_frame(spark, base_dir)
+    model = fit_house_trees(frame, HOUSE_TREES).model
+    test_rmse = rmse(model, frame.where(F.col("split") == "test"))
     passed = test_rmse is not None and test_rmse < threshold
     registered = None
     if passed:
         root = registry_dir or run_dir(spark, "model_registry")
         registered = f"{root}/house-price/model"
-        model.write().save(registered)
+        model.save(spark, registered)
         spark.createDataFrame([{"package_group": "house-price", "model_path": registered,
                                 "test_rmse": test_rmse, "approval_status": "Approved"}]) \
             .write.mode("append").json(f"{root}/events")
-    train.unpersist()
     return spark.createDataFrame([{"test_rmse": test_rmse, "threshold": threshold, "passed": passed,
                                    "registered_path": registered}],
                                  "test_rmse double, threshold double, passed boolean, registered_path string")

@@ -49,12 +49,12 @@ def test_roc_points_brute_force(spark):
         assert math.isclose(got[t][0], fpr) and math.isclose(got[t][1], tpr)
 
 
-def test_row_number_global_matches_sort(spark):
+def test_row_numbers_match_sort(spark):
     rng = random.Random(3)
     # Made-up keys with many repeats of one value, as a hot key would be.
     vals = [(i, rng.choice([5.0] * 20 + [rng.random() for _ in range(5)])) for i in range(500)]
     df = spark.createDataFrame(vals, "id long, v double")
-    out = ranking.row_number_global(df, [F.col("v"), F.col("id")], ranking.quantile_bucket(df, "v", 16))
+    out = ranking.row_numbers(df, ["v", "id"], range_rows=60)
     got = {r["id"]: r["row_no"] for r in out.collect()}
     want = {i: n + 1 for n, (i, _) in enumerate(sorted(vals, key=lambda t: (t[1], t[0])))}
     assert got == want

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tabml.operators import features, scaling
@@ -31,6 +32,8 @@ def test_unusable_payloads_are_set_aside(spark, tmp_path):
 
 
 def test_every_customer_has_a_rank(spark, data_dir, tmp_path):
+    # A session that has observed an earlier query can no longer be sent to tasks.
+    spark.range(3).observe(Observation("seen"), F.count("*").alias("n")).collect()
     rows = retraining.churn_risk_scores(spark, f"{data_dir}/odd", str(tmp_path / "scores")).collect()
     ordered = sorted(rows, key=lambda r: (-r.churn_probability, r.customerID))
     assert [r.risk_rank for r in ordered] == list(range(1, len(rows) + 1))
