@@ -1,86 +1,141 @@
-"""Exact k-nearest-neighbour join without a cross join.
-
-Points are hashed to a grid of cell size h in the (standardised) feature
-space.  Each query is sent to its own and the adjacent cells and compared with
-the points there.  When the k-th nearest candidate lies within distance h, no
-point outside those cells can be closer, so the answer is exact; queries that
-fail the test go to the next round with twice the cell size.  Every round only
-handles the unresolved queries, and the last round (cell larger than the
-data's range) compares a query with all points.
+"""Exact k-nearest-neighbour join by a tree of regions, without a cross join.
+
+A sample of the points is halved again and again along its widest dimension
+until each region holds a few dozen of them.  All points are sent to their region.
+The sampled points around a query already bound how far its neighbours can be,
+so the query visits the regions within that distance and no others.  Regions
+follow the points: where they crowd, regions are small.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabml.session import ensure_checkpoint_dir
 
+#: Share of the points that is sampled, and the least and largest sample.  The
+#: largest one bounds what the Spark driver and each task hold.
+SAMPLE_SHARE, LEAST_SAMPLE, LARGEST_SAMPLE = 0.02, 2_000, 200_000
+REGION_SAMPLE = 32
+
+
+@dataclass
+class Regions:
+    """A binary tree; a negative child -r - 1 stands for region r, whose sampled points are ``near[r]``."""
+
+    axis: list[int] = field(default_factory=list)
+    cut: list[float] = field(default_factory=list)
+    child: list[list[int]] = field(default_factory=list)
+    near: list[np.ndarray] = field(default_factory=list)
+
+    @classmethod
+    def of(cls, sample: np.ndarray, least: int) -> Regions:
+        """Regions with ``least`` sampled points or more each, where there are as many."""
+        tree = cls()
+        todo = [(sample, None, 0)]  # points, parent node and side
+        while todo:
+            points, parent, side = todo.pop()
+            spread = np.ptp(points, axis=0) if len(points) else np.zeros(1)
+            axis = int(spread.argmax())
+            here = len(tree.axis)
+            if spread[axis] > 0:
+                values = points[:, axis]
+                cut = np.median(values)
+                cut = cut if cut < values.max() else values[values < cut].max()
+                left = values <= cut
+            if len(points) < 2 * least or spread[axis] <= 0 or min(left.sum(), (~left).sum()) < least:
+                here = -len(tree.near) - 1
+                tree.near.append(points)
+            else:
+                tree.axis.append(axis)
+                tree.cut.append(float(cut))
+                tree.child.append([0, 0])
+                todo += [(points[left], here, 0), (points[~left], here, 1)]
+            if parent is not None:
+                tree.child[parent][side] = here
+        return tree
+
+    def within(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Point and region for each region that may hold something within ``reach`` of the point."""
+        if not self.axis:
+            return np.arange(len(points)), np.zeros(len(points), np.int64)
+        axis, cut, child = np.array(self.axis), np.array(self.cut), np.array(self.child)
+        row, node, found = np.arange(len(points)), np.zeros(len(points), np.int64), []
+        while len(row):
+            beyond = points[row, axis[node]] - cut[node]
+            sides = [(beyond <= reach[row], 0), (beyond > -reach[row], 1)]
+            row, node = (np.concatenate(x) for x in zip(*((row[s], child[node[s], k]) for s, k in sides)))
+            found.append((row[node < 0], -node[node < 0] - 1))
+            row, node = row[node >= 0], node[node >= 0]
+        return tuple(np.concatenate(x) for x in zip(*found))
+
+    def reach(self, points: np.ndarray, k: int) -> np.ndarray:
+        """A distance within which each point has ``k`` others; infinite if the sample can't tell."""
+        row, region = self.within(points, np.zeros(len(points)))
+        order, out = np.argsort(region, kind="stable"), np.full(len(points), np.inf)
+        row, region = row[order], region[order]
+        for a, b in zip(*(np.searchsorted(region, np.unique(region), side) for side in ("left", "right"))):
+            sample = self.near[region[a]]
+            for i in range(a, b if len(sample) >= k else a, 1024):
+                part = row[i : min(i + 1024, b)]
+                far = np.sqrt(((points[part][:, None] - sample) ** 2).sum(2))
+                # A little more, against rounding.
+                out[part] = np.partition(far, k - 1, axis=1)[:, k - 1] * (1 + 1e-9)
+        return out
+
+
+def in_regions(df: DataFrame, id_col: str, dims: Sequence[str], place: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """A row of ``df`` (id and dimensions) for each region that ``place`` gives it, with the region as ``_region``."""
+    fields = [df.schema[c] for c in (id_col, *dims)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = np.stack([batch.column(d).to_numpy(zero_copy_only=False) for d in dims], axis=1)
+            row, region = place(points)
+            yield pa.RecordBatch.from_arrays([*(c.take(pa.array(row)) for c in batch.columns), pa.array(region, pa.int32())],
+                                             [*batch.schema.names, "_region"])
+
+    return df.select(id_col, *dims).mapInArrow(run, T.StructType([*fields, T.StructField("_region", T.IntegerType())]))
+
 
 def knn(queries: DataFrame, points: DataFrame, query_id: str, point_id: str, dims: Sequence[str], k: int,
-        cell: float | None = None, exclude_self: bool = False) -> DataFrame:
+        exclude_self: bool = False) -> DataFrame:
     """The k nearest points of each query: ``query_id, point_id, distance, rank``.
 
     Ties in distance go to the smaller point id.  Rows with a NULL, NaN or
     infinite coordinate take no part.  With ``exclude_self`` a point never neighbours the query
-    with the same id.
+    with the same id.  Queries get fewer rows where there are fewer points.
     """
     ensure_checkpoint_dir(queries.sparkSession)
-    dims = list(dims)
-    q_all = queries.select(F.col(query_id).alias("_qid"), *[F.col(d).cast("double").alias(f"_q_{d}") for d in dims]) \
-        .dropna()
-    p_all = points.select(F.col(point_id).alias("_pid"), *[F.col(d).cast("double").alias(f"_p_{d}") for d in dims]) \
-        .dropna()
-    q_all = q_all.where(" and ".join(f"abs(`_q_{d}`) < double('infinity')" for d in dims))
-    p_all = p_all.where(" and ".join(f"abs(`_p_{d}`) < double('infinity')" for d in dims))
-    span_row = p_all.agg(F.count(F.lit(1)).alias("_n"),
-                         *[F.max(F.col(f"_p_{d}")) - F.min(F.col(f"_p_{d}")) for d in dims]).first()
-    n_points = span_row[0]
-    span = max([abs(v) for v in list(span_row)[1:] if v is not None] + [0.0])
-    qspan = q_all.agg(*[F.max(F.col(f"_q_{d}")) - F.min(F.col(f"_q_{d}")) for d in dims]).first()
-    span = max([span] + [abs(v) for v in qspan if v is not None]) * 2 + 1.0
-    offsets = list(itertools.product((-1, 0, 1), repeat=len(dims)))
-    found = []
-    pending = q_all
-    # First cell size: about k points expected in a cell of standardised data
-    # spread over roughly four units per dimension.
-    h = cell or max(4.0 * (max(k, 1) / max(n_points, 1)) ** (1.0 / len(dims)), 1e-6)
-    while True:
-        last_round = h >= span
-        shifted = F.array(*[F.struct(*[(F.floor(F.col(f"_q_{d}") / h) + o).cast("long").alias(f"_c{i}")
-                                       for i, (d, o) in enumerate(zip(dims, off))]) for off in offsets])
-        q = pending.select("*", F.explode(shifted).alias("_cell")).select(
-            "*", *[F.col(f"_cell._c{i}").alias(f"_c{i}") for i in range(len(dims))]).drop("_cell")
-        p = p_all.select("*", *[F.floor(F.col(f"_p_{d}") / h).cast("long").alias(f"_c{i}")
-                                for i, d in enumerate(dims)])
-        cand = q.join(p, [f"_c{i}" for i in range(len(dims))])
-        if exclude_self:
-            cand = cand.where(F.col("_qid") != F.col("_pid"))
-        dist = F.sqrt(sum((F.col(f"_q_{d}") - F.col(f"_p_{d}")) ** 2 for d in dims))
-        w = Window.partitionBy("_qid").orderBy("_dist", "_pid")
-        ranked = (cand.select("_qid", "_pid", dist.alias("_dist"))
-                  .withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k))
-        if last_round:
-            found.append(ranked)
-            break
-        # Written once: both the test below and the result read the candidates.
-        ranked = ranked.checkpoint()
-        ok = (ranked.groupBy("_qid").agg(F.count(F.lit(1)).alias("_n"), F.max("_dist").alias("_dk"))
-              .where((F.col("_n") == k) & (F.col("_dk") <= h)).select("_qid"))
-        # The queries left over are written to the shared checkpoint folder: the
-        # next round starts from them without the lineage of earlier rounds, and
-        # an executor loss does not redo finished rounds.
-        remaining = pending.join(ok, "_qid", "left_anti").checkpoint(eager=True)
-        found.append(ranked.join(remaining, "_qid", "left_anti"))
-        pending = remaining
-        if pending.isEmpty():
-            break
-        h *= 2
-    out = found[0]
-    for part in found[1:]:
-        out = out.unionByName(part)
-    return out.select(F.col("_qid").alias(query_id), F.col("_pid").alias(point_id),
-                      F.col("_dist").alias("distance"), F.col("_rank").cast("int").alias("rank"))
+    dims, wanted = list(dims), k + exclude_self
+
+    def sound(df: DataFrame, id_col: str, name: str) -> DataFrame:
+        rows = df.select(F.col(id_col).alias(f"_{name}id"), *[F.col(d).cast("double").alias(f"_{name}_{i}") for i, d in enumerate(dims)])
+        return rows.dropna().where(" and ".join(f"abs(_{name}_{i}) < double('infinity')" for i in range(len(dims))))
+
+    asked, known = sound(queries, query_id, "q"), sound(points, point_id, "p")
+    q_dims, p_dims = ([f"_{name}_{i}" for i in range(len(dims))] for name in "qp")
+    # Of points in one spot only those of the smallest ids can be among the nearest.
+    place = F.row_number().over(Window.partitionBy(*p_dims).orderBy("_pid"))
+    known = known.withColumn("_place", place).where(F.col("_place") <= wanted).drop("_place").checkpoint()
+    n = known.count()
+    share = min(1.0, max(SAMPLE_SHARE, LEAST_SAMPLE / max(n, 1)), LARGEST_SAMPLE / max(n, 1))
+    chosen = known.where(F.pmod(F.xxhash64("_pid"), F.lit(1_000_000)) < round(1_000_000 * share)).select(*p_dims)
+    tree = Regions.of(chosen.toPandas().to_numpy(np.float64).reshape(-1, len(dims)), max(REGION_SAMPLE, wanted))
+    shared = queries.sparkSession.sparkContext.broadcast(tree)
+    known = in_regions(known, "_pid", p_dims, lambda x: shared.value.within(x, np.zeros(len(x))))
+    asked = in_regions(asked, "_qid", q_dims, lambda x: shared.value.within(x, shared.value.reach(x, wanted)))
+    pairs = asked.join(known, "_region")
+    if exclude_self:
+        pairs = pairs.where(F.col("_qid") != F.col("_pid"))
+    distance = F.sqrt(sum((F.col(a) - F.col(b)) ** 2 for a, b in zip(q_dims, p_dims)))
+    rank = F.row_number().over(Window.partitionBy("_qid").orderBy("distance", "_pid"))
+    ranked = pairs.select("_qid", "_pid", distance.alias("distance")).withColumn("rank", rank).where(F.col("rank") <= k)
+    return ranked.select(F.col("_qid").alias(query_id), F.col("_pid").alias(point_id), "distance", "rank")

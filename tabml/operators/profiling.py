@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabml.functions.columns import nan_to_null
+from tabml.operators.cleaning import select_by_type
 from tabml.operators.quantiles import quantile_columns
 
 
@@ -79,11 +80,4 @@ def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def string_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
-    return [f.name for f in df.schema.fields
-            if f.dataType.typeName() == "string" and f.name not in exclude]
-
-
-def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
-    kinds = ("integer", "long", "short", "byte", "double", "float", "decimal")
-    return [f.name for f in df.schema.fields
-            if f.dataType.typeName() in kinds and f.name not in exclude]
+    return [c for c in select_by_type(df, ["string"]).columns if c not in exclude]

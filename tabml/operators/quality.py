@@ -122,7 +122,10 @@ def category_offenders(df: DataFrame, allowed: dict) -> DataFrame:
 
 
 def iqr_outliers(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
-    """Quartiles, fences at k IQR, and the count and share of values strictly outside."""
+    """Quartiles, fences at k IQR, and the count and share of values strictly outside; a row for every column.
+
+    A column without values has no quartiles, no share and no outliers.
+    """
     quart = quantile_columns(df, columns, [0.25, 0.75]).select(
         "column_name", F.col("q_0").alias("q1"), F.col("q_1").alias("q3"))
     fences = (quart.withColumn("iqr", F.col("q3") - F.col("q1"))
@@ -135,11 +138,11 @@ def iqr_outliers(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataF
                    F.count(F.lit(1)).alias("n"),
                    F.count_if((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper")))
                    .alias("outliers")))
-    return (fences.join(counted, "column_name", "left")
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return (names.join(fences, "column_name", "left").join(counted, "column_name", "left")
             .select("column_name", "q1", "q3", "iqr", "lower", "upper",
                     F.coalesce("outliers", F.lit(0)).cast("long").alias("outliers"),
-                    F.coalesce(F.try_divide(F.lit(100.0) * F.col("outliers"), F.col("n")), F.lit(0.0))
-                    .alias("percent"),
+                    F.try_divide(F.lit(100.0) * F.col("outliers"), F.col("n")).alias("percent"),
                     (F.coalesce("outliers", F.lit(0)) > 0).alias("issue")))
 
 
@@ -188,13 +191,17 @@ def quality_report(df: DataFrame, rules: RuleSet) -> DataFrame:
     present = [c for c in rules.schema if c in df.columns]
     def metric(name, value):
         return F.struct(F.lit(name).alias("metric"), value.cast("long").alias("value"))
+    def broken(flags):
+        return sum((f.cast("int") for f in flags), F.lit(0))
+    # NULLs, ranges and categories come from one pass over the table.
+    nulls = broken(F.lit(100.0) * F.count_if(_missing(df, c)) > F.lit(rules.null_limit_percent) * F.count("*") for c in present)
+    ranges = broken(F.count_if((nan_to_null(c) < lo) | (nan_to_null(c) > hi)) > 0
+                    for c, (lo, hi) in rules.ranges.items() if c in df.columns)
+    categories = broken(F.count_if(F.col(c).isNotNull() & ~F.col(c).cast("string").isin(list(allowed))) > 0
+                        for c, allowed in rules.categories.items() if c in df.columns)
     parts = [
-        null_profile(df.select(*present), rules.null_limit_percent).where(
-            (F.col("column_name") != "*") & F.col("issue")).agg(metric("null_issues", F.count(F.lit(1))).alias("m")),
-        range_offenders(df, {c: b for c, b in rules.ranges.items() if c in df.columns}).agg(
-            metric("range_issues", F.count_distinct("column_name")).alias("m")),
-        category_offenders(df, {c: v for c, v in rules.categories.items() if c in df.columns}).agg(
-            metric("category_issues", F.count_distinct("column_name")).alias("m")),
+        df.agg(F.array(metric("null_issues", nulls), metric("range_issues", ranges), metric("category_issues", categories))
+               .alias("all")).select(F.explode("all").alias("m")),
         iqr_outliers(df, [c for c in rules.outlier_columns if c in df.columns]).agg(
             metric("outlier_issues", F.count_if("issue")).alias("m")),
         nan_as_null(df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).agg(
@@ -203,7 +210,7 @@ def quality_report(df: DataFrame, rules: RuleSet) -> DataFrame:
     long_parts = parts[0]
     for p in parts[1:]:
         long_parts = long_parts.unionByName(p)
-    # Five one-row results side by side: a single aggregation over five rows.
+    # Few one-row results side by side: a single aggregation over them.
     one = long_parts.agg(*[F.max(F.when(F.col("m.metric") == n, F.col("m.value"))).alias(n) for n in
                            ("null_issues", "range_issues", "category_issues", "outlier_issues", "duplicate_rows")])
     issues = (F.lit(schema_issues) + F.col("null_issues") + F.col("range_issues")

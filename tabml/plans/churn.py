@@ -194,10 +194,10 @@ def quarantine_rows(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
 
 def churn_quality_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One-row quality report, also written as JSON."""
-    report = quality.quality_report(records(spark, base_dir), RULES)
-    write_json_report(report, out_dir or run_dir(spark, "churn_quality_report"))
-    return report
+    """One-row quality report, written as JSON and read back."""
+    report, path = quality.quality_report(records(spark, base_dir), RULES), out_dir or run_dir(spark, "churn_quality_report")
+    write_json_report(report, path)
+    return spark.read.schema(report.schema).json(path)
 
 
 # -- features -------------------------------------------------------------------

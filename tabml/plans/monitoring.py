@@ -9,8 +9,9 @@ from tabml.functions.columns import hash_unit, window_start
 from tabml.operators import scaling, sequence, windows
 from tabml.operators.joins import broadcast_if_small
 from tabml.operators.quantiles import exact_quantiles
+from tabml.operators.ranking import join_null_safe
 from tabml.plans import traffic
-from tabml.session import run_dir
+from tabml.session import ensure_checkpoint_dir, run_dir
 from tabml.sources.tables import read_table
 
 GRID_START = "2026-03-02 00:00:00"
@@ -22,6 +23,8 @@ CALLS_PER_INSTANCE = 70
 MIN_INSTANCES, MAX_INSTANCES = 1, 4
 HOURS_IN_RANGE = 336
 CAPTURE_SEED = "capture-1"
+# Captured requests per file, at most about.
+CAPTURE_FILE_ROWS = 200_000
 ROUTE_SEED = "route-1"
 
 
@@ -200,26 +203,28 @@ def fill_forward_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def capture_sample(spark: SparkSession, base_dir: str, percent: float = 100.0, capture: str = "both",
-                   out_dir: str | None = None, files_per_hour: int = 2) -> DataFrame:
+                   out_dir: str | None = None) -> DataFrame:
     """A reproducible percentage of requests with input, output or both, written as JSON lines.
 
     The selection value is a hash of the request id, so a smaller percentage
     keeps a subset of what a larger one keeps.
     """
+    ensure_checkpoint_dir(spark)
     req = traffic.requests(spark, base_dir, ["ts", "endpoint", "variant", "payload", "response"])
     keep_in = capture in ("input", "both")
     keep_out = capture in ("output", "both")
     kept = req.where(hash_unit(CAPTURE_SEED, "request_id") < percent / 100.0).select(
         "request_id", "ts", "endpoint", "variant",
         (F.col("payload") if keep_in else F.lit(None).cast("string")).alias("captured_input"),
-        (F.col("response") if keep_out else F.lit(None).cast("string")).alias("captured_output"))
+        (F.col("response") if keep_out else F.lit(None).cast("string")).alias("captured_output")).checkpoint()
     path = out_dir or run_dir(spark, "capture_sample")
-    # Clustering by the output folders gives few files per endpoint and hour; a
-    # hash of the request id splits each hour over ``files_per_hour`` tasks so
-    # a busy endpoint's hour is not one task.
     hourly = kept.withColumn("hour", F.date_format(window_start("ts", 3600), "yyyy-MM-dd-HH"))
-    salt = F.pmod(F.xxhash64("request_id"), F.lit(files_per_hour))
-    (hourly.repartition("endpoint", "hour", salt)
+    # Rows are clustered by the output folders, so that an hour has few files.  A busy endpoint's hour
+    # is written by as many tasks as its rows fill files.
+    sizes = hourly.groupBy("endpoint", "hour").agg(F.ceil(F.count("*") / CAPTURE_FILE_ROWS).alias("files"))
+    sized = join_null_safe(hourly, broadcast_if_small(sizes), ["endpoint", "hour"])
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (sized.repartition(tasks, "endpoint", "hour", F.pmod(F.xxhash64("request_id"), F.col("files"))).drop("files")
      .write.mode("errorifexists").partitionBy("endpoint", "hour").json(path))
     return kept
 

@@ -26,6 +26,7 @@ from tabml.operators.boosting import Booster, Model, Settings, Trial
 from tabml.operators.ranking import row_numbers
 from tabml.plans import churn, housing, traffic
 from tabml.session import run_dir
+from tabml.sources.files import json_lines
 
 log = logging.getLogger(__name__)
 
@@ -306,9 +307,7 @@ def batch_score_payloads(spark: SparkSession, base_dir: str, out_dir: str | None
     scored = model.transform(assembler.transform(ok)).select("request_id", "line_no", "prediction")
     bad = parsed.where(F.col("_x").isNull()).select("request_id", "line_no",
                                                     F.lit(None).cast("double").alias("prediction"))
-    out = scored.unionByName(bad)
-    out.write.mode("errorifexists").json(out_dir or run_dir(spark, "batch_score_payloads"))
-    return out
+    return json_lines(scored.unionByName(bad), out_dir or run_dir(spark, "batch_score_payloads"))
 
 
 def score_custom_model(spark: SparkSession, base_dir: str) -> DataFrame:

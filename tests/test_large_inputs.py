@@ -43,7 +43,7 @@ def test_one_hot_takes_any_number_of_levels(spark):
 def test_neighbours_of_a_far_query_are_found(spark):
     points = spark.createDataFrame([(i, float(i)) for i in range(4)], "p long, x double")
     queries = spark.createDataFrame([(1, 0.2), (2, 2.0**41), (3, float("inf"))], "q long, x double")
-    found = neighbors.knn(queries, points, "q", "p", ["x"], 2, cell=0.5).collect()
+    found = neighbors.knn(queries, points, "q", "p", ["x"], 2).collect()
     assert sorted((r.q, r["rank"], r.p) for r in found) == [(1, 1, 0), (1, 2, 1), (2, 1, 3), (2, 2, 2)]
 
 

@@ -134,3 +134,11 @@ def test_exact_quantiles_with_coarse_sketch(spark, accuracy):
     for k, g in frame.groupby("k"):
         for q in probs:
             assert math.isclose(got[(k, q)], g["value"].quantile(q, interpolation="linear"), rel_tol=1e-12)
+
+
+def test_a_column_of_nulls_has_an_outlier_row(spark):
+    from tabml.operators.quality import iqr_outliers
+    df = spark.createDataFrame([(1.0, None), (2.0, float("nan")), (99.0, None), (1.5, None), (1.2, None)], "a double, b double")
+    rows = {r.column_name: r for r in iqr_outliers(df, ["a", "b"]).collect()}
+    assert rows["a"].outliers == 1 and rows["a"].issue
+    assert (rows["b"].q1, rows["b"].lower, rows["b"].outliers, rows["b"].percent, rows["b"].issue) == (None, None, 0, None, False)
