@@ -70,8 +70,8 @@ def learn(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[list[str
     return langs, np.log(table / table.sum(0)).astype(np.float32)
 
 
-def mixtures(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Main language and its share for each text with words.
+def mixtures(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The share of each language in each text with words; languages outside the selected set have none.
 
     ``words`` holds the likelihood of each word under each language, scaled to
     at most 1; ``first`` the first word of each text.
@@ -100,13 +100,13 @@ def mixtures(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarr
         best, size = np.where(better, fitness, best), np.where(better, k + 1, size)
     chosen = np.zeros_like(share)
     np.put_along_axis(chosen, order, (np.arange(words.shape[1]) < size[:, None]).astype(np.float32), axis=1)
-    share = fit(np.maximum(share, 1e-6) * chosen)
-    return share.argmax(1), share.max(1)
+    return fit(np.maximum(share, 1e-6) * chosen)
 
 
 def identify(docs: DataFrame, langs: list[str], table: np.ndarray, keep: Sequence[str] | None = None) -> DataFrame:
-    """``docs`` with lang_pred, the main language of each whole ``text``, and score, its share of the words.
+    """``docs`` with lang_pred, the main language of each whole ``text``, score, its share of the words, and lang_shares.
 
+    lang_shares maps each language that the text is written in to its share, the largest first.
     A null text and one without letters get ``und`` and score 0, as does every
     text if no language was learned.  Input columns named like a new one are
     replaced.
@@ -115,22 +115,29 @@ def identify(docs: DataFrame, langs: list[str], table: np.ndarray, keep: Sequenc
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         column, table = batch.column("text"), shared.value
-        pred, score = np.full(len(column), len(langs)), np.zeros(len(column))
+        shares = np.zeros((len(column), len(langs)))
         buckets, starts, first = trigrams(column)
         some = np.flatnonzero(np.diff(first))
         if len(some) and langs:
             words = np.add.reduceat(table[buckets], starts)
             words = np.exp(np.maximum(words - words.max(1, keepdims=True), -30))
-            pred[some], score[some] = mixtures(words, first[some])
+            shares[some] = mixtures(words, first[some])
         # Words of other scripts' signs alone have bytes like letters.
         data, offsets = texts.flat(column)
         plain = np.concatenate([[0], np.cumsum(LETTERS[data] & (data < 0x80))])[offsets]
-        for i in np.flatnonzero((np.diff(plain) == 0) & (pred < len(langs))):
+        for i in np.flatnonzero((np.diff(plain) == 0) & shares.any(1)):
             if not any(c.isalpha() for c in column[i].as_py()):
-                pred[i], score[i] = len(langs), 0.0
-        return [pa.array([*langs, "und"], pa.string()).take(pa.array(pred)), pa.array(np.minimum(score, 1.0))]
+                shares[i] = 0
+        shares = np.minimum(shares, 1.0)
+        order, known = np.argsort(-shares, axis=1, kind="stable"), shares.any(1)
+        ranked = np.take_along_axis(shares, order, axis=1)
+        pred = np.where(known, order[:, 0], len(langs)) if langs else np.zeros(len(column), np.int64)
+        names, held = pa.array([*langs, "und"], pa.string()), ranked > 0
+        ends = np.concatenate([[0], np.cumsum(held.sum(1))]).astype(np.int32)
+        mix = pa.MapArray.from_arrays(pa.array(ends), names.take(pa.array(order[held])), pa.array(ranked[held]))
+        return [names.take(pa.array(pred)), pa.array(shares.max(1, initial=0)), mix]
 
-    return texts.map_texts(docs, compute, "lang_pred string, score double", keep)
+    return texts.map_texts(docs, compute, "lang_pred string, score double, lang_shares map<string, double>", keep)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,4 +146,4 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     langs, table = learn(docs.where(~held_out))
     found = identify(docs, langs, table, keep=["doc_id"])
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "lang_shares")

@@ -134,14 +134,16 @@ def remove_repeated_lines(docs: DataFrame, least: int = 5, keep: Sequence[str] |
     n_removed are replaced; ``keep`` names those to return (all).
     """
     names = [c for c in docs.columns if c not in ("n_lines", "n_removed") and (keep is None or c in keep or c == "text")]
-    docs = docs.select(*dict.fromkeys([*names, "doc_id"])).withColumn("_content", F.xxhash64("text"))
-    gone = repeated_lines(docs.select("doc_id", F.col("_content").alias("content"), "text"), least)
-    gone = gone.groupBy(F.col("doc_id").alias("_doc"), F.col("content").alias("_text")).agg(F.collect_set("start").alias("_gone"))
-    joined = docs.join(gone, docs.doc_id.eqNullSafe(gone._doc) & (docs._content == gone._text), "left")
+    content, repeated = texts.unused(docs, "_content"), texts.unused(docs, "_gone")
+    docs = docs.select(*dict.fromkeys([*names, "doc_id"])).withColumn(content, F.xxhash64("text"))
+    gone = repeated_lines(docs.select("doc_id", F.col(content).alias("content"), "text"), least)
+    gone = gone.groupBy("doc_id", "content").agg(F.collect_set("start").alias(repeated))
+    same = docs.doc_id.eqNullSafe(gone.doc_id) & (docs[content] == gone.content)
+    joined = docs.join(gone, same, "left").select(*(docs[c] for c in names), gone[repeated])
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         sizes, removed, kept = [], [], []
-        for text, gone in zip(batch.column("text").to_pylist(), batch.column("_gone").to_pylist()):
+        for text, gone in zip(batch.column("text").to_pylist(), batch.column(repeated).to_pylist()):
             sizes.append(0 if text is None else text.count("\n") + 1)
             removed.append(len(gone or ()))
             if gone:
@@ -149,10 +151,7 @@ def remove_repeated_lines(docs: DataFrame, least: int = 5, keep: Sequence[str] |
                 text = "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
             kept.append(text)
         return [pa.array(kept, pa.string()), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64())]
-
-    found = texts.map_texts(
-        joined.select(*names, "_gone"), compute, "text string, n_lines long, n_removed long", also=["_gone"]
-    )
+    found = texts.map_texts(joined, compute, "text string, n_lines long, n_removed long", also=[repeated])
     return found.select(*names, "n_lines", "n_removed")
 
 

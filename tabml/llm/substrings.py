@@ -211,15 +211,17 @@ def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
     Shorter texts keep all words; null and empty texts give an empty one.
     Input columns named like a new one are replaced.
     """
-    docs = docs.withColumn("_content", F.xxhash64("text"))
-    covered = repeats(docs.select("doc_id", F.col("_content").alias("content"), "text"), length)
+    names, content, passages = docs.columns, texts.unused(docs, "_content"), texts.unused(docs, "_spans")
+    docs = docs.withColumn(content, F.xxhash64("text"))
+    covered = repeats(docs.select("doc_id", F.col(content).alias("content"), "text"), length)
     span = F.shiftleft(F.col("start").cast("long"), 32).bitwiseOR(F.col("stop").cast("long"))
-    covered = covered.groupBy(F.col("doc_id").alias("_doc"), F.col("content").alias("_text")).agg(F.collect_set(span).alias("_spans"))
-    joined = docs.join(covered, docs.doc_id.eqNullSafe(covered._doc) & (docs._content == covered._text), "left")
+    covered = covered.groupBy("doc_id", "content").agg(F.collect_set(span).alias(passages))
+    same = docs.doc_id.eqNullSafe(covered.doc_id) & (docs[content] == covered.content)
+    joined = docs.join(covered, same, "left").select(*(docs[c] for c in names), covered[passages])
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         data, starts, ends, first = texts.joined_words(*texts.flat(batch.column("text")))
-        spans = batch.column("_spans")
+        spans = batch.column(passages)
         doc = pc.list_parent_indices(spans)
         at, value = first[doc.to_numpy()], spans.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
         depth = np.zeros(len(starts) + 1, np.int64)
@@ -239,9 +241,7 @@ def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
         text = pa.Array.from_buffers(pa.string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data[kept])])
         return [pa.array(np.diff(first), pa.int64()), pa.array(removed[first[1:]] - removed[first[:-1]], pa.int64()), text]
 
-    names = [c for c in docs.columns if c != "_content"]
-    joined = joined.select(*names, "_spans")
-    return texts.map_texts(joined, compute, "n_words long, n_removed long, kept string", also=["_spans"])
+    return texts.map_texts(joined, compute, "n_words long, n_removed long, kept string", also=[passages])
 
 
 def deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -114,6 +114,14 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return span_hashes(_BYTE_CODES[data], starts, ends)
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores as no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def map_texts(
     docs: DataFrame,
     compute: Callable[[pa.RecordBatch], Sequence[pa.Array]],

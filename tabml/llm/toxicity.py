@@ -1,16 +1,17 @@
 """Toxicity of whole documents by a weighted grammar over clauses.
 
-Small transducers read the words of a clause one after the other: one each for
-negation, reported speech, an addressed target and threats.  Composed with the
-insult lexicon they give each insult or threat a weight that depends on how it
-is said.  The insults are words and word stems learned from labelled texts.
+Five weighted transducers read the words of a clause: insults and threats pick
+the offending word, and target, negation and reported speech weigh it by how it
+is said.  They are composed into one, whose best path gives the clause's weight.
+Insults are words and word stems learned from labelled texts, as is how much
+each way of saying them counts.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,31 +24,125 @@ from tabml.sources.tables import read_table
 
 #: Labelled documents that the lexicon is learned from, at most about.
 SAMPLE_ROWS = 30_000
-#: Words and stems looked at in the labelled texts, at most: the most frequent of the toxic ones.
-CANDIDATES = 20_000
 STEMS = (4, 5, 6, 7)
 LETTERS = np.array([0x41 <= b <= 0x5A or 0x61 <= b <= 0x7A or b >= 0x80 for b in range(256)])
 
-NEGATION = {"not", "no", "never", "nicht", "kein", "keine", "ne", "pas", "jamais", "nunca", "isn't", "aren't"}
-REPORTING = {"said", "says", "called", "wrote", "sagte", "nannte", "disait", "dit", "dijo", "llamó"}
-TARGET = {"you", "your", "they", "them", "du", "dich", "euch", "toi", "vous", "tú", "usted", "te"}
-THREAT = {"kill", "hurt", "destroy", "punch", "töten", "umbringen", "tuer", "frapper", "matar", "golpear"}
-#: What negation, reported speech and a target do to the weight of an insult or threat in their reach.
-NEGATED, REPORTED, TARGETED = 0.7, 0.8, 1.2
+BREAKS = np.isin(np.arange(256), [ord(c) for c in ".,;:!?\n\r()"])
+
+#: Words of each kind; those with an apostrophe are read up to it.
+KINDS = {
+    "negation": "not no never isn aren wasn doesn nicht kein keine ne pas jamais nunca",
+    "speech": "said says called wrote sagte nannte disait dit dijo llamó",
+    "target": "you your they them du dich euch toi vous tú usted te",
+    "threat": "kill hurt destroy punch töten umbringen tuer frapper matar golpear",
+}
+KIND = {word: kind for kind, words in KINDS.items() for word in words.split()}
+#: What the way of saying does to the weight of an insult or threat, until labelled texts tell otherwise.
+FACTORS = {"negation": 0.7, "speech": 0.8, "target": 1.2}
+#: Labelled texts of one way of saying that count as much as the factor above.
+FIRM = 50
 #: Log likelihood ratio of a threat; without a target it counts as nothing.
 THREATENED = 4.0
 #: Words that a negation reaches.
 REACH = 3
 
 
+@dataclass(frozen=True)
+class Transducer:
+    """Arcs (state, symbol) -> [(next state, symbol put out, weight)], from state ``start`` to one of ``ends``.
+
+    A symbol without an arc in some state can't be read there.
+    """
+
+    start: object
+    ends: frozenset
+    arcs: dict[tuple, list[tuple]]
+
+    def then(self, other: Transducer) -> Transducer:
+        """The transducer that passes what this one puts out on to ``other``."""
+        start, arcs = (self.start, other.start), {}
+        todo, seen = [start], {start}
+        while todo:
+            p, q = todo.pop()
+            for (state, symbol), steps in self.arcs.items():
+                if state == p:
+                    made = [((p2, q2), out, a + b) for p2, between, a in steps for q2, out, b in other.arcs.get((q, between), [])]
+                    if made:
+                        arcs[(p, q), symbol] = made
+                    new = {n for n, _, _ in made} - seen
+                    seen |= new
+                    todo += new
+        return Transducer(start, frozenset(s for s in seen if s[0] in self.ends and s[1] in other.ends), arcs)
+
+    def best(self, symbols: Sequence[str]) -> float:
+        """The largest weight of a path that reads ``symbols``; minus infinity if none does."""
+        held = {self.start: 0.0}
+        for symbol in symbols:
+            after: dict = {}
+            for state, weight in held.items():
+                for new, _, more in self.arcs.get((state, symbol), []):
+                    after[new] = max(after.get(new, -math.inf), weight + more)
+            held = after
+        return max((w for state, w in held.items() if state in self.ends), default=-math.inf)
+
+
+SYMBOLS = ("word", "negation", "speech", "target", "threat", "insult", "offence", "menace")
+
+
+def picking(kind: str, picked: str) -> Transducer:
+    """Puts out ``picked`` for a word of ``kind``, and everything else as it is."""
+    return Transducer(0, frozenset([0]), {(0, x): [(0, picked if x == kind else x, 0.0)] for x in SYMBOLS})
+
+
+def negation(weight: float) -> Transducer:
+    """Adds ``weight`` to an offence or menace at most ``REACH`` words after a negation."""
+    arcs = {}
+    for left in range(REACH + 1):
+        for x in SYMBOLS:
+            reached = left > 0 and x in ("offence", "menace")
+            arcs[left, x] = [(REACH if x == "negation" else max(0, left - 1), x, weight if reached else 0.0)]
+    return Transducer(0, frozenset(range(REACH + 1)), arcs)
+
+
+def speech(weight: float) -> Transducer:
+    """Adds ``weight`` to an offence or menace after a word of reported speech."""
+    arcs = {(said, x): [(said or x == "speech", x, weight if said and x in ("offence", "menace") else 0.0)]
+            for said in (False, True) for x in SYMBOLS}
+    return Transducer(False, frozenset([False, True]), arcs)
+
+
+def target(weight: float) -> Transducer:
+    """Adds ``weight`` if the clause has a target, before or after the offence; a menace needs one."""
+    arcs = {(state, x): [(state, x, 0.0)] for state in ("open", "promised", "none", "seen") for x in SYMBOLS}
+    arcs["open", "target"] = arcs["promised", "target"] = [("seen", "target", 0.0)]
+    arcs["none", "target"] = []
+    arcs["open", "offence"] = [("none", "offence", 0.0), ("promised", "offence", weight)]
+    arcs["open", "menace"] = [("promised", "menace", weight)]
+    arcs["seen", "offence"], arcs["seen", "menace"] = [("seen", "offence", weight)], [("seen", "menace", weight)]
+    return Transducer("open", frozenset(["open", "none", "seen"]), arcs)
+
+
+WAYS = {"negation": negation, "speech": speech, "target": target}
+
+
+def grammar(factors: dict[str, float]) -> Transducer:
+    """All five transducers as one."""
+    picked = picking("insult", "offence").then(picking("threat", "menace"))
+    for way, made in WAYS.items():
+        picked = picked.then(made(math.log(factors[way])))
+    return picked
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """Hashes of insult words and stems (sorted), their log likelihood ratios, and the log odds of a text without any."""
+    """Hashes of insult words and stems (sorted), their log likelihood ratios, the log odds of any text and of one
+    without an insult, and what each way of saying does to a weight."""
 
     hashes: np.ndarray
     weights: np.ndarray
     prior: float
     unmarked: float
+    factors: dict[str, float]
 
 
 def entries(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -89,32 +184,25 @@ def learn(labelled: DataFrame) -> Lexicon:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.slices(batches, "text"):
+            toxic = batch.column("toxic").to_numpy() == 1
             _, starts, _, first, hashes, _ = entries(batch.column("text"))
             doc = np.searchsorted(first, np.arange(len(starts)), side="right") - 1
             mark = texts.mixed(hashes + doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-            once = hashes.ravel()[np.unique(mark.ravel(), return_index=True)[1]]
-            seen, n = np.unique(once[once != 0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(seen.view(np.int64)), pa.array(n)], ["entry", "n"])
+            once = np.unique(mark.ravel(), return_index=True)[1]
+            once = once[hashes.ravel()[once] != 0]
+            seen, own = np.unique(hashes.ravel()[once], return_inverse=True)
+            of_toxic = np.bincount(own, toxic[doc[once % max(len(doc), 1)]], len(seen)).astype(np.int64)
+            columns = [pa.array(seen.view(np.int64)), pa.array(of_toxic), pa.array(np.bincount(own, minlength=len(seen)) - of_toxic)]
+            yield pa.RecordBatch.from_arrays(columns, ["entry", "toxic", "clean"])
 
     least = max(3, math.ceil(0.003 * bad))
-    common = rows.where("toxic = 1").select("text").mapInArrow(count, "entry long, n long")
-    common = common.groupBy("entry").agg(F.sum("n").alias("n")).where(F.col("n") >= least).orderBy(F.desc("n"), "entry")
-    sought = np.sort(np.array([r.entry for r in common.limit(CANDIDATES).collect()], np.int64).view(np.uint64))
-    if not len(sought) or not good:
-        return Lexicon(np.zeros(0, np.uint64), np.zeros(0), prior, prior)
-
-    def count_sought(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(sought), np.int64)
-        for batch in texts.slices(batches, "text"):
-            total += np.bincount(present(batch.column("text"), sought)[1], minlength=len(sought))
-        k = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(k), pa.array(total[k])], ["k", "n"])
-
-    clean = rows.where("toxic = 0").select("text").mapInArrow(count_sought, "k long, n long")
-    seen = np.zeros(len(sought), np.int64)
-    for r in clean.groupBy("k").agg(F.sum("n").alias("n")).collect():
-        seen[r.k] = r.n
-    telling = sought[seen <= 0.001 * good]
+    counts = rows.select("text", "toxic").mapInArrow(count, "entry long, toxic long, clean long").groupBy("entry")
+    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    telling = counts.where((F.col("toxic") >= least) & (F.col("clean") <= 0.001 * good)).toPandas()
+    if not len(telling) or not good:
+        return Lexicon(np.zeros(0, np.uint64), np.zeros(0), prior, prior, FACTORS)
+    occurs = dict(zip(telling["entry"].to_numpy(np.int64).view(np.uint64).tolist(), telling["clean"].tolist()))
+    telling = np.sort(np.array(list(occurs), np.uint64))
 
     def list_present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.slices(batches, "text"):
@@ -123,7 +211,6 @@ def learn(labelled: DataFrame) -> Lexicon:
 
     pairs = rows.where("toxic = 1").select("text", "row").mapInArrow(list_present, "row long, k long").toPandas()
     holders = {k: set(g) for k, g in pairs.groupby("k")["row"]}
-    occurs = dict(zip(sought.tolist(), seen.tolist()))
     sizes = {k: len(held) for k, held in holders.items()}
     chosen, open_ = [], set(pairs["row"])
     unseen = bad - len(open_)
@@ -140,59 +227,89 @@ def learn(labelled: DataFrame) -> Lexicon:
     chosen.sort()
     weights = [math.log((n + 0.5) / (bad + 1) / ((occurs[h] + 0.5) / (good + 1))) for h, n in chosen]
     unmarked = math.log((len(open_) + unseen + 0.5) / (good + 0.5))
-    return Lexicon(np.array([h for h, _ in chosen], np.uint64), np.array(weights), prior, unmarked)
-
-
-def clause_weight(words: list[str], insults: list[float]) -> float:
-    """Weight of the heaviest insult or threat in one clause; ``insults`` has the lexicon's weight of each word or 0."""
-    target = any(w in TARGET for w in words)
-    negated, reported, heaviest = 0, False, 0.0
-    for word, weight in zip(words, insults):
-        if word in THREAT and target:
-            weight = max(weight, THREATENED)
-        if weight:
-            factor = (NEGATED if negated else 1.0) * (REPORTED if reported else 1.0) * (TARGETED if target else 1.0)
-            heaviest = max(heaviest, weight * factor)
-        negated = REACH if word in NEGATION else max(0, negated - 1)
-        reported = reported or word in REPORTING
+    lexicon = Lexicon(np.array([h for h, _ in chosen], np.uint64), np.array(weights), prior, unmarked, FACTORS)
+    return replace(lexicon, factors=learn_factors(rows, lexicon, bad, good))
+
+
+def learn_factors(rows: DataFrame, lexicon: Lexicon, bad: int, good: int) -> dict[str, float]:
+    """How much an insult tells when it is said in each way, against insults in general."""
+    only = {way: picking("insult", "offence").then(made(1.0)) for way, made in WAYS.items()}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in texts.slices(batches, "text"):
+            ways: list[set[str]] = [set() for _ in range(batch.num_rows)]
+            for d, symbols, insults in clauses(batch.column("text"), lexicon):
+                for i in np.flatnonzero(insults):
+                    alone = tuple(x if x != "insult" or j == i else "word" for j, x in enumerate(symbols))
+                    ways[d] |= {"any", *(way for way, t in only.items() if t.best(alone) > 0)}
+            found = [(way, t) for own, t in zip(ways, batch.column("toxic").to_pylist()) for way in own]
+            yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in found], pa.string()), pa.array([t for _, t in found], pa.int32())], ["way", "toxic"])
+
+    seen = rows.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(count, "way string, toxic int")
+    n = {(r.way, r.toxic): r["count"] for r in seen.groupBy("way", "toxic").count().collect()}
+
+    def ratio(way: str) -> float:
+        return math.log((n.get((way, 1), 0) + 0.5) / (bad + 1) / ((n.get((way, 0), 0) + 0.5) / (good + 1)))
+
+    factors = {}
+    for way, given in FACTORS.items():
+        share = sum(n.get((way, t), 0) for t in (0, 1))
+        share = share / (share + FIRM)
+        learned = min(2.0, max(0.1, ratio(way) / max(ratio("any"), 0.1)))
+        factors[way] = given ** (1 - share) * learned**share
+    return factors
+
+
+def clauses(column: pa.Array, lexicon: Lexicon) -> Iterator[tuple[int, tuple[str, ...], np.ndarray]]:
+    """Text, kinds of its words and their weights as insults, for each clause with an insult or threat.
+
+    Clauses end at punctuation and line ends.
+    """
+    threats, at = texts.flat(pa.array(KINDS["threat"].split()))
+    sought = np.unique(np.concatenate([lexicon.hashes, texts.word_hashes(threats, at[:-1], at[1:])]))
+    known = dict(zip(lexicon.hashes.tolist(), lexicon.weights.tolist()))
+    weights = np.array([known.get(h, 0.0) for h in sought.tolist()])
+    data, starts, ends, first, rows, _ = entries(column)
+    if not len(starts):
+        return
+    k = np.minimum(np.searchsorted(sought, rows), len(sought) - 1)
+    hit = sought[k] == rows
+    insult = np.where(hit, weights[k], 0.0).max(0)
+    clause = np.concatenate([[0], np.cumsum(BREAKS[data])])[starts]  # alike for the words of a clause
+    raw, done = data.tobytes(), -1
+    for i in np.flatnonzero(hit.any(0)).tolist():
+        if i < done:
+            continue
+        d = int(np.searchsorted(first, i, side="right")) - 1
+        a = max(int(first[d]), int(np.searchsorted(clause, clause[i])))
+        done = min(int(first[d + 1]), int(np.searchsorted(clause, clause[i], side="right")))
+        words = [raw[s:e].decode("utf-8", "replace") for s, e in zip(starts[a:done].tolist(), ends[a:done].tolist())]
+        yield d, tuple("insult" if w else KIND.get(x, "word") for x, w in zip(words, insult[a:done])), insult[a:done]
+
+
+def clause_weight(symbols: tuple[str, ...], insults: Sequence[float], rules: Transducer) -> float:
+    """Weight of the heaviest insult or threat of a clause, or 0."""
+    heaviest = 0.0
+    for i, (symbol, weight) in enumerate(zip(symbols, insults)):
+        if symbol in ("insult", "threat"):
+            alone = [x if i == j or x not in ("insult", "threat") else "word" for j, x in enumerate(symbols)]
+            heaviest = max(heaviest, (weight or THREATENED) * math.exp(rules.best(alone)))
     return heaviest
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, keep: Sequence[str] | None = None) -> DataFrame:
     """``docs`` with score: the probability that each whole ``text`` is toxic, from its heaviest clause.
 
-    Clauses end at punctuation and line ends.  Null and empty texts score like
-    any text without insults or threats.  An input column ``score`` is replaced.
+    Null and empty texts score like any text without insults or threats.  An
+    input column ``score`` is replaced.
     """
-    data, at = texts.flat(pa.array(sorted(THREAT)))
-    threat_hashes = texts.word_hashes(data, at[:-1], at[1:])
-    sought = np.unique(np.concatenate([lexicon.hashes, threat_hashes]))
-    known = dict(zip(lexicon.hashes.tolist(), lexicon.weights.tolist()))
-    weights = np.array([known.get(h, 0.0) for h in sought.tolist()])
-    breaks = np.isin(np.arange(256), [ord(c) for c in ".,;:!?\n\r()"])
+    rules = grammar(lexicon.factors)
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        data, starts, ends, first, rows, _ = entries(batch.column("text"))
-        logit = np.full(batch.num_rows, lexicon.unmarked)
-        if len(starts):
-            k = np.minimum(np.searchsorted(sought, rows), len(sought) - 1)
-            hit = sought[k] == rows
-            insult = np.where(hit, weights[k], 0.0).max(0)
-            marked = np.flatnonzero(hit.any(0))
-            ended = np.concatenate([[0], np.cumsum(breaks[data])])
-            clause = ended[starts]  # alike for the words of a clause
-            raw, heaviest = data.tobytes(), np.zeros(batch.num_rows)
-            doc = np.searchsorted(first, marked, side="right") - 1
-            done = set()
-            for i, d in zip(marked.tolist(), doc.tolist()):
-                a = max(int(first[d]), int(np.searchsorted(clause, clause[i])))
-                b = min(int(first[d + 1]), int(np.searchsorted(clause, clause[i], side="right")))
-                if a in done:
-                    continue
-                done.add(a)
-                words = [raw[s:e].decode("utf-8", "replace") for s, e in zip(starts[a:b].tolist(), ends[a:b].tolist())]
-                heaviest[d] = max(heaviest[d], clause_weight(words, insult[a:b].tolist()))
-            logit = np.where(heaviest > 0, lexicon.prior + heaviest, logit)
+        heaviest = np.zeros(batch.num_rows)
+        for d, symbols, insults in clauses(batch.column("text"), lexicon):
+            heaviest[d] = max(heaviest[d], clause_weight(symbols, insults.tolist(), rules))
+        logit = np.where(heaviest > 0, lexicon.prior + heaviest, lexicon.unmarked)
         return [pa.array(1 / (1 + np.exp(-logit)))]
 
     return texts.map_texts(docs, compute, "score double", keep)
