@@ -177,7 +177,7 @@ def repeats(docs: DataFrame, length: int) -> DataFrame:
             row = np.concatenate([lead, c])
             take = pa.array(doc[row])
             bounds = np.concatenate([a, np.arange(len(c) + 1) + len(sent)]).astype(np.int32)
-            checks = np.concatenate([whole[sent].astype(np.uint32), np.zeros(len(c), np.uint32)]).view(np.int32)
+            checks = np.concatenate([whole[sent], np.zeros(len(c), np.uint64)]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     ids.take(take),
@@ -193,7 +193,7 @@ def repeats(docs: DataFrame, length: int) -> DataFrame:
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, content long, start int, stop int, told boolean, key long, shift int, checks array<int>"
+    schema = f"doc_id {kind}, content long, start int, stop int, told boolean, key long, shift int, checks array<long>"
     found = spread_told(docs.select("doc_id", "content", "text").mapInArrow(collect, schema)).repartition("key")
     # Equal windows have equal representatives at the same place in them, and the same hash of all words.
     single = found.select("*", F.posexplode("checks").alias("i", "check")).drop("checks")
