@@ -13,7 +13,7 @@ import math
 import random
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.functions.payloads import CHURN_FIELDS, HOUSE_FIELDS, csv_numbers, is_one_line
-from tabml.operators import boosting, evaluation, explain, features, splitting
+from tabml.operators import boosting, evaluation, explain, features, network, splitting
 from tabml.operators.boosting import Booster, Model, Settings, Trial
 from tabml.operators.ranking import row_numbers
 from tabml.plans import churn, housing, traffic
@@ -146,32 +146,15 @@ def classify_price_tier(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def train_mlp_churn(spark: SparkSession, base_dir: str, epochs: int = 10) -> DataFrame:
-    """Two 64-unit hidden layers on standardised features; loss and accuracy after each epoch.
-
-    MLlib's perceptron optimises with L-BFGS; an epoch here is one optimiser
-    iteration, continued from the previous epoch's weights.
-    """
+    """Two 64-unit hidden layers with dropout on standardised features; loss and accuracy after each epoch."""
     frame, cols = churn_frame(spark, base_dir)
     raw = VectorAssembler(inputCols=cols, outputCol="raw").transform(frame)
-    train_raw = raw.where(F.col("split") == "train")
-    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(train_raw)
-    df = scaler.transform(raw).cache()
-    train, valid = df.where(F.col("split") == "train"), df.where(F.col("split") == "validation")
-    layers = [scaler.mean.size, 64, 64, 2]
-    weights, rows = None, []
-    for epoch in range(1, epochs + 1):
-        mlp = MultilayerPerceptronClassifier(layers=layers, maxIter=1, seed=SEED, labelCol="label")
-        if weights is not None:
-            mlp.setInitialWeights(weights)
-        model = mlp.fit(train)
-        weights = model.weights
-        for split, part in (("train", train), ("validation", valid)):
-            scored = model.transform(part).select(vector_to_array("probability")[1].alias("score"),
-                                                  F.col("label").cast("int").alias("y"))
-            m = evaluation.log_loss(scored).first()
-            rows.append({"epoch": epoch, "split": split, "loss": m["loss"], "accuracy": m["accuracy"]})
-    df.unpersist()
-    return spark.createDataFrame(rows)
+    scaler = StandardScaler(inputCol="raw", outputCol="scaled", withMean=True, withStd=True).fit(raw.where(F.col("split") == "train"))
+    rows = scaler.transform(raw).where(F.col("split") != "test").select(
+        churn.KEY, "label", vector_to_array("scaled").alias("features"), (F.col("split") == "validation").alias("validates"))
+    trained = network.fit(rows, "features", "label", churn.KEY, "validates", hidden=(64, 64), epochs=epochs, dropout=0.3)
+    return spark.createDataFrame([(h["epoch"], h["split"], h["loss"], h["accuracy"]) for h in trained.history],
+                                 "epoch int, split string, loss double, accuracy double")
 
 
 def drawn_settings(rng: random.Random, rounds: int | None = None) -> Settings:

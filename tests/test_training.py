@@ -20,7 +20,7 @@ def test_reloaded_model_scores_the_same(spark, data_dir, tmp_path):
     assert row.rows > 0 and row.mismatches == 0
 
 
-def test_epochs_of_the_perceptron(spark, data_dir):
+def test_epochs_of_the_network(spark, data_dir):
     rows = training.train_mlp_churn(spark, f"{data_dir}/sf0.001", epochs=2).collect()
     assert sorted((r.epoch, r.split) for r in rows) == [(e, s) for e in (1, 2) for s in ("train", "validation")]
     assert all(r.loss > 0 and 0 <= r.accuracy <= 1 for r in rows)
