@@ -7,6 +7,7 @@ texts count as empty.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -40,6 +41,14 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_BYTES
         cuts = np.flatnonzero(np.diff(part)) + 1
         for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
             yield batch.slice(a, b - a)
+    give_back()
+
+
+def give_back() -> None:
+    """Return freed memory to the machine: the Python process stays for later tasks, also while others need the room."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
 
 
 def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -146,6 +155,5 @@ def map_texts(
         for batch in slices(batches, text):
             made = compute(batch)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), *made], names=[*names, *fields.names])
-        pa.default_memory_pool().release_unused()  # the process stays for later tasks
 
     return source.mapInArrow(run, T.StructType([*kept, *fields.fields]))
