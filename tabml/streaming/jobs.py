@@ -13,10 +13,12 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Iterator, Sequence
 
-from pyspark.errors import AnalysisException
+import pandas as pd
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
 from pyspark.sql.types import StructType
 
 from tabml.operators import windows
@@ -162,72 +164,98 @@ def incremental_etl(spark: SparkSession, source: str, schema: StructType, out_di
 # -- alarms -------------------------------------------------------------------------
 
 ALARM_PERIOD = 300
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def stream_alarm_inputs(spark: SparkSession, requests_source: str, requests_schema: StructType,
-                        metrics_source: str, metrics_schema: StructType, sink: str, checkpoint: str,
-                        max_files: int | None = None) -> None:
-    """Per-endpoint, per-period inputs of the alarms, kept up to date as traffic and samples arrive.
+def tick(spark: SparkSession, clock: str, at: str) -> None:
+    """Note in the folder ``clock`` that all traffic before the time ``at`` has been laid down."""
+    spark.sql("SELECT to_timestamp(?) AS ts", args=[at]).write.mode("append").parquet(clock)
 
-    Two update-mode aggregations (requests: calls, p99 latency, 5XX count;
-    samples: mean CPU and memory) write their changed rows per micro-batch.
-    State is dropped once the watermark passes a period plus the lateness.
+
+class AlarmChanges(StatefulProcessor):
+    """State changes of one alarm of one endpoint, from ``start`` (seconds) on, as its periods become final.
+
+    Kept per alarm and endpoint: the next period, how many breaching periods
+    precede it, and whether the alarm is on.  A timer at the end of the next
+    period goes off also when nothing arrives, so silent periods count.
+    """
+
+    def __init__(self, start: int, alarms: Sequence[windows.Alarm]) -> None:
+        self.start, self.alarms = start, {a.name: a for a in alarms}
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.progress = handle.getValueState("progress", "next long, run int, on boolean")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        breaches: dict[int, bool] = {}
+        for batch in rows:
+            breaches.update(zip(batch["period"].tolist(), batch["breach"].tolist()))
+        if key[1] is not None:  # else ticks of the clock
+            yield from self.advance(key, breaches, timerValues)
+
+    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield from self.advance(key, {}, timerValues)
+
+    def advance(self, key: tuple, breaches: dict[int, bool], times: TimerValues) -> Iterator[pd.DataFrame]:
+        """Judge all periods that are final by now; those without an entry in ``breaches`` had no data."""
+        alarm = self.alarms[key[0]]
+        at, run, on = self.progress.get() if self.progress.exists() else (self.start, 0, False)
+        end = max(at, times.getCurrentWatermarkInMs() // 1000 // ALARM_PERIOD * ALARM_PERIOD)
+        found = []
+        for period in range(at, end, ALARM_PERIOD):
+            run = run + 1 if breaches.get(period, alarm.empty_breaches) else 0
+            if on != (run >= alarm.periods):
+                on = not on
+                found.append((*key, period, "ALARM" if on else "OK"))
+        self.progress.update((end, run, on))
+        self.handle.registerTimer((end + ALARM_PERIOD) * 1000)
+        if found:
+            yield pd.DataFrame(found, columns=["alarm", "endpoint", "period", "state"])
+
+    def close(self) -> None:
+        pass
+
+
+def stream_alarms(spark: SparkSession, requests_source: str, requests_schema: StructType, metrics_source: str,
+                  metrics_schema: StructType, clock: str, sink: str, checkpoint: str, start: str,
+                  max_files: int | None = None) -> None:
+    """Append a row to ``sink`` each time an endpoint alarm changes state, silent periods included.
+
+    Requests and instance samples are summed up per endpoint and period, and
+    each sum goes on once its period is final: when both sources, or the ticks
+    in the folder ``clock``, are past it by the allowed lateness.  Then a small
+    state per alarm and endpoint decides.  Every endpoint is judged from
+    ``start`` on, where its alarms are off.  Rows without an endpoint are
+    ignored.  The file sink and the checkpoint write each change once, also
+    over restarts.
     """
-    period = f"{ALARM_PERIOD} seconds"
-    reqs = _distinct_requests(_source(spark, requests_source, requests_schema, max_files))
-    req_agg = (reqs.groupBy("endpoint", F.window("ts", period).alias("w")).agg(
-        F.count(F.lit(1)).alias("calls"), F.percentile(F.col("model_latency_ms"), 0.99).alias("p99"),
-        F.count_if(F.col("status_code").between(500, 599)).alias("e5xx"))
-        .select("endpoint", F.col("w.start").alias("period_start"), "calls", "p99", "e5xx"))
-    samples = (_source(spark, metrics_source, metrics_schema, max_files)
+    ticks = _source(spark, clock, StructType().add("ts", "timestamp"), None)
+    # Ticks have no endpoint.  They stay in until the alarms are judged, since a filter would move ahead of the watermark.
+    requests = _source(spark, requests_source, requests_schema, max_files).select(
+        "request_id", "endpoint", "ts", "model_latency_ms", "status_code")
+    samples = _source(spark, metrics_source, metrics_schema, max_files).select(
+        "instance_id", "endpoint", "ts", "cpu_util", "mem_util")
+    requests = _distinct_requests(requests.unionByName(ticks, allowMissingColumns=True))
+    samples = (samples.unionByName(ticks, allowMissingColumns=True)
                .withWatermark("ts", LATENESS).dropDuplicatesWithinWatermark(["instance_id", "ts"]))
-    met_agg = (samples.groupBy("endpoint", F.window("ts", period).alias("w")).agg(
-        F.avg("cpu_util").alias("cpu"), F.avg("mem_util").alias("mem"))
-        .select("endpoint", F.col("w.start").alias("period_start"), "cpu", "mem"))
-    _run(req_agg.writeStream.outputMode("update").foreachBatch(_append_batches(f"{sink}/requests")),
-         f"{checkpoint}/requests")
-    _run(met_agg.writeStream.outputMode("update").foreachBatch(_append_batches(f"{sink}/samples")),
-         f"{checkpoint}/samples")
-
-
-def _emitted(spark: SparkSession, path: str) -> DataFrame:
-    """Finished emissions: ``run, endpoint, until``; none before the first one."""
-    schema = "run int, endpoint string, until timestamp"
+    sums = (requests.unionByName(samples, allowMissingColumns=True)
+            .groupBy("endpoint", F.window("ts", f"{ALARM_PERIOD} seconds").alias("w"))
+            .agg(F.count("request_id").alias("calls"), F.percentile(F.col("model_latency_ms"), 0.99).alias("p99"),
+                 F.count_if(F.col("status_code").between(500, 599)).alias("e5xx"),
+                 F.avg("cpu_util").alias("cpu"), F.avg("mem_util").alias("mem"))
+            # The last moment of the period: unlike its start, it is not late for the next operator.
+            .withColumn("period_start", F.window_time("w")))
+    period = F.floor(F.unix_seconds("period_start") / ALARM_PERIOD) * ALARM_PERIOD
+    flags = windows.breach_flags(sums).select("alarm", "endpoint", "period_start", period.alias("period"), "breach")
+    first = spark.sql("SELECT unix_timestamp(to_timestamp(?))", args=[start]).first()[0]
+    changes = flags.groupBy("alarm", "endpoint").transformWithStateInPandas(
+        AlarmChanges(first, windows.ALARMS), "alarm string, endpoint string, period long, state string", "append", "eventTime")
+    out = changes.select("alarm", "endpoint", F.timestamp_seconds("period").alias("period_start"), "state")
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)  # timers need it
     try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
-def emit_alarm_transitions(spark: SparkSession, inputs: str, transitions: str, start: str, horizon: str) -> int:
-    """Write the alarm state changes of periods up to ``horizon`` not emitted before.
-
-    States are computed over the period grid, so silent periods count (zero
-    traffic).  Each endpoint goes on where its last finished emission ended,
-    plus the few periods its states look back; a new endpoint begins at
-    ``start``.  An emission has a folder of its own and counts as finished once
-    its end is noted beside the inputs, so one that failed is written over and
-    none is repeated.  Returns the number of rows written.
-    """
-    req = newest_per_key(spark.read.parquet(f"{inputs}/requests").drop("batch"), ["endpoint", "period_start"])
-    met = newest_per_key(spark.read.parquet(f"{inputs}/samples").drop("batch"), ["endpoint", "period_start"])
-    done = _emitted(spark, f"{inputs}/emitted")
-    run = (done.agg(F.max("run")).first()[0] or 0) + 1
-    first = F.to_timestamp(F.lit(start))
-    # Only whole periods are final.
-    end = F.timestamp_seconds(F.floor(F.unix_timestamp(F.lit(horizon)) / ALARM_PERIOD) * ALARM_PERIOD)
-    step, back = (F.make_dt_interval(secs=F.lit(n * ALARM_PERIOD)) for n in (1, max(a.periods for a in windows.ALARMS)))
-    endpoints = req.select("endpoint").union(met.select("endpoint")).distinct()
-    # One row per endpoint.
-    open_ = (endpoints.join(done.groupBy("endpoint").agg(F.max("until").alias("since")), "endpoint", "left")
-             .select("endpoint", F.coalesce("since", first).alias("since")).where(F.col("since") < end))
-    grid = open_.select("endpoint", F.explode(F.sequence(F.greatest(F.col("since") - back, first), end - step, step))
-                        .alias("period_start"))
-    full = grid.join(req, ["endpoint", "period_start"], "left").join(met, ["endpoint", "period_start"], "left")
-    changes = windows.state_changes(windows.alarm_states(windows.breach_flags(full)))
-    new = changes.join(open_, "endpoint").where(F.col("period_start") >= F.col("since")).drop("since")
-    new.write.mode("overwrite").parquet(f"{transitions}/run={run}")
-    open_.select(F.lit(run).alias("run"), "endpoint", end.alias("until")).write.mode("append").parquet(f"{inputs}/emitted")
-    return spark.read.parquet(f"{transitions}/run={run}").count()
+        _run(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+    finally:
+        spark.conf.set(STATE_STORE, before)

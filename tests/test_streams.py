@@ -20,26 +20,27 @@ def arrive(spark, folder: str, rows: list[tuple], schema: str):
 
 
 def test_alarm_changes_are_written_once(spark, tmp_path):
-    reqs, mets, inputs, out, ckpt = (str(tmp_path / n) for n in ("requests", "samples", "inputs", "changes", "checkpoint"))
-
-    def take_in(requests, samples):
-        schemas = arrive(spark, reqs, requests, REQUEST), arrive(spark, mets, samples, SAMPLE)
-        jobs.stream_alarm_inputs(spark, reqs, schemas[0], mets, schemas[1], inputs, ckpt)
-
-    def emit(horizon: str) -> int:
-        return jobs.emit_alarm_transitions(spark, inputs, out, "2026-03-02 00:00:00", f"2026-03-02 {horizon}")
-
-    take_in([(1, "a", 1, 5.0, 200), (1, "a", 1, 5.0, 200)], [("i", "a", 1, 10.0, 10.0)])
-    assert emit("00:15:00") == 0
-    assert emit("00:20:00") == 1  # three silent periods
-    assert emit("00:23:20") == 0  # no further whole period
-    take_in([(2, "a", 31, 5.0, 200), (3, "b", 31, 5.0, 200)], [("i", "a", 31, 90.0, 10.0), ("i", "a", 36, 90.0, 10.0)])
-    emit("00:40:00")
-    assert emit("00:40:00") == 0
-    rows = spark.read.parquet(out).select("alarm", "endpoint", F.date_format("period_start", "mm"), "state").collect()
-    assert sorted(map(tuple, rows)) == [
-        ("high_cpu", "a", "35", "ALARM"), ("zero_traffic", "a", "15", "ALARM"), ("zero_traffic", "a", "30", "OK"),
-        ("zero_traffic", "b", "10", "ALARM"), ("zero_traffic", "b", "30", "OK")]
+    reqs, mets, clock, out, ckpt = (str(tmp_path / n) for n in ("requests", "samples", "clock", "changes", "checkpoint"))
+    requests, samples = [(1, "a", 1, 5.0, 200), (1, "a", 1, 5.0, 200)], [("i", "a", 1, 10.0, 10.0)]
+    schemas = arrive(spark, reqs, requests, REQUEST), arrive(spark, mets, samples, SAMPLE)
+
+    def changes_until(time: str) -> list[tuple]:
+        """All changes after the clock has passed ``time`` by the allowed lateness."""
+        jobs.tick(spark, clock, f"2026-03-05 {time}")
+        jobs.stream_alarms(spark, reqs, schemas[0], mets, schemas[1], clock, out, ckpt, "2026-03-02 00:00:00")
+        rows = spark.read.parquet(out).select("alarm", "endpoint", F.date_format("period_start", "mm"), "state")
+        return sorted(map(tuple, rows.collect()))
+
+    silent = ("zero_traffic", "a", "15", "ALARM")
+    assert changes_until("00:15:00") == []
+    assert changes_until("00:20:00") == [silent]  # three silent periods, though nothing arrived
+    assert changes_until("00:23:20") == [silent]  # no further whole period
+    arrive(spark, reqs, [(2, "a", 31, 5.0, 200), (3, "b", 31, 5.0, 200), (4, None, 31, 5.0, 200)], REQUEST)
+    arrive(spark, mets, [("i", "a", 31, 90.0, 10.0), ("i", "a", 36, 90.0, 10.0)], SAMPLE)
+    expected = [("high_cpu", "a", "35", "ALARM"), silent, ("zero_traffic", "a", "30", "OK"),
+                ("zero_traffic", "b", "10", "ALARM"), ("zero_traffic", "b", "30", "OK")]
+    assert changes_until("00:40:00") == expected
+    assert changes_until("00:40:00") == expected
 
 
 def test_counts_go_on_after_a_restart(spark, tmp_path):
