@@ -72,6 +72,23 @@ def test_repeated_short_lines(spark):
     assert {r.doc_id: (r.text, r.n_removed) for r in found} == {1: (rows[0][1], 0), 2: ("\nBack to start", 2)}
 
 
+def test_lines_are_found_by_number(spark):
+    held = ["", "\na b\n", "\n\n", "é c\nd", "", "\n", "e", None]
+    rows = [*enumerate(held), (3, held[3])]
+    docs = spark.createDataFrame(rows, "content long, text string").coalesce(1)
+    expected = {(i, j): line for i, t in enumerate(held) if t is not None for j, line in enumerate(t.split("\n"))}
+    wanted = spark.createDataFrame(list(expected), "of long, line int")
+    assert {(r.of, r.line): bytes(r.words).decode() for r in lines.lines_of(docs, wanted).collect()} == expected
+
+
+def test_lines_one_word_apart():
+    rnd = random.Random(6)
+    for _ in range(3000):
+        x, y = ([rnd.choice("ab") for _ in range(rnd.randrange(1, 8))] for _ in range(2))
+        near = x == y or (min(len(x), len(y)) >= 3 and not apart(x, y))
+        assert lines.one_apart(" ".join(x).encode(), "\t ".join(y).encode(), 3) == near
+
+
 def test_fingerprint_groups(docs):
     found = simhash.near_duplicates(docs, words=4, bits=4).collect()
     prints = np.array([r.fingerprint for r in found]).view(np.uint64)
