@@ -189,9 +189,25 @@ class Encoder:
                 counts[a : b + 1] = done[np.searchsorted(starts, a)] + np.array(self.piece_prefixes(text[a:b]))
         return counts
 
-    def fitting(self, piece: str, room: int) -> int:
-        """Code points of the longest prefix of one piece with at most ``room`` tokens."""
-        return max(k for k, n in enumerate(self.piece_prefixes(piece)) if n <= room)
+    def fitting(self, text: str, starts: np.ndarray, done: np.ndarray, limit: int) -> int:
+        """Code points of the longest prefix of ``text`` with at most ``limit`` tokens.
+
+        ``starts`` are its pieces, ``done`` the tokens before each and in all.
+        The table of prefixes is needed only around the piece that exceeds the
+        limit: for its whole run of white space, since a prefix that ends in one
+        may have fewer tokens, and for special tokens with the piece before them.
+        """
+        ends = np.append(starts[1:], len(text))
+        white = lambda i: kinds()[ord(text[i])] == SPACE
+        special = lambda k: text[starts[k] : ends[k]] in self.special
+        a = int(np.searchsorted(done, limit, side="right")) - 1
+        b = a + 1
+        while a and (special(a) or white(starts[a] - 1)):
+            a -= 1
+        while b < len(starts) and (special(b) or white(starts[b]) and white(starts[b] - 1)):
+            b += 1
+        counts = done[a] + self.prefixes(text[starts[a] : ends[b - 1]])
+        return int(starts[a] + np.flatnonzero(counts <= limit)[-1])
 
 
 def _symbols() -> list[str]:
@@ -216,9 +232,9 @@ def count_tokens(
     """``docs`` with n_bytes, n_tokens and n_fitting of each whole ``text``.
 
     The running token count over the pieces of a text is exact at each piece's
-    end, and a table of the piece's own prefixes continues it inside.  From it
-    come n_tokens and n_fitting, the code points that may stay so that the text
-    has at most ``limit`` tokens, without encoding a text again.  ``path`` is a
+    end, and a table of prefixes continues it where the limit falls.  From them
+    come n_tokens and n_fitting, the code points of the longest prefix with at
+    most ``limit`` tokens, without encoding the text again.  ``path`` is a
     byte-level BPE file of the tokenizers library that every worker can read;
     special tokens written in a text count as one token.  Null texts count as
     empty: 0 bytes, 0 tokens.  Input columns named like a new one are replaced.
@@ -230,13 +246,9 @@ def count_tokens(
         done = np.concatenate([[0], np.cumsum(known.sizes[rows])])
         total = done[first[1:]] - done[first[:-1]]
         fitting = np.diff(bounds)
-        ends = np.append(starts, bounds[-1])
         for i in np.flatnonzero(total > limit).tolist():
-            k = int(np.searchsorted(done, done[first[i]] + limit, side="right")) - 1
-            a, b = int(ends[k] - bounds[i]), int(ends[k + 1] - bounds[i])
-            piece = column[i].as_py()[a:b]
-            room = int(done[first[i]] + limit - done[k])
-            fitting[i] = a + (known.fitting(piece, room) if room and piece not in known.special else 0)
+            a, b = first[i], first[i + 1]
+            fitting[i] = known.fitting(column[i].as_py(), starts[a:b] - bounds[i], done[a : b + 1] - done[a], limit)
         _, offsets = texts.flat(column)
         return [pa.array(x, pa.int64()) for x in (np.diff(offsets), total, fitting)]
 

@@ -136,6 +136,20 @@ def test_tokens_equal_library(tokenizer):
         assert known.prefixes(text).tolist() == expected
 
 
+def test_longest_prefix_within_a_limit(spark, tokenizer):
+    rnd = random.Random(8)
+    odd = [None, "", "x\n\ny", "a  <|endoftext|>  b", "!<|endoftext|>?", "it'll  \n  we've"]
+    odd += ["".join(rnd.choice([*" \n\n 'strevlmé1!?", "<|endoftext|>"]) for _ in range(rnd.randrange(25))) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(odd)), "doc_id long, text string").coalesce(1)
+    known = tokens.Encoder(tokenizer)
+    counts = [[known.count((text or "")[:k]) for k in range(len(text or "") + 1)] for text in odd]
+    for limit in (1, 2, 5):
+        for r in tokens.count_tokens(docs, tokenizer, limit).collect():
+            held = counts[r.doc_id]
+            fits = len(held) - 1 if held[-1] <= limit else max(k for k, n in enumerate(held) if n <= limit)
+            assert (r.n_tokens, r.n_fitting) == (held[-1], fits), (r.text, limit)
+
+
 def test_packing_round_trip(docs, tokenizer):
     pieces = packing.cut_tokens(docs, tokenizer, length=64, keep=["doc_id"])
     rows = packing.pack(pieces, 2, by=["doc_id", "start"], capacity=64).collect()
