@@ -2,9 +2,10 @@
 
 A sample of the points is halved again and again along its widest dimension
 until each region holds a few dozen of them.  All points are sent to their region.
-The sampled points around a query already bound how far its neighbours can be,
-so the query visits the regions within that distance and no others.  Regions
-follow the points: where they crowd, regions are small.
+A query first finds the nearest points of its own region; they bound how far its
+neighbours can be, so it then visits the regions within that distance and no
+others.  Only the nearest points of a region leave it.  Regions follow the
+points: where they crowd, regions are small.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from tabml.session import ensure_checkpoint_dir
 #: largest one bounds what the Spark driver and each task hold.
 SAMPLE_SHARE, LEAST_SAMPLE, LARGEST_SAMPLE = 0.02, 2_000, 200_000
 REGION_SAMPLE = 32
+#: Distances that a task holds at a time.
+CELLS = 1 << 20
 
 
 @dataclass
@@ -91,18 +94,73 @@ class Regions:
         return out
 
 
-def in_regions(df: DataFrame, id_col: str, dims: Sequence[str], place: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """A row of ``df`` (id and dimensions) for each region that ``place`` gives it, with the region as ``_region``."""
-    fields = [df.schema[c] for c in (id_col, *dims)]
+def coordinates(batch: pa.RecordBatch, dims: Sequence[str]) -> np.ndarray:
+    return np.stack([batch.column(d).to_numpy(zero_copy_only=False) for d in dims], axis=1)
+
+
+def in_regions(df: DataFrame, dims: Sequence[str], place: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """A row of ``df`` for each region that ``place`` gives its point and its ``_reach``, with the region as ``_region``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = np.stack([batch.column(d).to_numpy(zero_copy_only=False) for d in dims], axis=1)
-            row, region = place(points)
+            row, region = place(coordinates(batch, dims), batch.column("_reach").to_numpy(zero_copy_only=False))
             yield pa.RecordBatch.from_arrays([*(c.take(pa.array(row)) for c in batch.columns), pa.array(region, pa.int32())],
                                              [*batch.schema.names, "_region"])
 
-    return df.select(id_col, *dims).mapInArrow(run, T.StructType([*fields, T.StructField("_region", T.IntegerType())]))
+    return df.mapInArrow(run, T.StructType([*df.schema, T.StructField("_region", T.IntegerType())]))
+
+
+def nearest(points: np.ndarray, asked: np.ndarray, reach: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For some queries at a time: how many points each has, which, and how far; nearest first, ties to the earlier point."""
+    step = max(1, CELLS // max(1, len(points)))
+    for i in range(0, len(asked), step):
+        far = np.sqrt(sum((asked[i : i + step, None, d] - points[:, d]) ** 2 for d in range(points.shape[1])))
+        most = reach[i : i + step, None]
+        if len(points) > k:
+            most = np.minimum(most, np.partition(far, k - 1, axis=1)[:, k - 1 : k])
+        row, point = np.nonzero(far <= most)
+        order = np.lexsort((far[row, point], row))
+        row, point = row[order], point[order]
+        first = np.arange(len(row)) - np.searchsorted(row, row) < k
+        row, point = row[first], point[first]
+        yield np.bincount(row, minlength=len(far)), point, far[row, point]
+
+
+def answers(asked: DataFrame, known: DataFrame, dims: Sequence[str], k: int) -> DataFrame:
+    """Each row of ``asked`` with the k nearest points of its region, within its reach, as ``_near``.
+
+    A task reads a region's points and then its queries, so only k points per
+    query leave it, and it holds no more than one region's points.
+    """
+    id_type = known.schema["_pid"].dataType
+    queries = asked.select(*dims, "_reach", "_region", F.lit(None).cast(id_type).alias("_pid"), F.lit(True).alias("_asks"))
+    rows = known.select(*dims, "_reach", "_region", "_pid", F.lit(False).alias("_asks")).unionByName(queries)
+    near = T.ArrayType(T.StructType([T.StructField("distance", T.DoubleType()), T.StructField("_pid", id_type)]))
+    schema = T.StructType([*(asked.schema[d] for d in dims), T.StructField("_near", near)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        here, points, ids = None, [], []
+        for batch in batches:
+            region, asks = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("_region", "_asks"))
+            cuts = np.flatnonzero((np.diff(region) != 0) | (asks[1:] != asks[:-1])) + 1
+            for a, b in zip([0, *cuts], [*cuts, len(region)] if len(region) else []):
+                part = batch.slice(a, b - a)
+                if region[a] != here:
+                    here, points, ids = region[a], [], []
+                if not asks[a]:
+                    points.append(coordinates(part, dims))
+                    ids.append(part.column("_pid"))
+                    continue
+                if not points:
+                    continue
+                points, ids, at = [np.concatenate(points)], [pa.concat_arrays(ids)], 0
+                for n, point, far in nearest(points[0], coordinates(part, dims), part.column("_reach").to_numpy(), k):
+                    pairs = pa.StructArray.from_arrays([pa.array(far), ids[0].take(pa.array(point))], ["distance", "_pid"])
+                    found = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n)]), pa.int32()), pairs)
+                    yield pa.RecordBatch.from_arrays([*(part.column(d).slice(at, len(n)) for d in dims), found], [*dims, "_near"])
+                    at += len(n)
+
+    return rows.repartition("_region").sortWithinPartitions("_region", "_asks", "_pid").mapInArrow(run, schema)
 
 
 def knn(queries: DataFrame, points: DataFrame, query_id: str, point_id: str, dims: Sequence[str], k: int,
@@ -115,27 +173,43 @@ def knn(queries: DataFrame, points: DataFrame, query_id: str, point_id: str, dim
     """
     ensure_checkpoint_dir(queries.sparkSession)
     dims, wanted = list(dims), k + exclude_self
+    spot = [f"_{i}" for i in range(len(dims))]
 
     def sound(df: DataFrame, id_col: str, name: str) -> DataFrame:
-        rows = df.select(F.col(id_col).alias(f"_{name}id"), *[F.col(d).cast("double").alias(f"_{name}_{i}") for i, d in enumerate(dims)])
-        return rows.dropna().where(" and ".join(f"abs(_{name}_{i}) < double('infinity')" for i in range(len(dims))))
+        rows = df.select(F.col(id_col).alias(name), *[F.col(d).cast("double").alias(s) for d, s in zip(dims, spot)])
+        return rows.dropna().where(" and ".join(f"abs({s}) < double('infinity')" for s in spot))
 
-    asked, known = sound(queries, query_id, "q"), sound(points, point_id, "p")
-    q_dims, p_dims = ([f"_{name}_{i}" for i in range(len(dims))] for name in "qp")
+    asked, known = sound(queries, query_id, "_qid"), sound(points, point_id, "_pid")
     # Of points in one spot only those of the smallest ids can be among the nearest.
-    place = F.row_number().over(Window.partitionBy(*p_dims).orderBy("_pid"))
+    place = F.row_number().over(Window.partitionBy(*spot).orderBy("_pid"))
     known = known.withColumn("_place", place).where(F.col("_place") <= wanted).drop("_place").checkpoint()
     n = known.count()
     share = min(1.0, max(SAMPLE_SHARE, LEAST_SAMPLE / max(n, 1)), LARGEST_SAMPLE / max(n, 1))
-    chosen = known.where(F.pmod(F.xxhash64("_pid"), F.lit(1_000_000)) < round(1_000_000 * share)).select(*p_dims)
+    chosen = known.where(F.pmod(F.xxhash64("_pid"), F.lit(1_000_000)) < round(1_000_000 * share)).select(*spot)
     tree = Regions.of(chosen.toPandas().to_numpy(np.float64).reshape(-1, len(dims)), max(REGION_SAMPLE, wanted))
     shared = queries.sparkSession.sparkContext.broadcast(tree)
-    known = in_regions(known, "_pid", p_dims, lambda x: shared.value.within(x, np.zeros(len(x))))
-    asked = in_regions(asked, "_qid", q_dims, lambda x: shared.value.within(x, shared.value.reach(x, wanted)))
-    pairs = asked.join(known, "_region")
+
+    def home(x: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return shared.value.within(x, np.zeros(len(x)))
+
+    def others(x: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        (row, region), own = shared.value.within(x, reach), np.empty(len(x), np.int64)
+        at, own_region = home(x, reach)
+        own[at] = own_region
+        return row[region != own[row]], region[region != own[row]]
+
+    unbounded = F.lit(float("inf"))
+    known = in_regions(known.withColumn("_reach", unbounded), spot, home)
+    # Queries in one spot have the same neighbours.  Those in its own region bound how far the others can be.
+    first = answers(in_regions(asked.select(*spot).distinct().withColumn("_reach", unbounded), spot, home), known, spot, wanted).checkpoint()
+    # A little more, against rounding.
+    reach = F.when(F.size("_near") >= wanted, F.element_at("_near", -1)["distance"] * (1 + 1e-9)).otherwise(unbounded)
+    more = answers(in_regions(first.select(*spot, reach.alias("_reach")), spot, others), known, spot, wanted)
+    near = F.slice(F.array_sort(F.flatten(F.collect_list("_near"))), 1, wanted)
+    found = first.unionByName(more.where(F.size("_near") > 0)).groupBy(*spot).agg(near.alias("_near"))
+    pairs = asked.join(found, spot).select("_qid", F.inline("_near"))
     if exclude_self:
         pairs = pairs.where(F.col("_qid") != F.col("_pid"))
-    distance = F.sqrt(sum((F.col(a) - F.col(b)) ** 2 for a, b in zip(q_dims, p_dims)))
     rank = F.row_number().over(Window.partitionBy("_qid").orderBy("distance", "_pid"))
-    ranked = pairs.select("_qid", "_pid", distance.alias("distance")).withColumn("rank", rank).where(F.col("rank") <= k)
+    ranked = pairs.withColumn("rank", rank).where(F.col("rank") <= k)
     return ranked.select(F.col("_qid").alias(query_id), F.col("_pid").alias(point_id), "distance", "rank")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tabml.operators import neighbors
 
@@ -45,3 +46,13 @@ def test_few_or_no_points(spark):
     few = spark.createDataFrame([(5, 1.0, 1.0), (6, None, 1.0), (7, float("inf"), 0.0)], POINTS)
     assert [(r.q, r.p) for r in neighbors.knn(asked, few, "q", "p", ["x", "y"], 3).collect()] == [(1, 5)]
     assert neighbors.knn(asked, few.where("p < 0"), "q", "p", ["x", "y"], 3).count() == 0
+
+
+def test_only_the_nearest_points_leave_a_region(spark):
+    random = np.random.default_rng(4)
+    points = [(i, float(x), 0) for i, x in enumerate(random.normal(size=3000))]
+    known = spark.createDataFrame(points, "_pid long, _0 double, _region int").withColumn("_reach", F.lit(float("inf")))
+    asked = known.where("_pid % 10 = 0").drop("_pid")
+    found = neighbors.answers(asked, known, ["_0"], 3).collect()
+    assert len(found) == 300 and {len(r._near) for r in found} == {3}
+    assert all(r._near[0].distance == 0 for r in found)
