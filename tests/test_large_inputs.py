@@ -59,3 +59,8 @@ def test_json_answers_match_the_valid_payloads(spark, data_dir):
             assert answer["predicted_churn"] == ("Yes" if answer["churn_probability"] > 0.5 else "No")
         else:
             assert r.response is None
+
+
+def test_json_answers_take_one_pass(spark, data_dir):
+    plan = scoring.score_json_payloads(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == 1
