@@ -300,17 +300,10 @@ def score_custom_model(spark: SparkSession, base_dir: str) -> DataFrame:
     churn requests; any callable taking a NumPy batch works the same way.
     """
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.functions import predict_batch_udf
-    inputs = (traffic.requests(spark, base_dir, ["endpoint", "payload"])
-              .where(F.col("endpoint").isin(*traffic.CHURN_ENDPOINTS) & is_one_line("payload")))
-    from tabml.functions.payloads import json_features
-    x = F.coalesce(csv_numbers("payload", len(CHURN_FIELDS)), json_features("payload", len(CHURN_FIELDS)))
-    feats = inputs.select("request_id", "endpoint", x.alias("x")).where(F.col("x").isNotNull())
-    labels = traffic.final_labels(spark, base_dir).where(F.col("actual").isin(0.0, 1.0))
-    train = feats.join(labels.select("request_id", F.col("actual").alias("label")), "request_id")
-    assembler = VectorAssembler(inputCols=[f"x{i}" for i in range(len(CHURN_FIELDS))], outputCol="features")
-    flat = train.select("label", *[F.col("x")[i].alias(f"x{i}") for i in range(len(CHURN_FIELDS))])
-    lr = LogisticRegression(labelCol="label", maxIter=50).fit(assembler.transform(flat))
+    from pyspark.ml.functions import array_to_vector, predict_batch_udf
+    feats = traffic.churn_features(spark, base_dir)
+    train = traffic.labelled_churn_features(spark, base_dir)
+    lr = LogisticRegression(labelCol="label", maxIter=50).fit(train.select(array_to_vector("x").alias("features"), "label"))
     coef = lr.coefficients.toArray().tolist()
     intercept = float(lr.intercept)
 

@@ -110,3 +110,9 @@ def test_synthetic_rows_balance_the_classes(spark, tables):
         ends = sorted(x for x in (own[r.customerID].tenure, own[r.neighbour].tenure) if x is not None)
         assert r.customerID != r.neighbour
         assert len(ends) < 2 or ends[0] - 1e-9 <= r.tenure <= ends[1] + 1e-9
+
+
+def test_payloads_are_parsed_before_copies_are_dropped(spark, data_dir):
+    plan = training.score_custom_model(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not any("payload" in line for line in grouped)
