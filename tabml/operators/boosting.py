@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -275,10 +276,6 @@ def sums(block: Block, ask: Ask, step: float) -> tuple[list[np.ndarray], float]:
     return out, loss
 
 
-def added(a: list, b: list) -> list:
-    return [([x + y for x, y in zip(p[0], q[0])], p[1] + q[1]) for p, q in zip(a, b)]
-
-
 def shrunk(g: np.ndarray, s: Settings) -> np.ndarray:
     return np.sign(g) * np.maximum(np.abs(g) - s.l1, 0)
 
@@ -331,7 +328,16 @@ class SpreadRows:
         self.blocks, self.age = blocks, 0
 
     def sums(self, asks: list[Ask], step: float) -> list:
-        return self.blocks.map(lambda block: [sums(block, ask, step) for ask in asks]).treeReduce(added)
+        def parts(block: Block) -> Iterator[tuple[tuple[int, int], np.ndarray | float]]:
+            for i, ask in enumerate(asks):
+                per_tree, loss = sums(block, ask, step)
+                yield (i, -1), loss
+                yield from (((i, k), found) for k, found in enumerate(per_tree))
+
+        # Added up on the cluster tree by tree, so the Spark driver gets one sum however many blocks there are.
+        keys = sum(1 + len(ask.growing) for ask in asks)
+        found = dict(self.blocks.flatMap(parts).reduceByKey(add, min(keys, self.blocks.getNumPartitions())).collect())
+        return [([found[i, k] for k in range(len(ask.growing))], found[i, -1]) for i, ask in enumerate(asks)]
 
     def store(self, fresh: dict[int, list[list[Tree]]], base: np.ndarray) -> None:
         old, self.age = self.blocks, self.age + 1

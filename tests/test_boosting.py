@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from tabml.operators import boosting
@@ -104,3 +105,12 @@ def test_booster_names():
 def test_no_labels(spark):
     with pytest.raises(ValueError):
         Booster(spark.createDataFrame([(1, 2.0, None)], "id int, x double, y double"), ["x"], "y", "id")
+
+
+def test_one_sum_per_tree_reaches_the_driver(rows, monkeypatch):
+    booster = Booster(rows, ["a", "b", "c"], "y", "id", block_rows=75)
+    trial, sizes, collect = booster.add(Settings(depth=2)), [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda self: sizes.append(len(found := collect(self))) or found)
+    booster.growth.rows.sums([boosting.ask(trial, [boosting.Tree.stump(2)], [np.array([0])], True)], booster.growth.step)
+    booster.close()
+    assert sizes == [2]  # the gradients of its tree, and its loss
