@@ -17,6 +17,8 @@ from tabml.sources.tables import read_table
 
 #: Pieces packed together; the padding of a group grows only with the root of its size.
 GROUP_PIECES = 8_192
+#: Text that a task tokenizes at a time; finding its tokens takes many times as much memory.
+TOKENIZED_BYTES = 1 << 19
 PIECES = "array<struct<start:long,length:long,ids:binary>>"
 
 
@@ -46,7 +48,7 @@ def cut_tokens(
         bounds = np.concatenate([[0], np.cumsum(n)]).astype(np.int32)
         return [pa.array(sizes + 1, pa.int64()), pa.ListArray.from_arrays(pa.array(bounds), pieces)]
 
-    rows = texts.map_texts(docs, compute, f"doc_tokens long, pieces {PIECES}", keep)
+    rows = texts.map_texts(docs, compute, f"doc_tokens long, pieces {PIECES}", keep, size=TOKENIZED_BYTES)
     return rows.select(*(c for c in rows.columns if c not in ("pieces", "start", "length", "ids")), F.inline("pieces"))
 
 

@@ -138,11 +138,12 @@ def map_texts(
     keep: Sequence[str] | None = None,
     text: str = "text",
     also: Sequence[str] = (),
+    size: int = SLICE_BYTES,
 ) -> DataFrame:
     """``docs`` with the columns ``added`` (DDL) that ``compute`` makes for each slice of rows, without a shuffle.
 
     ``keep`` names the input columns to return (default: all); ``compute`` sees
-    these, ``text`` and those in ``also``.  An input column whose name is also in
+    these, ``text`` and those in ``also``, for about ``size`` bytes of text at a time.  An input column whose name is also in
     ``added`` gives way to the new one.
     """
     fields = T.StructType.fromDDL(added)
@@ -152,7 +153,7 @@ def map_texts(
     source = docs.select(*dict.fromkeys([*names, text, *also]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, size):
             made = compute(batch)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), *made], names=[*names, *fields.names])
 
