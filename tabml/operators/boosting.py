@@ -1,10 +1,10 @@
 """Gradient-boosted trees, grown together over one pass per tree level.
 
 Features are cut into bins once.  In each pass over a large table every task sums gradients per
-tree, node, feature and bin, the sums are added up on the cluster, and only they reach
-the Spark driver, which picks the splits.  All trees of a round grow in the same
-pass: one per class, and one for each trial of a search.  So twenty trials take
-as many passes as one, and a trial can stop, or go on from where it is, on its own.
+tree, node, feature and bin.  The sums are added up on the cluster, the splits are picked
+there too, and only they reach the Spark driver.  A pass takes every growing tree one
+level further: one per class, and those of each trial of a search, whatever round it is in.
+So no trial waits for a deeper one, and each can stop, or go on from where it is, on its own.
 
 Missing values (null or NaN) take the side of a split that suits them best.
 Gradients are rounded to a fixed step before they are added, which makes their
@@ -14,6 +14,8 @@ sums, and so the trees, independent of how rows are spread.
 from __future__ import annotations
 
 import math
+import uuid
+from collections import OrderedDict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from operator import add
@@ -30,7 +32,9 @@ BINS = 64
 MISSING = BINS
 #: Rows that one task holds; a table of no more is boosted in one task per trial.
 BLOCK_ROWS = 200_000
-#: Rounds whose trees are applied anew in each pass before their outcome is stored with the rows.
+#: Bytes of margins that a process keeps at hand between passes.
+RECENT_BYTES = 64 * 2**20
+#: Rounds after which the outcome of their trees is stored with the rows.
 FRESH_ROUNDS = 10
 #: Stored outcomes after which the chain of steps behind them is cut.
 CHAIN = 10
@@ -82,13 +86,18 @@ class Tree:
 
     def nodes(self, x: np.ndarray) -> np.ndarray:
         """The leaf that each row of bins falls into."""
-        node, rows = np.zeros(len(x), np.int64), np.arange(len(x))
-        while len(rows):
-            rows = rows[self.feature[node[rows]] >= 0]
-            at = node[rows]
-            b = x[rows, self.feature[at]]
-            left = np.where(b == MISSING, self.missing_left[at], b <= self.bin[at])
-            node[rows] = 2 * at + 2 - left
+        node = np.zeros(len(x), np.int64)
+        if self.feature[0] < 0 or not len(x):
+            return node
+        cells, first = np.ascontiguousarray(x).ravel(), np.arange(len(x)) * x.shape[1]
+        # Bins by node and value: whether it goes left.  Leaves lead to themselves.
+        inner, each = np.flatnonzero(self.feature >= 0), np.arange(MISSING + 1)
+        goes = np.where(each == MISSING, self.missing_left[inner, None], each <= self.bin[inner, None])
+        after = np.repeat(np.arange(len(self.feature)), MISSING + 1).reshape(-1, MISSING + 1)
+        after[inner] = 2 * inner[:, None] + 2 - goes
+        feature, after = np.maximum(self.feature, 0).astype(np.int64), after.ravel()
+        for _ in range(int(inner[-1] + 1).bit_length()):
+            node = after.take(node * (MISSING + 1) + cells.take(first + feature.take(node)))
         return node
 
 
@@ -186,6 +195,7 @@ def losses(objective: str, y: np.ndarray, margins: np.ndarray) -> float:
 class Block:
     """Some rows of a task: bins, labels, keys, whether they validate, and the stored margins of each trial."""
 
+    name: str
     x: np.ndarray
     y: np.ndarray
     key: np.ndarray
@@ -204,6 +214,10 @@ class Trial:
     history: list[float] = field(default_factory=list)  # validation loss after each round
     stopped: bool = False
 
+    @property
+    def rounds(self) -> int:
+        return len(self.model.trees)
+
     @property
     def best_round(self) -> int:
         """The round, from 1, with the lowest validation loss (the first of equals)."""
@@ -223,40 +237,54 @@ def uniform(key: np.ndarray, salt: int) -> np.ndarray:
     return (z >> np.uint64(11)).astype(np.float64) / 2**53
 
 
-def current(block: Block, trial: int, base: np.ndarray, fresh: list[list[Tree]]) -> np.ndarray:
-    """A trial's margins after its fresh trees."""
-    out = block.margins[trial].copy() if trial in block.margins else np.tile(base, (len(block.y), 1))
-    for trees in fresh:
+#: Margins that this process worked out last, by block and trial, with the rounds they hold; any may be missing.
+_recent: OrderedDict[tuple[str, int], tuple[int, np.ndarray]] = OrderedDict()
+
+
+def current(block: Block, trial: int, base: np.ndarray, fresh: list[list[Tree]], rounds: int) -> np.ndarray:
+    """A trial's margins after ``rounds`` rounds, of which the rows' stored margins lack the ``fresh`` ones."""
+    stored = rounds - len(fresh)
+    done, out = _recent.pop((block.name, trial), (-1, None))
+    if not stored <= done <= rounds:
+        done, out = stored, block.margins[trial].copy() if trial in block.margins else np.tile(base, (len(block.y), 1))
+    for trees in fresh[done - stored :]:
         for k, tree in enumerate(trees):
             out[:, k] += tree.value[tree.nodes(block.x)]
+    _recent[block.name, trial] = rounds, out
+    while len(_recent) > 1 and sum(m.nbytes for _, m in _recent.values()) > RECENT_BYTES:
+        _recent.popitem(last=False)
     return out
 
 
 @dataclass
 class Ask:
-    """What a pass sums for one trial: gradients at the open nodes of its growing trees."""
+    """What a pass finds for one trial: the splits of the open nodes of its growing trees."""
 
     trial: int
+    settings: Settings
+    rounds: int
     objective: str
     base: np.ndarray
     fresh: list[list[Tree]]
     growing: list[Tree]
     open: list[np.ndarray]
     columns: np.ndarray
-    sampling: float
     salt: int
     with_loss: bool
 
 
 def sums(block: Block, ask: Ask, step: float) -> tuple[list[np.ndarray], float]:
     """Per growing tree the gradients and weights by open node, column and bin; and the validation loss."""
-    margins = current(block, ask.trial, ask.base, ask.fresh)
+    margins = current(block, ask.trial, ask.base, ask.fresh, ask.rounds)
     valid, train = block.validates, ~block.validates
     loss = losses(ask.objective, block.y[valid], margins[valid]) if ask.with_loss and valid.any() else 0.0
-    if ask.sampling < 1:
-        train = train & (uniform(block.key, ask.salt) < ask.sampling)
-    x, y = block.x[train], block.y[train]
-    p, out, width = link(ask.objective, margins[train]), [], BINS + 1
+    if not ask.growing:
+        return [], loss
+    if ask.settings.row_sampling < 1:
+        train = train & (uniform(block.key, ask.salt) < ask.settings.row_sampling)
+    rows = np.flatnonzero(train)
+    x, y = block.x[rows], block.y[rows]
+    p, out, width = link(ask.objective, margins[rows]), [], BINS + 1
     for k, (tree, nodes) in enumerate(zip(ask.growing, ask.open)):
         shape = (len(nodes), len(ask.columns), width)
         if not len(nodes):
@@ -265,14 +293,17 @@ def sums(block: Block, ask: Ask, step: float) -> tuple[list[np.ndarray], float]:
         slot = np.full(len(tree.feature), -1)
         slot[nodes] = np.arange(len(nodes))
         at = slot[tree.nodes(x)]
-        here = at >= 0
+        here = np.flatnonzero(at >= 0)
         target = (y[here] == k) if ask.objective == "softmax" else y[here]
-        slope = p[here, k] - target
-        weight = np.ones(len(slope)) if ask.objective == "squared" else np.maximum(p[here, k] * (1 - p[here, k]), 1e-9)
-        cell = (at[here, None] * len(ask.columns) + np.arange(len(ask.columns))) * width + x[here][:, ask.columns]
-        size = int(np.prod(shape))
-        made = [np.bincount(cell.ravel(), np.repeat(np.rint(v / s) * s, len(ask.columns)), size) for v, s in ((slope, step), (weight, 2.0**-20))]
-        out.append(np.stack(made).reshape(2, *shape))
+        slope, start = np.rint((p[here, k] - target) / step) * step, at[here] * width
+        # Without weights, rows are counted.
+        weight = None if ask.objective == "squared" else np.rint(np.maximum(p[here, k] * (1 - p[here, k]), 1e-9) / 2.0**-20) * 2.0**-20
+        found = np.empty((2, *shape))
+        for i, column in enumerate(ask.columns):
+            cell = start + x[here, column]
+            for j, v in enumerate((slope, weight)):
+                found[j, :, i] = np.bincount(cell, v, len(nodes) * width).reshape(-1, width)
+        out.append(found)
     return out, loss
 
 
@@ -280,45 +311,68 @@ def shrunk(g: np.ndarray, s: Settings) -> np.ndarray:
     return np.sign(g) * np.maximum(np.abs(g) - s.l1, 0)
 
 
-def split(tree: Tree, nodes: np.ndarray, columns: np.ndarray, found: np.ndarray, s: Settings, last: bool) -> np.ndarray:
-    """Split the open nodes where it gains enough; the nodes that are open next."""
+@dataclass
+class Splits:
+    """The best split of each open node (feature -1: none gains enough), and the values of the node and its children."""
+
+    feature: np.ndarray
+    bin: np.ndarray
+    missing_left: np.ndarray
+    value: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+
+
+def best_splits(found: np.ndarray, columns: np.ndarray, s: Settings) -> Splits:
+    """Where each node gains most, by its gradients and weights per column and bin."""
     def worth(g: np.ndarray, h: np.ndarray) -> np.ndarray:
         return shrunk(g, s) ** 2 / np.maximum(h + s.l2, 1e-12)
 
-    opened = []
-    for node, (g, h) in zip(nodes, found.transpose(1, 0, 2, 3)):
-        total_g, total_h = g[0].sum(), h[0].sum()
-        if node == 0:
-            tree.value[0] = -s.rate * shrunk(total_g, s) / max(total_h + s.l2, 1e-12)
-        known_g, known_h = np.cumsum(g[:, :BINS], 1)[:, :-1], np.cumsum(h[:, :BINS], 1)[:, :-1]
+    def value(g: np.ndarray, h: np.ndarray) -> np.ndarray:
+        return -s.rate * shrunk(g, s) / np.maximum(h + s.l2, 1e-12)
+
+    parts = []
+    for first in range(0, max(found.shape[1], 1), 64):  # few nodes at a time, so that the steps between stay small
+        g, h = found[:, first : first + 64]
+        total_g, total_h = g[:, 0].sum(1), h[:, 0].sum(1)
+        known_g, known_h = np.cumsum(g[..., :BINS], 2)[..., :-1], np.cumsum(h[..., :BINS], 2)[..., :-1]
         # Missing values on the right, then on the left.
-        left_g, left_h = np.stack([known_g, known_g + g[:, BINS:]]), np.stack([known_h, known_h + h[:, BINS:]])
-        right_g, right_h = total_g - left_g, total_h - left_h
-        gain = (worth(left_g, left_h) + worth(right_g, right_h) - worth(total_g, total_h)) / 2
+        left_g, left_h = np.stack([known_g, known_g + g[..., BINS:]], 1), np.stack([known_h, known_h + h[..., BINS:]], 1)
+        all_g, all_h = total_g[:, None, None, None], total_h[:, None, None, None]
+        right_g, right_h = all_g - left_g, all_h - left_h
+        gain = (worth(left_g, left_h) + worth(right_g, right_h) - worth(all_g, all_h)) / 2
         gain = np.where((left_h >= max(s.min_child_weight, 1e-9)) & (right_h >= max(s.min_child_weight, 1e-9)), gain, -np.inf)
-        best = np.unravel_index(int(gain.argmax()), gain.shape)
-        if not gain[best] > max(s.gamma, 1e-9):
-            continue
-        side, column, bin_ = best
-        tree.feature[node], tree.bin[node], tree.missing_left[node] = columns[column], bin_, side == 1
-        for child, cg, ch in ((2 * node + 1, left_g[best], left_h[best]), (2 * node + 2, right_g[best], right_h[best])):
-            tree.value[child] = -s.rate * shrunk(cg, s) / max(ch + s.l2, 1e-12)
-            if not last:
-                opened.append(child)
-    return np.array(opened, dtype=np.int64)
+        at = gain.reshape(len(gain), math.prod(gain.shape[1:])).argmax(1)
+        side, column, bin_ = np.unravel_index(at, gain.shape[1:])
+        best = np.arange(len(gain)), side, column, bin_
+        feature = np.where(gain[best] > max(s.gamma, 1e-9), columns[column], -1)
+        parts.append((feature, bin_, side == 1, value(total_g, total_h), value(left_g[best], left_h[best]), value(right_g[best], right_h[best])))
+    return Splits(*map(np.concatenate, zip(*parts)))
+
+
+def split(tree: Tree, nodes: np.ndarray, best: Splits, last: bool) -> np.ndarray:
+    """Split the open nodes where it gains enough; the nodes that are open next."""
+    if len(nodes) and nodes[0] == 0:
+        tree.value[0] = best.value[0]
+    gains = best.feature >= 0
+    at = nodes[gains]
+    tree.feature[at], tree.bin[at], tree.missing_left[at] = best.feature[gains], best.bin[gains], best.missing_left[gains]
+    tree.value[2 * at + 1], tree.value[2 * at + 2] = best.left[gains], best.right[gains]
+    return np.array([], np.int64) if last else np.stack([2 * at + 1, 2 * at + 2], 1).ravel()
 
 
 class HeldRows:
     """All rows in this process."""
 
     def __init__(self, block: Block) -> None:
-        self.block = Block(block.x, block.y, block.key, block.validates, {})
+        self.block = Block(block.name, block.x, block.y, block.key, block.validates, {})
 
     def sums(self, asks: list[Ask], step: float) -> list:
-        return [sums(self.block, ask, step) for ask in asks]
+        made = [sums(self.block, ask, step) for ask in asks]
+        return [([best_splits(f, ask.columns, ask.settings) for f in per_tree], loss) for ask, (per_tree, loss) in zip(asks, made)]
 
-    def store(self, fresh: dict[int, list[list[Tree]]], base: np.ndarray) -> None:
-        self.block = settled(self.block, fresh, base)
+    def store(self, trials: Sequence[Trial]) -> None:
+        self.block = settled(self.block, trials)
 
 
 class SpreadRows:
@@ -334,23 +388,43 @@ class SpreadRows:
                 yield (i, -1), loss
                 yield from (((i, k), found) for k, found in enumerate(per_tree))
 
-        # Added up on the cluster tree by tree, so the Spark driver gets one sum however many blocks there are.
+        def picked(part: tuple[tuple[int, int], np.ndarray | float]) -> tuple[tuple[int, int], Splits | float]:
+            (i, k), found = part
+            return (i, k), found if k < 0 else best_splits(found, asks[i].columns, asks[i].settings)
+
+        # Added up on the cluster tree by tree, so the Spark driver gets only splits, however many blocks and bins there are.
         keys = sum(1 + len(ask.growing) for ask in asks)
-        found = dict(self.blocks.flatMap(parts).reduceByKey(add, min(keys, self.blocks.getNumPartitions())).collect())
+        found = dict(self.blocks.flatMap(parts).reduceByKey(add, min(keys, self.blocks.getNumPartitions())).map(picked).collect())
         return [([found[i, k] for k in range(len(ask.growing))], found[i, -1]) for i, ask in enumerate(asks)]
 
-    def store(self, fresh: dict[int, list[list[Tree]]], base: np.ndarray) -> None:
+    def store(self, trials: Sequence[Trial]) -> None:
         old, self.age = self.blocks, self.age + 1
-        self.blocks = old.map(lambda block: settled(block, fresh, base)).persist(StorageLevel.MEMORY_AND_DISK)
+        self.blocks = old.map(lambda block: settled(block, trials)).persist(StorageLevel.MEMORY_AND_DISK)
         if self.age % CHAIN == 0:
             self.blocks.checkpoint()
         self.blocks.count()
         old.unpersist()
 
 
-def settled(block: Block, fresh: dict[int, list[list[Tree]]], base: np.ndarray) -> Block:
-    margins = {**block.margins, **{i: current(block, i, base, trees) for i, trees in fresh.items()}}
-    return Block(block.x, block.y, block.key, block.validates, margins)
+def settled(block: Block, trials: Sequence[Trial]) -> Block:
+    made = {t.number: current(block, t.number, t.model.base, t.fresh, t.rounds).copy() for t in trials}
+    return Block(block.name, block.x, block.y, block.key, block.validates, {**block.margins, **made})
+
+
+class Round:
+    """The trees that a trial is growing, and their open nodes."""
+
+    def __init__(self, trial: Trial) -> None:
+        self.trial, self.level, self.grown = trial, 0, False
+        self.growing = [Tree.stump(trial.settings.depth) for _ in trial.model.base]
+        self.opened = [np.array([0]) for _ in trial.model.base]
+
+    def split(self, best: list[Splits]) -> None:
+        """Take the trees a level further."""
+        self.level += 1
+        last = self.level == self.trial.settings.depth
+        self.opened = [split(*each, last) for each in zip(self.growing, self.opened, best)]
+        self.grown = not any(map(len, self.opened))
 
 
 @dataclass
@@ -361,14 +435,17 @@ class Growth:
     step: float
     validation_rows: int
 
-    def grow(self, trials: Sequence[Trial], rounds: int | None) -> None:
+    def grow(self, trials: Sequence[Trial], rounds: int | None, at_once: int | None = None) -> None:
         ends = {t.number: t.settings.rounds if rounds is None else len(t.model.trees) + rounds for t in trials}
         for trial in trials:
             trial.stopped = False
-        while going := [t for t in trials if not t.stopped and len(t.model.trees) < ends[t.number]]:
-            self.add_round(going)
+        waiting, going = [t for t in trials if len(t.model.trees) < ends[t.number]], []
+        while waiting or going:
+            room = len(waiting) if at_once is None else at_once - len(going)
+            going, waiting = going + [Round(t) for t in waiting[:room]], waiting[room:]
+            going = [after for r in self.next_level(going) if (after := self.following(r, ends))]
             if any(len(t.fresh) >= FRESH_ROUNDS for t in trials):
-                self.rows.store({t.number: t.fresh for t in trials if t.fresh}, trials[0].model.base)
+                self.rows.store([t for t in trials if t.fresh])
                 for t in trials:
                     t.fresh = []
         unscored = [t for t in trials if len(t.history) < len(t.model.trees)]
@@ -376,27 +453,24 @@ class Growth:
             for t, (_, loss) in zip(unscored, self.rows.sums([ask(t, [], [], True) for t in unscored], self.step)):
                 self.judge(t, loss)
 
-    def add_round(self, trials: Sequence[Trial]) -> None:
-        outputs = range(len(trials[0].model.base))
-        growing = {t.number: [Tree.stump(t.settings.depth) for _ in outputs] for t in trials}
-        opened = {t.number: [np.array([0]) for _ in outputs] for t in trials}
-        for level in range(max(t.settings.depth for t in trials)):
-            active = [t for t in trials if any(map(len, opened[t.number]))]
-            if not active:
-                break
-            judging = level == 0 and self.validation_rows > 0
-            asks = [ask(t, growing[t.number], opened[t.number], judging and len(t.history) < len(t.model.trees)) for t in active]
-            for t, (per_tree, loss) in zip(active, self.rows.sums(asks, self.step)):
-                if judging and self.judge(t, loss):
-                    opened[t.number] = []
-                    continue
-                last, columns = level == t.settings.depth - 1, t.columns(len(t.model.trees))
-                opened[t.number] = [split(tree, nodes, columns, found, t.settings, last)
-                                    for tree, nodes, found in zip(growing[t.number], opened[t.number], per_tree)]
-        for t in trials:
-            if not t.stopped:
-                t.model.trees.append(growing[t.number])
-                t.fresh.append(growing[t.number])
+    def next_level(self, going: list[Round]) -> list[Round]:
+        """One pass: each round a level further.  Rounds of trials that stop are left out."""
+        judged = [r.level == 0 and self.validation_rows > 0 for r in going]
+        asks = [ask(r.trial, r.growing, r.opened, j and len(r.trial.history) < len(r.trial.model.trees)) for r, j in zip(going, judged)]
+        kept = []
+        for r, j, (best, loss) in zip(going, judged, self.rows.sums(asks, self.step)):
+            if not (j and self.judge(r.trial, loss)):
+                r.split(best)
+                kept.append(r)
+        return kept
+
+    def following(self, r: Round, ends: dict[int, int]) -> Round | None:
+        """The round itself until its trees are grown, then the trial's next one, if any."""
+        if not r.grown:
+            return r
+        r.trial.model.trees.append(r.growing)
+        r.trial.fresh.append(r.growing)
+        return Round(r.trial) if len(r.trial.model.trees) < ends[r.trial.number] else None
 
     def judge(self, trial: Trial, loss: float) -> bool:
         """Note the validation loss of the trees so far; True if patience has ended."""
@@ -408,9 +482,9 @@ class Growth:
 
 
 def ask(trial: Trial, growing: list[Tree], opened: list[np.ndarray], with_loss: bool) -> Ask:
-    s, at, model = trial.settings, len(trial.model.trees), trial.model
-    return Ask(trial.number, model.objective, model.base, trial.fresh, growing, opened, trial.columns(at),
-               s.row_sampling, s.seed * 1_000_003 + at, with_loss)
+    s, at, model = trial.settings, trial.rounds, trial.model
+    return Ask(trial.number, s, at, model.objective, model.base, trial.fresh, growing, opened, trial.columns(at),
+               s.seed * 1_000_003 + at, with_loss)
 
 
 class Booster:
@@ -452,27 +526,29 @@ class Booster:
         # Sums over all rows stay below 2**53 steps, so they are exact in any order.
         widest = max(found.high - found.low, 1e-300) if objective == "squared" else 1.0
         self.step = 2.0 ** math.ceil(math.log2(widest * 8 * found.n) - 52)
-        tasks = max(1, -(-(self.train_rows + self.validation_rows) // block_rows))
+        blocks = (self.train_rows + self.validation_rows) / block_rows
+        # Beyond one block, smaller ones keep the whole cluster at work.
+        tasks = 1 if blocks <= 1 else max(math.ceil(blocks), min(math.ceil(blocks * 4), self.spark.sparkContext.defaultParallelism))
         blocks = self._blocks(data, tasks)
         self.held = self.spark.sparkContext.broadcast(blocks.first()) if tasks == 1 else None
         self.growth = None if self.held else Growth(SpreadRows(blocks.persist(StorageLevel.MEMORY_AND_DISK)), self.step, self.validation_rows)
 
     def _blocks(self, data: DataFrame, tasks: int) -> RDD:
-        start, width = self.start, len(self.start.features)
+        start, width, name = self.start, len(self.start.features), uuid.uuid4().hex
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 parts = [start.bins(matrix(batch.column("x"), width)), *(batch.column(c).to_numpy(zero_copy_only=False) for c in ("y", "key", "v"))]
                 yield pa.RecordBatch.from_arrays([pa.array([p.tobytes()], pa.binary()) for p in parts], ["x", "y", "key", "v"])
 
-        def unpack(rows: Iterator) -> Iterator[Block]:
+        def unpack(task: int, rows: Iterator) -> Iterator[Block]:
             parts = list(rows)
             if parts:
                 x, y, key, v = (np.frombuffer(b"".join(p[i] for p in parts), t) for i, t in enumerate((np.uint8, np.float64, np.uint64, bool)))
-                yield Block(x.reshape(-1, width), y, key, v, {})
+                yield Block(f"{name}-{task}", x.reshape(-1, width), y, key, v, {})
 
         packed = data.repartition(tasks, "key").sortWithinPartitions("key").mapInArrow(pack, "x binary, y binary, key binary, v binary")
-        return packed.checkpoint().rdd.mapPartitions(unpack)
+        return packed.checkpoint().rdd.mapPartitionsWithIndex(unpack)
 
     def add(self, settings: Settings) -> Trial:
         start = self.start
@@ -480,10 +556,13 @@ class Booster:
         self.trials.append(trial)
         return trial
 
-    def grow(self, trials: Sequence[Trial], rounds: int | None = None) -> None:
-        """``rounds`` further rounds for each trial (default: up to its settings' rounds), or fewer if its patience ends."""
+    def grow(self, trials: Sequence[Trial], rounds: int | None = None, at_once: int | None = None) -> None:
+        """``rounds`` further rounds for each trial (default: up to its settings' rounds), or fewer if its patience ends.
+
+        ``at_once`` limits how many trials grow at a time.
+        """
         if not self.held:
-            self.growth.grow(trials, rounds)
+            self.growth.grow(trials, rounds, at_once)
             return
         held, step, n = self.held, self.step, self.validation_rows
 
@@ -492,8 +571,10 @@ class Booster:
             Growth(HeldRows(held.value), step, n).grow([trial], rounds)
             return trial
 
-        for trial, grown in zip(trials, self.spark.sparkContext.parallelize(trials, len(trials)).map(alone).collect()):
-            trial.__dict__.update(grown.__dict__)
+        size = at_once or max(len(trials), 1)
+        for group in (trials[i : i + size] for i in range(0, len(trials), size)):
+            for trial, grown in zip(group, self.spark.sparkContext.parallelize(group, len(group)).map(alone).collect()):
+                trial.__dict__.update(grown.__dict__)
 
     def close(self) -> None:
         if self.growth:

@@ -114,3 +114,16 @@ def test_one_sum_per_tree_reaches_the_driver(rows, monkeypatch):
     booster.growth.rows.sums([boosting.ask(trial, [boosting.Tree.stump(2)], [np.array([0])], True)], booster.growth.step)
     booster.close()
     assert sizes == [2]  # the gradients of its tree, and its loss
+
+
+def test_no_trial_waits_for_a_deeper_one(rows, monkeypatch):
+    booster, passes, sums = Booster(rows, ["a", "b", "c"], "y", "id", block_rows=1500), [], boosting.SpreadRows.sums
+    monkeypatch.setattr(boosting.SpreadRows, "sums", lambda self, asks, step: passes.append(len(asks)) or sums(self, asks, step))
+    trials = [booster.add(Settings(rounds=6, depth=1)), booster.add(Settings(rounds=2, depth=3))]
+    booster.grow(trials)
+    assert [len(t.model.trees) for t in trials] == [6, 2] and passes == [2] * 6
+    passes.clear()
+    more = [booster.add(Settings(rounds=n, depth=1)) for n in (3, 1, 2)]
+    booster.grow(more, at_once=2)
+    booster.close()
+    assert [len(t.model.trees) for t in more] == [3, 1, 2] and passes == [2] * 3
