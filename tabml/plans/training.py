@@ -170,8 +170,7 @@ def tune_gbt(spark: SparkSession, base_dir: str, trials: int = TRIALS, parallel:
     rows = house_frame(spark, base_dir).where(F.col("split") != "test").withColumn("validates", F.col("split") == "validation")
     booster, rng = Booster(rows, HOUSE_FEATURES, LABEL, "block_id", "validates"), random.Random(SEED)
     tried = [booster.add(drawn_settings(rng)) for _ in range(trials)]
-    for i in range(0, trials, parallel):
-        booster.grow(tried[i : i + parallel])
+    booster.grow(tried, at_once=parallel)
     booster.close()
     errors = [math.sqrt(t.history[-1]) if t.history else None for t in tried]
     best = min(range(trials), key=lambda i: (errors[i] is None, errors[i], i))
