@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 
 import numpy as np
 import pytest
@@ -127,3 +128,13 @@ def test_no_trial_waits_for_a_deeper_one(rows, monkeypatch):
     booster.grow(more, at_once=2)
     booster.close()
     assert [len(t.model.trees) for t in more] == [3, 1, 2] and passes == [2] * 3
+
+
+def test_only_splits_reach_the_driver(rows, monkeypatch):
+    booster = Booster(rows, ["a", "b", "c"], "y", "id", block_rows=1500)
+    trial, sizes, collect = booster.add(Settings(rounds=2, depth=4)), [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda self: sizes.append(len(pickle.dumps(found := collect(self)))) or found)
+    booster.grow([trial])
+    booster.close()
+    # One node's sums over three columns of 64 bins would take 3,000 bytes.
+    assert len(sizes) == 8 and max(sizes) < 2500
