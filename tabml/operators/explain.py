@@ -139,7 +139,10 @@ def tree_shapley_values(model: Model, df: DataFrame, id_col: str, baseline: dict
                                              [id_col, "_parts", "prediction", "baseline_prediction"])
 
     kind = df.schema[id_col].dataType.simpleString()
-    found = df.select(id_col, values(names).alias("_x")).mapInArrow(
+    # A small file of many rows is read by one task, but every row walks through all trees: that takes the whole cluster.
+    spark = df.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    found = df.select(id_col, values(names).alias("_x")).repartition(tasks, id_col).mapInArrow(
         explain, f"`{id_col}` {kind}, _parts array<double>, prediction double, baseline_prediction double")
     cells = F.explode(F.arrays_zip(F.array(*map(F.lit, names)).alias("feature"), F.col("_parts").alias("shap_value")))
     return found.select(id_col, cells.alias("x"), "prediction", "baseline_prediction") \

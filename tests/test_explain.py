@@ -51,3 +51,9 @@ def test_thirty_features_add_up(spark):
         parts[r.id] = parts.get(r.id, 0.0) + r.shap_value
     assert len(parts) == 800 and len(found) == 24_000
     assert all(parts[r.id] == pytest.approx(r.prediction - r.baseline_prediction, abs=1e-9) for r in found)
+
+
+def test_rows_of_one_task_are_spread(spark):
+    rows, model = fitted(spark, 4)
+    found = explain.tree_shapley_values(model, rows.coalesce(1), "id", {f: 0.0 for f in model.features})
+    assert found.rdd.getNumPartitions() > 1
