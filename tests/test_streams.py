@@ -41,6 +41,19 @@ def test_alarm_changes_are_written_once(spark, tmp_path):
                 ("zero_traffic", "b", "10", "ALARM"), ("zero_traffic", "b", "30", "OK")]
     assert changes_until("00:40:00") == expected
     assert changes_until("00:40:00") == expected
+    # State is kept by period and by alarm, never by request.
+    kept = {r.operatorName for r in spark.read.format("state-metadata").load(ckpt).collect()}
+    assert kept == {"stateStoreSave", "transformWithStateInPandasExec"}
+
+
+def test_sums_of_a_period(spark):
+    latencies = [float(i * i) for i in range(150)] + [None]
+    rows = spark.createDataFrame([(i, v, 500 + i) for i, v in enumerate(latencies)], "request_id long, model_latency_ms double, status_code int")
+    requests = rows.unionByName(rows).agg(F.collect_set(F.struct("*")).alias("requests"))
+    sample = "array(named_struct('cpu_util', 1D, 'mem_util', double(null)), named_struct('cpu_util', 2D, 'mem_util', double(null)))"
+    [found] = jobs.period_sums(requests.selectExpr("*", f"{sample} AS samples", "'a' AS endpoint", "now() AS period_start")).collect()
+    assert (found.calls, found.e5xx, found.cpu, found.mem) == (151, 100, 1.5, None)
+    assert abs(found.p99 - rows.agg(F.percentile("model_latency_ms", 0.99)).first()[0]) < 1e-9
 
 
 def test_counts_go_on_after_a_restart(spark, tmp_path):
