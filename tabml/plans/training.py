@@ -300,8 +300,8 @@ def score_custom_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.functions import array_to_vector, predict_batch_udf
-    feats = traffic.churn_features(spark, base_dir)
-    train = traffic.labelled_churn_features(spark, base_dir)
+    feats = traffic.churn_features(spark, base_dir, stored=True)
+    train = traffic.labelled_churn_features(spark, base_dir, feats)
     lr = LogisticRegression(labelCol="label", maxIter=50).fit(train.select(array_to_vector("x").alias("features"), "label"))
     coef = lr.coefficients.toArray().tolist()
     intercept = float(lr.intercept)

@@ -116,3 +116,8 @@ def test_payloads_are_parsed_before_copies_are_dropped(spark, data_dir):
     plan = training.score_custom_model(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
     assert grouped and not any("payload" in line for line in grouped)
+
+
+def test_payloads_are_parsed_once_for_training_and_scoring(spark, data_dir):
+    found = training.score_custom_model(spark, f"{data_dir}/sf0.001")
+    assert found.inputFiles() and not any("endpoint_requests" in f for f in found.inputFiles())
